@@ -33,12 +33,13 @@ CURRENT_COLUMNS = (
 def latest_versions(invoices: DataFrame) -> DataFrame:
     """Keep, per invoice_id, the version with the latest (ingested_at, batch_id).
 
-    One aggregation keyed by invoice_id; partial aggregation collapses exact
-    repeats and re-sent copies before the shuffle. Versions of one id within one
-    batch are identical, so the choice is deterministic.
+    One aggregation keyed by invoice_id: the maximum of a struct that leads with
+    (ingested_at, batch_id). Partial aggregation collapses exact repeats and
+    re-sent copies before the shuffle. Versions of one id within one batch are
+    identical, so the remaining fields never decide.
     """
-    cols = [c.name for c in INVOICES.fields if c.name != "invoice_id"]
-    best = F.max_by(F.struct(*cols), F.struct("ingested_at", "batch_id"))
+    rest = [c.name for c in INVOICES.fields if c.name not in ("invoice_id", "ingested_at", "batch_id")]
+    best = F.max(F.struct("ingested_at", "batch_id", *rest))
     return invoices.groupBy("invoice_id").agg(best.alias("_v")).select("invoice_id", "_v.*")
 
 

@@ -129,3 +129,23 @@ def predict_vectors(spark: SparkSession, folder: str) -> DataFrame:
         "anomaly_score",
         F.when(F.col("anomaly_score") > 0, F.lit(-1)).otherwise(F.lit(1)).alias("label"),
     )
+
+
+def model_roundtrip(spark: SparkSession, folder: str, out_dir: str | None = None,
+                    name: str = "invoice_anomaly") -> DataFrame:
+    """Save the newest model with its lookups as a bundle of tables, reload it and score the batch.
+
+    The bundle goes to ``out_dir/models/<name>/<UTC stamp>/``. Loading checks the
+    stored feature list against the features the batch supplies.
+    """
+    from ..sources.model_store import load_bundle, save_bundle
+
+    out_dir = out_dir or new_work_dir(spark, "model_roundtrip")
+    ws = Workspace(spark, folder)
+    forest = ws.newest_forest()
+    path = save_bundle(forest, ws.lookups, out_dir, name)
+    loaded, lookups = load_bundle(spark, path, expected_features=forest.feature_names)
+    reloaded = Workspace(spark, folder)
+    reloaded.__dict__["lookups"] = lookups
+    feats = reloaded.scoring_features(loaded.feature_names)
+    return score(feats, loaded).select("invoice_id", "anomaly_score")

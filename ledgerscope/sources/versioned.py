@@ -1,0 +1,112 @@
+"""Versioned table folders: every write is a new ``v=<number>`` folder, never an edit.
+
+A version is complete once Spark has written its ``_SUCCESS`` marker; readers
+take the highest complete version. Earlier versions stay as they are, so a
+failed or repeated run never damages what a reader sees.
+"""
+
+from __future__ import annotations
+
+import json
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def versions(spark: SparkSession, root: str) -> list[int]:
+    """Complete version numbers under ``root``, ascending."""
+    p, fs = _fs(spark, root)
+    if not fs.exists(p):
+        return []
+    out = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith("v="):
+            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                out.append(int(name[2:]))
+    return sorted(out)
+
+
+def version_path(root: str, version: int) -> str:
+    return f"{root.rstrip('/')}/v={version:012d}"
+
+
+def latest_path(spark: SparkSession, root: str) -> str | None:
+    vs = versions(spark, root)
+    return version_path(root, vs[-1]) if vs else None
+
+
+def write_version(df: DataFrame, root: str, version: int | None = None) -> str:
+    """Write ``df`` as the next version (or the given one) and return its folder.
+
+    The data is written to a fresh attempt folder and renamed into place when
+    complete, so a crashed attempt never looks like a version. Writing a
+    version that already exists complete does nothing (a replayed step).
+    """
+    import uuid
+
+    spark = df.sparkSession
+    if version is None:
+        vs = versions(spark, root)
+        version = (vs[-1] + 1) if vs else 1
+    path = version_path(root, version)
+    target, fs = _fs(spark, path)
+    if fs.exists(target) and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target, "_SUCCESS")):
+        return path
+    attempt = f"{root.rstrip('/')}/_attempt-{version:012d}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(attempt)
+    src, _ = _fs(spark, attempt)
+    if fs.exists(target):
+        raise FileExistsError(f"{path} exists but is incomplete; leave it for inspection")
+    if not fs.rename(src, target):
+        raise RuntimeError(f"could not move {attempt} to {path}")
+    return path
+
+
+def latest_before(spark: SparkSession, root: str, version: int) -> str | None:
+    """The highest complete version below ``version``."""
+    vs = [v for v in versions(spark, root) if v < version]
+    return version_path(root, vs[-1]) if vs else None
+
+
+def read_latest(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
+    path = latest_path(spark, root)
+    if path is None:
+        return None
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(path)
+
+
+def write_json(spark: SparkSession, path: str, payload: dict) -> None:
+    """Write a small JSON document as one new file (fails if it exists)."""
+    p, fs = _fs(spark, path)
+    out = fs.create(p, False)
+    try:
+        out.write(bytearray(json.dumps(payload).encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_json(spark: SparkSession, path: str) -> dict | None:
+    p, fs = _fs(spark, path)
+    if not fs.exists(p):
+        return None
+    stream = fs.open(p)
+    try:
+        jvm = spark.sparkContext._jvm
+        text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+    return json.loads(text)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    p, fs = _fs(spark, folder)
+    if not fs.exists(p):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(p))
