@@ -325,6 +325,22 @@ def fit_trees(samples: DataFrame, feature_cols: Sequence[str], max_samples: int,
     return samples.select("tree_id", key, *cols).groupBy("tree_id").applyInPandas(grow, schema=TREE_NODES)
 
 
+def _node_records(pdf: pd.DataFrame) -> list[tuple]:
+    """Plain Python rows of a node table (ints as int, missing values as None)."""
+    out = []
+    for rec in pdf[[f.name for f in TREE_NODES.fields]].itertuples(index=False, name=None):
+        row = []
+        for f, v in zip(TREE_NODES.fields, rec):
+            if v is None or (isinstance(v, float) and math.isnan(v)) or v is pd.NA:
+                row.append(None)
+            elif isinstance(f.dataType, T.IntegerType):
+                row.append(int(v))
+            else:
+                row.append(float(v))
+        out.append(tuple(row))
+    return out
+
+
 def fit_forest(scaled: DataFrame, feature_names: Sequence[str], mean: Sequence[float], std: Sequence[float],
                n_trees: int = config.N_TREES, max_samples: int = config.MAX_SAMPLES,
                contamination: float = config.CONTAMINATION, seed: int = config.SEED,
@@ -343,7 +359,7 @@ def fit_forest(scaled: DataFrame, feature_names: Sequence[str], mean: Sequence[f
     samples = sample_trees(scaled.select(key, *cols), n_trees, max_samples, seed, key, n_rows=n)
     nodes_pdf = fit_trees(samples, cols, psi, seed, key).toPandas()
     samples.unpersist()
-    nodes = spark.createDataFrame(nodes_pdf, schema=TREE_NODES)
+    nodes = spark.createDataFrame(_node_records(nodes_pdf), schema=TREE_NODES)
     forest = Forest(
         version=version,
         feature_names=list(feature_names),
