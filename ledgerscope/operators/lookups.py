@@ -52,12 +52,21 @@ class Lookups:
 
     @classmethod
     def fit(cls, train: DataFrame) -> "Lookups":
-        """Fit all three lookups; they are cached, as they stay frozen for scoring."""
-        return cls(
-            persist(fit_vendor_frequency(train)),
-            persist(fit_category_stats(train)),
-            persist(fit_category_index(train)),
+        """Fit all three lookups from one cached projection of the training rows.
+
+        The lookups are cached and materialised here, as they stay frozen for
+        scoring; the projection is released afterwards.
+        """
+        base = persist(train.select("vendor_key", "category_key", "amount_czk"))
+        out = cls(
+            persist(fit_vendor_frequency(base)),
+            persist(fit_category_stats(base)),
+            persist(fit_category_index(base)),
         )
+        for df in (out.vendor_frequency, out.category_stats, out.category_index):
+            df.count()
+        base.unpersist()
+        return out
 
     def category_table(self) -> DataFrame:
         """Statistics and index in one table, so a batch needs one category join."""

@@ -12,6 +12,7 @@ from ..operators.current import current_invoices, scoring_rows, training_rows
 from ..operators.features import add_features
 from ..operators.forest import Forest, forest_from_tables
 from ..operators.lookups import Lookups
+from ..session import persist
 from ..sources.tables import read_table
 
 
@@ -40,7 +41,8 @@ class Workspace:
 
     @cached_property
     def current(self) -> DataFrame:
-        return current_invoices(self.invoices)
+        """The merged current table, cached: most jobs read it for both training and scoring rows."""
+        return persist(current_invoices(self.invoices))
 
     @cached_property
     def training(self) -> DataFrame:
