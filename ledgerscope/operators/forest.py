@@ -123,59 +123,80 @@ def check_features(df: DataFrame, feature_names: Sequence[str]) -> None:
 
 
 def pack_forest(nodes_pdf: pd.DataFrame) -> dict:
-    """Flatten tree nodes into arrays indexed by a global node number."""
+    """Lay the trees out as flat arrays for a branch-free level-by-level walk.
+
+    Nodes are renumbered breadth-first (all roots, then all nodes of depth 1,
+    ...) so that the two children of a node are adjacent (right = left + 1). A
+    leaf points to itself and has split +inf, so a row that reached it stays
+    there. One step is then ``idx = child[idx] + (x[feature[idx]] >= split[idx])``.
+    """
     pdf = nodes_pdf.sort_values(["tree_id", "node_id"]).reset_index(drop=True)
     trees = np.sort(pdf["tree_id"].unique())
     sizes = pdf.groupby("tree_id")["node_id"].max().reindex(trees).to_numpy() + 1
     offsets = np.concatenate([[0], np.cumsum(sizes)[:-1]]).astype(np.int64)
-    off_of = dict(zip(trees.tolist(), offsets.tolist()))
     total = int(sizes.sum())
-    g = pdf["tree_id"].map(off_of).to_numpy() + pdf["node_id"].to_numpy()
-    leaf = np.ones(total, dtype=bool)
-    feat = np.zeros(total, dtype=np.int64)
-    split = np.zeros(total, dtype=float)
-    left = np.arange(total, dtype=np.int64)
-    right = np.arange(total, dtype=np.int64)
-    hleaf = np.zeros(total, dtype=float)
-    internal = pdf["feature_idx"].notna().to_numpy()
-    leaf[g] = ~internal
-    base = pdf["tree_id"].map(off_of).to_numpy()
-    feat[g[internal]] = pdf.loc[internal, "feature_idx"].astype(np.int64).to_numpy()
-    split[g[internal]] = pdf.loc[internal, "split_value"].to_numpy(dtype=float)
-    left[g[internal]] = base[internal] + pdf.loc[internal, "left_id"].astype(np.int64).to_numpy()
-    right[g[internal]] = base[internal] + pdf.loc[internal, "right_id"].astype(np.int64).to_numpy()
-    lsize = pdf.loc[~internal, "leaf_size"].fillna(1).to_numpy(dtype=float)
-    hleaf[g[~internal]] = pdf.loc[~internal, "depth"].to_numpy(dtype=float) + average_path_length(lsize)
+    base = pd.Series(offsets, index=trees).reindex(pdf["tree_id"]).to_numpy()
+    g = base + pdf["node_id"].to_numpy()
+    internal = np.zeros(total, dtype=bool)
+    feat_g = np.zeros(total, dtype=np.int64)
+    split_g = np.full(total, np.inf)
+    left_g = np.zeros(total, dtype=np.int64)
+    right_g = np.zeros(total, dtype=np.int64)
+    h_g = np.zeros(total, dtype=float)
+    inner = pdf["feature_idx"].notna().to_numpy()
+    internal[g[inner]] = True
+    feat_g[g[inner]] = pdf.loc[inner, "feature_idx"].astype(np.int64).to_numpy()
+    split_g[g[inner]] = pdf.loc[inner, "split_value"].to_numpy(dtype=float)
+    left_g[g[inner]] = base[inner] + pdf.loc[inner, "left_id"].astype(np.int64).to_numpy()
+    right_g[g[inner]] = base[inner] + pdf.loc[inner, "right_id"].astype(np.int64).to_numpy()
+    sizes_leaf = pdf.loc[~inner, "leaf_size"].fillna(1).to_numpy(dtype=float)
+    h_g[g[~inner]] = pdf.loc[~inner, "depth"].to_numpy(dtype=float) + average_path_length(sizes_leaf)
+
+    new_of = np.full(total, -1, dtype=np.int64)
+    frontier = offsets.copy()
+    new_of[frontier] = np.arange(len(frontier))
+    count = len(frontier)
+    child = np.zeros(total, dtype=np.int64)
+    while len(frontier):
+        me = new_of[frontier]
+        child[me] = me
+        parents = frontier[internal[frontier]]
+        if len(parents) == 0:
+            break
+        kids = np.stack([left_g[parents], right_g[parents]], axis=1).ravel()
+        new_of[kids] = count + np.arange(len(kids))
+        child[new_of[parents]] = count + 2 * np.arange(len(parents))
+        count += len(kids)
+        frontier = kids
+    used = new_of >= 0
+    order = np.argsort(new_of[used])
+    olds = np.flatnonzero(used)[order]
+    feat = feat_g[olds]
+    split = split_g[olds]
+    hleaf = h_g[olds]
     return {
-        "roots": offsets,
-        "leaf": leaf,
+        "roots": new_of[offsets],
         "feat": feat,
         "split": split,
-        "left": left,
-        "right": right,
+        "child": child[:count],
         "hleaf": hleaf,
         "max_depth": int(pdf["depth"].max()),
     }
 
 
-def mean_path_length(X: np.ndarray, packed: dict, chunk: int = 2048) -> np.ndarray:
+def mean_path_length(X: np.ndarray, packed: dict, chunk: int = 1024) -> np.ndarray:
     """Mean over trees of depth + c(leaf size) reached by each row of X."""
-    roots = packed["roots"]
-    leaf, feat, split = packed["leaf"], packed["feat"], packed["split"]
-    left, right, hleaf = packed["left"], packed["right"], packed["hleaf"]
+    roots, feat, split = packed["roots"], packed["feat"], packed["split"]
+    child, hleaf = packed["child"], packed["hleaf"]
     out = np.empty(X.shape[0], dtype=float)
     for start in range(0, X.shape[0], chunk):
         x = X[start:start + chunk]
         n = x.shape[0]
         idx = np.broadcast_to(roots, (n, roots.shape[0])).copy()
         rows = np.arange(n)[:, None]
-        for _ in range(packed["max_depth"] + 1):
-            inner = ~leaf[idx]
-            if not inner.any():
-                break
+        for _ in range(packed["max_depth"]):
             v = x[rows, feat[idx]]
-            nxt = np.where(v < split[idx], left[idx], right[idx])
-            idx = np.where(inner, nxt, idx)
+            idx = child[idx] + (v >= split[idx])
         out[start:start + n] = hleaf[idx].mean(axis=1)
     return out
 
@@ -262,12 +283,11 @@ def sample_trees(rows: DataFrame, n_trees: int, max_samples: int, seed: int, key
         return fanned.withColumn("_rk", F.row_number().over(w)).filter(F.col("_rk") <= psi).drop("_rk", "_h")
 
     picked = pick(p).persist()
-    counts = picked.groupBy("tree_id").count()
-    short = counts.filter(F.col("count") < psi).count() + (n_trees - counts.count())
-    if short:
+    counts = dict(picked.groupBy("tree_id").count().collect())
+    if len(counts) < n_trees or min(counts.values()) < psi:
         picked.unpersist()
         picked = pick(1.0).persist()
-    picked.count()
+        picked.count()
     pool.unpersist()
     return picked
 

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .. import config
 from ..functions import flags
 from ..session import join_lookup
 from .order_stats import positions_within_group

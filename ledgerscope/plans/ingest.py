@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.keys import vendor_key
-from ..operators.current import CURRENT_COLUMNS, add_keys, current_invoices, latest_versions
+from ..operators.current import CURRENT_COLUMNS, add_keys, latest_versions
 from ..session import new_work_dir
 from ..sources import versioned
 from ..sources.schemas import INVOICES
@@ -86,10 +86,15 @@ def merge_current(current: DataFrame | None, delivered: DataFrame) -> DataFrame:
 
 
 def invoice_current(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Merge all delivered versions into a current table (one row per invoice_id) and store it."""
+    """Upsert all delivered versions into the current table under ``out_dir`` (one row per invoice_id).
+
+    The merge reads the latest stored version, if any, so running it again, or
+    after a replayed batch, writes an equal table.
+    """
     out_dir = out_dir or new_work_dir(spark, "invoice_current")
-    cur = current_invoices(read_table(spark, folder, "invoices"))
-    path = versioned.write_version(cur, f"{out_dir}/current")
+    root = f"{out_dir}/current"
+    old = versioned.read_latest(spark, root)
+    path = versioned.write_version(merge_current(old, read_table(spark, folder, "invoices")), root)
     return spark.read.parquet(path).select(*CURRENT_COLUMNS)
 
 

@@ -1,9 +1,7 @@
 """Snapshots, point-in-time joins with a time-to-live, incremental and streamed materialisation."""
 
 import datetime as dt
-import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from ledgerscope import config

@@ -4,7 +4,6 @@ import datetime as dt
 import math
 import unicodedata
 
-import pytest
 from pyspark.sql import functions as F
 
 from ledgerscope.functions import flags

@@ -5,7 +5,6 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerscope.operators.forest import Forest, average_path_length, fit_forest, mean_path_length, pack_forest, score
 from ledgerscope.operators.scaling import fit_scaler

@@ -2,7 +2,6 @@
 
 import datetime as dt
 import json
-import os
 import unicodedata
 
 import pytest
@@ -12,7 +11,6 @@ from ledgerscope.operators import explain as ex
 from ledgerscope.operators.backtest import detect_duplicates
 from ledgerscope.plans import ingest
 from ledgerscope.plans.common import Workspace
-from ledgerscope.plans.scoring import scored_batch
 from ledgerscope.sources import versioned
 from ledgerscope.sources.csv_io import read_invoice_csv, write_csv
 from ledgerscope.sources.model_store import load_bundle, save_bundle
