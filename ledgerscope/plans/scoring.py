@@ -149,3 +149,21 @@ def model_roundtrip(spark: SparkSession, folder: str, out_dir: str | None = None
     reloaded.__dict__["lookups"] = lookups
     feats = reloaded.scoring_features(loaded.feature_names)
     return score(feats, loaded).select("invoice_id", "anomaly_score")
+
+
+def duplicate_review(spark: SparkSession, folder: str) -> DataFrame:
+    """Scoring invoices that repeat an earlier invoice of the same vendor and amount within 7 days,
+    with their place in the review queue.
+
+    The model has no feature for repeats, so this puts them in front of reviewers
+    beside the score: each row names the earlier invoice, the days between the
+    two, and the repeat's queue rank, anomaly score and reason codes.
+    """
+    from ..operators.backtest import detect_duplicates
+
+    ws = Workspace(spark, folder)
+    queue = rank_queue(scored_batch(ws))
+    dups = detect_duplicates(ws.current).join(ws.scoring.select("invoice_id", "vendor"), "invoice_id")
+    out = dups.join(queue.select("invoice_id", "rank", "anomaly_score", "reason"), "invoice_id")
+    return out.select("invoice_id", "previous_invoice_id", "vendor", "amount_czk", "days_apart", "rank",
+                      "anomaly_score", "reason").orderBy("rank")

@@ -22,6 +22,12 @@ def shared_dir(spark: SparkSession) -> str:
         jsc_dir = spark.sparkContext._jsc.sc().getCheckpointDir()
         if jsc_dir.isDefined():
             value = jsc_dir.get()
+    if not value and spark.sparkContext.master.startswith("local"):
+        # one machine: a fresh temporary folder is shared by the driver and its executor threads
+        import tempfile
+
+        value = tempfile.mkdtemp(prefix="ledgerscope-local-")
+        spark.conf.set("spark.checkpoint.dir", value)
     if not value:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
@@ -64,8 +70,10 @@ def join_lookup(
     Lookups fitted on training data (vendor counts, category statistics) are
     usually tiny, but the vendor table grows with one-off vendors. Above
     ``limit`` rows the join falls back to a shuffle join, where adaptive
-    execution splits a hot key of ``df`` across tasks.
+    execution splits a hot key of ``df`` across tasks. The lookup is cached
+    first, so counting it and joining it compute it once.
     """
+    lookup = persist(lookup)
     if small_enough(lookup, limit):
         lookup = F.broadcast(lookup)
     return df.join(lookup, on=on, how=how)

@@ -80,3 +80,22 @@ def test_stream_in_many_batches_survives_a_restart(spark, scratch):
     final = run_feature_stream(spark, src, state, max_files=1)
     assert len(versioned.versions(spark, f"{state}/snapshot")) == 4
     assert_same_rows(spark_table(final), spark_table(fs.latest_per_key(log)), key=["invoice_id"])
+
+
+def test_stream_scoring_equals_batch_scoring(spark, scratch):
+    from ledgerscope.plans.common import Workspace
+    from ledgerscope.plans.scoring import scored_batch
+    from ledgerscope.sources.schemas import INVOICES
+    from ledgerscope.streaming.scoring_stream import invoice_stream_scoring
+
+    folder = scale_folder("sf0.001")
+    src = f"{scratch}/inv"
+    inv = spark.read.schema(INVOICES).parquet(f"{folder}/invoices.parquet")
+    ids = [r.batch_id for r in inv.select("batch_id").distinct().orderBy("batch_id").collect()]
+    for b in ids:  # one file per delivered batch, in delivery order
+        inv.filter(F.col("batch_id") == b).coalesce(1).write.mode("append").parquet(f"{src}/invoices.parquet")
+    for name in ("holidays", "model_versions", "forest_nodes"):
+        spark.read.parquet(f"{folder}/{name}.parquet").write.parquet(f"{src}/{name}.parquet")
+    got = invoice_stream_scoring(spark, src, f"{scratch}/state", max_files=2)
+    expect = scored_batch(Workspace(spark, folder)).select("invoice_id", "anomaly_score", "is_flagged", "reason")
+    assert_same_rows(spark_table(got), spark_table(expect), key=["invoice_id"], rel=1e-12, abs_=1e-12)
