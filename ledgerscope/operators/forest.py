@@ -122,64 +122,89 @@ def check_features(df: DataFrame, feature_names: Sequence[str]) -> None:
 # ---------------------------------------------------------------- scoring
 
 
-def pack_forest(nodes_pdf: pd.DataFrame) -> dict:
+def pack_forest(nodes_pdf: pd.DataFrame, n_features: int | None = None) -> dict:
     """Lay the trees out as flat arrays for a branch-free level-by-level walk.
 
     Nodes are renumbered breadth-first (all roots, then all nodes of depth 1,
     ...) so that the two children of a node are adjacent (right = left + 1). A
     leaf points to itself and has split +inf, so a row that reached it stays
     there. One step is then ``idx = child[idx] + (x[feature[idx]] >= split[idx])``.
+
+    A node counts as a split only when its feature (below ``n_features``),
+    split value and both children are present and the children exist in its
+    tree and are reached once; any other node ends the path as a leaf, and a
+    leaf without a size counts as one row.
     """
-    pdf = nodes_pdf.sort_values(["tree_id", "node_id"]).reset_index(drop=True)
+    pdf = nodes_pdf.drop_duplicates(["tree_id", "node_id"]).sort_values(["tree_id", "node_id"]).reset_index(drop=True)
     trees = np.sort(pdf["tree_id"].unique())
     sizes = pdf.groupby("tree_id")["node_id"].max().reindex(trees).to_numpy() + 1
     offsets = np.concatenate([[0], np.cumsum(sizes)[:-1]]).astype(np.int64)
     total = int(sizes.sum())
+    tree_size = pd.Series(sizes, index=trees).reindex(pdf["tree_id"]).to_numpy()
     base = pd.Series(offsets, index=trees).reindex(pdf["tree_id"]).to_numpy()
     g = base + pdf["node_id"].to_numpy()
+    exists = np.zeros(total, dtype=bool)
+    exists[g] = True
+    lo = pdf["left_id"].to_numpy(dtype=float)
+    hi = pdf["right_id"].to_numpy(dtype=float)
+    fi = pdf["feature_idx"].to_numpy(dtype=float)
+    sv = pdf["split_value"].to_numpy(dtype=float)
+    inner = ~(np.isnan(lo) | np.isnan(hi) | np.isnan(fi) | np.isnan(sv))
+    inner &= (fi >= 0) & (lo >= 0) & (hi >= 0) & (lo < tree_size) & (hi < tree_size) & (lo != hi)
+    if n_features is not None:
+        inner &= fi < n_features
+    lo_g = np.where(inner, base + np.nan_to_num(lo).astype(np.int64), 0)
+    hi_g = np.where(inner, base + np.nan_to_num(hi).astype(np.int64), 0)
+    inner &= exists[lo_g] & exists[hi_g]
     internal = np.zeros(total, dtype=bool)
     feat_g = np.zeros(total, dtype=np.int64)
     split_g = np.full(total, np.inf)
     left_g = np.zeros(total, dtype=np.int64)
     right_g = np.zeros(total, dtype=np.int64)
     h_g = np.zeros(total, dtype=float)
-    inner = pdf["feature_idx"].notna().to_numpy()
     internal[g[inner]] = True
-    feat_g[g[inner]] = pdf.loc[inner, "feature_idx"].astype(np.int64).to_numpy()
-    split_g[g[inner]] = pdf.loc[inner, "split_value"].to_numpy(dtype=float)
-    left_g[g[inner]] = base[inner] + pdf.loc[inner, "left_id"].astype(np.int64).to_numpy()
-    right_g[g[inner]] = base[inner] + pdf.loc[inner, "right_id"].astype(np.int64).to_numpy()
-    sizes_leaf = pdf.loc[~inner, "leaf_size"].fillna(1).to_numpy(dtype=float)
-    h_g[g[~inner]] = pdf.loc[~inner, "depth"].to_numpy(dtype=float) + average_path_length(sizes_leaf)
+    feat_g[g[inner]] = fi[inner].astype(np.int64)
+    split_g[g[inner]] = sv[inner]
+    left_g[g[inner]] = lo_g[inner]
+    right_g[g[inner]] = hi_g[inner]
+    leaf_size = pdf["leaf_size"].to_numpy(dtype=float)
+    leaf_size = np.where(np.isnan(leaf_size) | (leaf_size < 1), 1.0, leaf_size)
+    h_g[g] = pdf["depth"].to_numpy(dtype=float) + average_path_length(leaf_size)
 
     new_of = np.full(total, -1, dtype=np.int64)
-    frontier = offsets.copy()
+    frontier = offsets[exists[offsets]]
+    roots = frontier.copy()
     new_of[frontier] = np.arange(len(frontier))
     count = len(frontier)
-    child = np.zeros(total, dtype=np.int64)
+    child = np.arange(total, dtype=np.int64)
     while len(frontier):
-        me = new_of[frontier]
-        child[me] = me
         parents = frontier[internal[frontier]]
+        kids_l, kids_r = left_g[parents], right_g[parents]
+        both = np.concatenate([kids_l, kids_r])
+        uniq, seen = np.unique(both, return_counts=True)
+        once = np.isin(kids_l, uniq[seen == 1]) & np.isin(kids_r, uniq[seen == 1])
+        fresh = (new_of[kids_l] < 0) & (new_of[kids_r] < 0) & once
+        parents, kids_l, kids_r = parents[fresh], kids_l[fresh], kids_r[fresh]
+        split_g[frontier[~np.isin(frontier, parents)]] = np.inf
         if len(parents) == 0:
             break
-        kids = np.stack([left_g[parents], right_g[parents]], axis=1).ravel()
+        kids = np.stack([kids_l, kids_r], axis=1).ravel()
         new_of[kids] = count + np.arange(len(kids))
         child[new_of[parents]] = count + 2 * np.arange(len(parents))
         count += len(kids)
         frontier = kids
-    used = new_of >= 0
-    order = np.argsort(new_of[used])
-    olds = np.flatnonzero(used)[order]
-    feat = feat_g[olds]
+    used = np.flatnonzero(new_of >= 0)
+    olds = used[np.argsort(new_of[used])]
     split = split_g[olds]
-    hleaf = h_g[olds]
+    leaf_new = ~np.isfinite(split)
+    child = child[:count]
+    child[leaf_new] = np.flatnonzero(leaf_new)
     return {
-        "roots": new_of[offsets],
-        "feat": feat,
+        "roots": new_of[roots],
+        "feat": np.where(leaf_new, 0, feat_g[olds]),
         "split": split,
-        "child": child[:count],
-        "hleaf": hleaf,
+        "child": child,
+        "hleaf": h_g[olds],
         "max_depth": int(pdf["depth"].max()),
     }
 
@@ -213,7 +238,7 @@ def collect_forest(forest: Forest) -> dict:
         raise ValueError(f"forest {forest.version} has more than {bound} nodes")
     if nodes.empty:
         raise ValueError(f"forest {forest.version} has no nodes")
-    return pack_forest(nodes)
+    return pack_forest(nodes, len(forest.feature_names))
 
 
 def score(df: DataFrame, forest: Forest, packed: dict | None = None) -> DataFrame:

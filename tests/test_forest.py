@@ -107,3 +107,20 @@ def test_fit_laws_and_outliers_score_high(spark):
     far = raw[raw.invoice_id < "INV-000060"].raw_score.mean()
     near = raw[raw.invoice_id >= "INV-000060"].raw_score.mean()
     assert far > near + 0.05
+
+
+def test_damaged_split_nodes_end_the_path(spark):
+    # node 2 lost its right child and node 3 its size: node 2 becomes a leaf of one row
+    rows = [
+        (0, 0, 0, 0, 0.5, 1, 2, None),
+        (0, 1, 1, None, None, None, None, 3),
+        (0, 2, 1, 1, 2.0, 3, None, None),
+        (0, 3, 2, None, None, None, None, None),
+    ]
+    nodes = spark.createDataFrame(rows, TREE_NODES)
+    forest = Forest("damaged", ["a", "b"], [0.0, 0.0], [1.0, 1.0], 1, 4, 0.1, 0.0, nodes)
+    df = spark.createDataFrame([("x", 0.9, 1.0), ("y", 0.1, 1.0)], "invoice_id string, a double, b double")
+    got = {r.invoice_id: r.raw_score for r in score(df, forest).collect()}
+    c4 = average_path_length(4)
+    assert got["x"] == pytest.approx(2 ** (-(1 + average_path_length(1)) / c4))
+    assert got["y"] == pytest.approx(2 ** (-(1 + average_path_length(3)) / c4))
