@@ -83,23 +83,32 @@ def ship_code(spark: SparkSession) -> None:
     """Make this package importable by the Python workers of every executor.
 
     Steps that run Python on executors (forest growing and scoring, reply
-    handling) call this once per application: the package is zipped on the
-    driver and distributed with ``addPyFile``, as ``--py-files`` would.
+    handling) call this once per application: the package is zipped in memory,
+    written to the shared folder and distributed with ``addPyFile``, as
+    ``--py-files`` would.
     """
     sc = spark.sparkContext
     if getattr(sc, "_ledgerscope_shipped", False):
         return
+    import io
     import os
-    import tempfile
     import zipfile
 
     pkg = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(tempfile.mkdtemp(prefix="ledgerscope-code-"), "ledgerscope.zip")
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _dirs, files in os.walk(pkg):
             for name in files:
                 if name.endswith(".py") or name.endswith(".sql"):
                     full = os.path.join(root, name)
                     zf.write(full, os.path.join("ledgerscope", os.path.relpath(full, pkg)))
+    target = f"{new_work_dir(spark, 'code')}/ledgerscope.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    out = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path, False)
+    try:
+        out.write(bytearray(buf.getvalue()))
+    finally:
+        out.close()
     sc.addPyFile(target)
     sc._ledgerscope_shipped = True
