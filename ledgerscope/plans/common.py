@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from .. import config
-from ..operators.current import current_invoices, scoring_rows, training_rows
+from ..operators.current import CURRENT_COLUMNS, current_invoices, scoring_rows, training_rows
 from ..operators.features import add_features
 from ..operators.forest import Forest, forest_from_tables
 from ..operators.lookups import Lookups
@@ -21,12 +21,17 @@ class Workspace:
 
     ``current`` is the merged current invoice table; ``training`` and
     ``scoring`` split it at ``split``; ``lookups`` are fitted on ``training``.
+    ``current_path`` names a stored current table (for example the one kept up
+    to date by the incremental load); when given it is read instead of merging
+    all deliveries again.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, split: _dt.date = config.SPLIT_DATE):
+    def __init__(self, spark: SparkSession, folder: str, split: _dt.date = config.SPLIT_DATE,
+                 current_path: str | None = None):
         self.spark = spark
         self.folder = folder
         self.split = split
+        self.current_path = current_path
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
@@ -42,6 +47,8 @@ class Workspace:
     @cached_property
     def current(self) -> DataFrame:
         """The merged current table, cached: most jobs read it for both training and scoring rows."""
+        if self.current_path is not None:
+            return persist(self.spark.read.parquet(self.current_path).select(*CURRENT_COLUMNS))
         return persist(current_invoices(self.invoices))
 
     @cached_property
