@@ -34,11 +34,24 @@ def current_features(ws: Workspace) -> DataFrame:
     )
 
 
-def feature_table_sink(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Write the features of every current invoice as a feature table and return what was written."""
+def feature_table_sink(spark: SparkSession, folder: str, out_dir: str | None = None,
+                       bundle_path: str | None = None) -> DataFrame:
+    """Write the features of every current invoice as a feature table and return what was written.
+
+    Lookups are fitted on the training rows, or taken from the model bundle at
+    ``bundle_path`` when given (the lookups a stored model was trained with).
+    """
     out_dir = out_dir or new_work_dir(spark, "feature_table_sink")
     path = f"{out_dir}/features"
-    write_feature_table(current_features(Workspace(spark, folder)), path, mode="errorifexists")
+    ws = Workspace(spark, folder)
+    if bundle_path is not None:
+        from ..sources.model_store import load_bundle
+
+        _, stored = load_bundle(spark, bundle_path)
+        if stored is None:
+            raise ValueError(f"the bundle at {bundle_path} holds no lookups")
+        ws.__dict__["lookups"] = stored
+    write_feature_table(current_features(ws), path, mode="errorifexists")
     return spark.read.parquet(path).select("invoice_id", "event_timestamp", *config.FEATURES)
 
 
