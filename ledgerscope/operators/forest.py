@@ -27,6 +27,10 @@ from ..sources.schemas import TREE_NODES
 
 EULER_GAMMA = 0.5772156649
 
+# Path lengths are summed over trees in integer units of 1e-9, so the sum is
+# exact: rows with equal paths get bit-equal scores whatever the summation order.
+PATH_UNITS = 1e9
+
 
 def average_path_length(m) -> np.ndarray:
     """c(m): mean path length of an unsuccessful search in a binary search tree of m rows."""
@@ -204,13 +208,13 @@ def pack_forest(nodes_pdf: pd.DataFrame, n_features: int | None = None) -> dict:
         "feat": np.where(leaf_new, 0, feat_g[olds]),
         "split": split,
         "child": child,
-        "hleaf": h_g[olds],
+        "hleaf": np.rint(h_g[olds] * PATH_UNITS).astype(np.int64),
         "max_depth": int(pdf["depth"].max()),
     }
 
 
 def mean_path_length(X: np.ndarray, packed: dict, chunk: int = 1024) -> np.ndarray:
-    """Mean over trees of depth + c(leaf size) reached by each row of X."""
+    """Mean over trees of depth + c(leaf size) reached by each row of X (exact integer sum)."""
     roots, feat, split = packed["roots"], packed["feat"], packed["split"]
     child, hleaf = packed["child"], packed["hleaf"]
     out = np.empty(X.shape[0], dtype=float)
@@ -222,7 +226,7 @@ def mean_path_length(X: np.ndarray, packed: dict, chunk: int = 1024) -> np.ndarr
         for _ in range(packed["max_depth"]):
             v = x[rows, feat[idx]]
             idx = child[idx] + (v >= split[idx])
-        out[start:start + n] = hleaf[idx].mean(axis=1)
+        out[start:start + n] = hleaf[idx].sum(axis=1) / PATH_UNITS / roots.shape[0]
     return out
 
 

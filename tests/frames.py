@@ -63,9 +63,11 @@ def _sort_key(row):
     key = []
     for v in row:
         if v is None:
-            key.append((0, ""))
+            key.append((0, 0))
+        elif v == "NaN":
+            key.append((2, 0))
         elif isinstance(v, float):
-            key.append((1, f"{round(v, 6):.6f}"))
+            key.append((1, round(v, 12)))
         else:
             key.append((1, str(v)))
     return key
@@ -90,7 +92,7 @@ def assert_same_rows(actual: Table, expected: Table, columns=None, key=None, rel
     assert not missing, f"columns missing from the result: {missing}"
     a, e = rows_of(actual, columns), rows_of(expected, columns)
     assert len(a) == len(e), f"row count {len(a)} != expected {len(e)}"
-    idx = [columns.index(k) for k in key] if key else list(range(len(columns)))
+    idx = ([columns.index(k) for k in key] if key else []) + list(range(len(columns)))
     a.sort(key=lambda r: _sort_key([r[i] for i in idx]))
     e.sort(key=lambda r: _sort_key([r[i] for i in idx]))
     for ra, re_ in zip(a, e):
