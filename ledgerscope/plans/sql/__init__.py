@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return, over tables named as in the folder.
+"""SQL (DuckDB dialect) stating the expected result of some jobs, over tables named as in the folder.
 
 Each ``<name>.sql`` file computes the result of the job of the same name; the
 tests compare the job with it.
