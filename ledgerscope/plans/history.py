@@ -63,3 +63,19 @@ def history_texts(ws: Workspace) -> DataFrame:
 def history_text(spark: SparkSession, folder: str) -> DataFrame:
     """The vendor history of each scoring invoice rendered as a prompt text block."""
     return history_texts(Workspace(spark, folder))
+
+
+def vendor_history_queue(spark: SparkSession, folder: str, k: int = 25) -> DataFrame:
+    """The leave-one-out vendor history of the first ``k`` invoices of the review queue, in rank order.
+
+    These are the histories the explanation prompts carry. The statistics are
+    those of ``vendor_history_excluding``; only the ``k`` queue rows are looked up.
+    """
+    from ..operators.review import top_k
+    from .scoring import scored_batch
+
+    ws = Workspace(spark, folder)
+    head = top_k(scored_batch(ws), k).select("rank", "invoice_id")
+    queries = ws.scoring.join(head.select("invoice_id"), "invoice_id", "left_semi")
+    hist = history_excluding(ws.current, queries)
+    return head.join(hist, "invoice_id").select("rank", *HISTORY_COLUMNS).orderBy("rank")
