@@ -108,9 +108,11 @@ def load_increment(spark: SparkSession, folder: str, state_dir: str, max_batches
     """Apply batches past the stored high-water mark in arrival order; return how many.
 
     Batches are taken in order of (arrival, batch_id). Every commit merges up to
-    ``batches_per_commit`` batches into a new version of the current table, then
-    records the mark of its last batch in ``state_dir/marks``. A stop between
-    commits loses nothing: the next run resumes after the last recorded mark.
+    ``batches_per_commit`` batches into a new version of the current table; once
+    that version is complete, a mark is recorded for each of its batches, in
+    order, in ``state_dir/marks``. A stop at any point loses nothing: the next
+    run resumes after the last recorded mark, and a batch merged again (when a
+    stop fell between a version and its marks) changes nothing.
     """
     invoices = read_table(spark, folder, "invoices")
     marks = [n for n in versioned.list_names(spark, f"{state_dir}/marks") if n.endswith(".json")]
@@ -130,11 +132,11 @@ def load_increment(spark: SparkSession, folder: str, state_dir: str, max_batches
         ids = [b for b, _ in chunk]
         cur = versioned.read_latest(spark, f"{state_dir}/current")
         merged = merge_current(cur, invoices.filter(F.col("batch_id").isin(ids)))
-        versioned.write_version(merged, f"{state_dir}/current")
-        last_id, last_at = chunk[-1]
-        seq += 1
-        versioned.write_json(spark, f"{state_dir}/marks/{seq:012d}.json",
-                             {"batch_id": int(last_id), "arrived": last_at.isoformat(), "batches": ids})
+        path = versioned.write_version(merged, f"{state_dir}/current")
+        for batch_id, arrived in chunk:
+            seq += 1
+            versioned.write_json(spark, f"{state_dir}/marks/{seq:012d}.json",
+                                 {"batch_id": int(batch_id), "arrived": arrived.isoformat(), "version": path})
     return len(pending)
 
 
