@@ -64,3 +64,16 @@ def test_retraining_laws(spark, scratch):
     key = ["tree_id", "node_id"]
     assert forest.nodes.orderBy(*key).collect() == again.nodes.orderBy(*key).collect()
     assert forest.score_offset == again.score_offset and not math.isnan(forest.score_offset)
+
+
+def test_forest_fit_laws_on_the_tables(spark):
+    folder = scale_folder("sf0.001")
+    nodes = training.iforest_fit(spark, folder).toPandas()
+    n_train = Workspace(spark, folder).training.count()
+    psi = min(256, n_train)
+    assert nodes["tree_id"].nunique() == 200
+    sums = nodes.dropna(subset=["leaf_size"]).groupby("tree_id")["leaf_size"].sum()
+    assert (sums == psi).all()
+    assert nodes["depth"].max() <= math.ceil(math.log2(psi))
+    inner = nodes[nodes["feature_idx"].notna()]
+    assert inner["left_id"].notna().all() and inner["right_id"].notna().all() and inner["leaf_size"].isna().all()
