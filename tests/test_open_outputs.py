@@ -72,3 +72,13 @@ def test_prompt_requests_are_valid_json(spark):
         body = json.loads(p.request)
         assert [m["role"] for m in body["messages"]] == ["system", "user"]
         assert body["messages"][1]["content"] == p.user and body["max_tokens"] == 220
+
+
+def test_workspace_release_drops_caches(spark):
+    ws = Workspace(spark, scale_folder("sf0.001"))
+    n = ws.scoring_features().count()
+    assert ws.current.is_cached
+    cur = ws.current
+    ws.release()
+    assert not cur.is_cached
+    assert ws.scoring_features().count() == n
