@@ -92,6 +92,7 @@ def vendor_profile(rows: DataFrame) -> DataFrame:
     rows = _indicators(rows)
     counts = rows.groupBy("vendor_key").agg(
         F.count(F.lit(1)).alias("n"),
+        F.count("amount_czk").alias("_gn"),
         F.max("amount_czk").alias("amount_max"),
         F.sum("_mp").cast("long").alias("missing_po_count"),
         F.sum("_wk").cast("long").alias("weekend_count"),
@@ -105,8 +106,7 @@ def vendor_profile(rows: DataFrame) -> DataFrame:
     amounts = rows.filter(F.col("amount_czk").isNotNull()).select("vendor_key", "amount_czk", "invoice_id")
     pos = positions_within_group(amounts, "vendor_key", "amount_czk", "invoice_id")
     stats = _order_stats(pos, leave_one_out=False)
-    gn = pos.select("vendor_key", "_gn").distinct()
-    stats = stats.join(gn, "vendor_key")
+    stats = stats.join(counts.select("vendor_key", "_gn"), "vendor_key")
     def x(k: Column) -> Column:
         return F.try_element_at(F.col("_ranks"), k)
 
