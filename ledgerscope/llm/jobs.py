@@ -2,14 +2,28 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import new_work_dir
 from ..sources.tables import table_path
+from .bpe import encode_documents
+from .graph_search import build_index, nearest
 from .language_id import fit_language_model, language_of
+from .licence_scan import licences_in
+from .lm_scoring import score_fluency
+from .sharding import shuffle_into_shards
+from .simhash_dedup import near_duplicate_groups
+from .source_mixing import apply_mix, document_sizes, fit_mix
+from .topk_search import exact_top_k
 from .toxicity import fit_toxicity_model, toxicity_of
 
 TOXIC_FROM = 0.3
+NEIGHBOURS = 5
+SHARDS = 24
+TOKENIZER = "word_bpe_49k.json"
 
 
 def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -39,3 +53,62 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     found = docs.select("doc_id", held_out.alias("held_out"), toxicity_of(F.col("text"), model).alias("found"))
     return found.select("doc_id", "held_out", "found.score",
                         (F.col("found.score") >= TOXIC_FROM).cast("int").alias("predicted"), "found.clauses")
+
+
+def _query_vectors() -> Column:
+    return F.col("vec_id") % 50 == 0
+
+
+def best_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 vectors with the highest inner product (in steps of 1/256) for every fiftieth embedding."""
+    found = exact_top_k(_read(spark, folder, "embeddings"), _query_vectors(), NEIGHBOURS, scale=256.0)
+    return found.withColumnRenamed("candidate_id", "vec_id")
+
+
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 nearest vectors by cosine found in the graph index for every fiftieth embedding."""
+    vectors = _read(spark, folder, "embeddings")
+    found = nearest(build_index(vectors, NEIGHBOURS + 1), vectors.where(_query_vectors()), NEIGHBOURS)
+    return found.withColumnRenamed("candidate_id", "vec_id")
+
+
+def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Shuffle all documents into 24 shards of equal row counts, and list what was written where."""
+    written = shuffle_into_shards(_read(spark, folder, "documents"), new_work_dir(spark, "shards"), SHARDS)
+    text = F.col("document.text")
+    return written.select("document.doc_id", (F.coalesce(F.octet_length(text), F.lit(0)) + 8).cast("long").alias("size"),
+                          F.crc32(text).alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot",
+                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document the mix takes, sources weighing 5, 2 and 1 in turn."""
+    sizes = document_sizes(_read(spark, folder, "documents"))
+    return apply_mix(sizes, fit_mix(sizes)).select(
+        F.col("id").alias("doc_id"), "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of tokens of every document, with checksums of its token ids and of the text decoded from them."""
+    tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+    found = encode_documents(_read(spark, folder, "documents"), tokenizer_file)
+    return found.select(F.col("id").alias("doc_id"), F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint of every document, and the group of those it links to by at most 2 bits."""
+    groups = near_duplicate_groups(_read(spark, folder, "documents"), shingle=3, max_bits=2)
+    return groups.select(F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
+                         F.col("component").alias("component_id"))
+
+
+def document_fluency(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean log-score of every document's words under a trigram model of the whole collection."""
+    return score_fluency(_read(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence texts and notices in every document, with how well and where they match."""
+    return _read(spark, folder, "documents").select("doc_id", licences_in(F.col("text")).alias("licences"))
