@@ -1,12 +1,73 @@
 """A text collection made ready for training, stage by stage.
 
-Every stage takes (spark, docs, folder) and returns a DataFrame, which is written as
-Parquet and read again as the next stage's documents. All but the last return the
-columns of the documents they were given.
+Toxic documents go, then those without a main language, then near duplicates. What is
+left is mixed from its sources by target weights and encoded as tokens. Every stage takes
+(spark, docs, folder) and returns a DataFrame, which is written as Parquet and read again
+as the next stage's documents. All but the last return the columns they were given.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerscope.llm.bpe import encode_documents
+from ledgerscope.llm.jobs import TOKENIZER, TOXIC_FROM
+from ledgerscope.llm.language_id import UNKNOWN, fit_language_model, language_of
+from ledgerscope.llm.simhash_dedup import drop_near_duplicates
+from ledgerscope.llm.source_mixing import mix_documents
+from ledgerscope.llm.toxicity import fit_toxicity_model, toxicity_of
+from ledgerscope.session import new_work_dir
+from ledgerscope.sources.tables import table_path
+
+MAIN_LANGUAGE_SHARE = 0.4
+
+
+def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents whose toxicity score stays below the limit, learned from the labels there are."""
+    labels = spark.read.parquet(table_path(folder, "labels")).select("doc_id", "toxic")
+    model = fit_toxicity_model(docs.select("doc_id", "text").join(labels, "doc_id"))
+    return docs.where(toxicity_of(F.col("text"), model)["score"] < TOXIC_FROM)
+
+
+def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents with letters, of which a fair share is in one language."""
+    found = language_of(F.col("text"), fit_language_model(docs))
+    return docs.where((found["lang"] != UNKNOWN) & (found["score"] >= MAIN_LANGUAGE_SHARE))
+
+
+def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """One document of each group of near duplicates."""
+    return drop_near_duplicates(docs, shingle=3, max_bits=2)
+
+
+def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents repeated or left out so that their sources meet the target weights."""
+    return mix_documents(docs)
+
+
+def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """The token ids of every document."""
+    tokens = encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+    return tokens.select(F.col("id").alias("doc_id"), "ids")
+
+
+STAGES = [
+    ("toxicity", drop_toxic),
+    ("language", keep_identified),
+    ("near duplicates", keep_one_of_each_group),
+    ("source mix", mix_sources),
+    ("tokens", encode),
+]
+
 
-STAGES: list = []
+def run(spark: SparkSession, folder: str) -> DataFrame:
+    """All stages on the documents of ``folder``, each written to the shared folder before the next."""
+    out = new_work_dir(spark, "corpus")
+    docs = spark.read.parquet(table_path(folder, "documents"))
+    for number, (_, stage) in enumerate(STAGES):
+        stage(spark, docs, folder).write.parquet(f"{out}/{number}")
+        docs = spark.read.parquet(f"{out}/{number}")
+    return docs

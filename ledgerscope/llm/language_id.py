@@ -150,7 +150,7 @@ def identify(texts: list[str | None], model: LanguageModel) -> list[tuple[str, f
     """Language, share of letters in it, and the spans of each text (``und``, 0.0 and no span without letters)."""
     out = []
     words = find_words([t or "" for t in texts])
-    if not len(words.first):
+    if not len(words.first) or not model.languages:
         return [(UNKNOWN, 0.0, [])] * len(texts)
     scores = model.word_scores(words)
     for a, b in zip(words.bounds[:-1], words.bounds[1:]):
@@ -185,8 +185,8 @@ def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lan
     """Learn trigram scores from about ``max_docs`` whole labelled texts per language.
 
     The texts are counted where they lie; the driver gets one number per language
-    and trigram bucket. Rows without text or language are ignored. Without any
-    labelled row this raises ``ValueError``.
+    and trigram bucket. Rows without text or language are ignored. A model without any
+    labelled row finds no language in any text.
     """
     ship_code(labelled.sparkSession)
     n_buckets = 1 << BUCKET_BITS
@@ -207,14 +207,12 @@ def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lan
     counted = (sample.mapInPandas(count, "label string, bucket long, n long")
                .groupBy("label", "bucket").agg(F.sum("n").alias("n")).toPandas())
     languages = sorted(counted["label"].unique())
-    if not languages:
-        raise ValueError("no labelled text to learn a language from")
     total = np.zeros((len(languages), n_buckets + N_SCRIPTS))
     total[np.searchsorted(languages, counted["label"]), counted["bucket"]] = counted["n"]
     trigrams, scripts = total[:, :n_buckets], total[:, n_buckets:]
     share = (trigrams / np.maximum(1, trigrams.sum(axis=1, keepdims=True)) + 1e-7)
     scores = np.log(share)
-    scores -= scores.mean(axis=0)
+    scores -= scores.sum(axis=0) / max(1, len(languages))
     written_in = scripts / np.maximum(1, scripts.sum(axis=1, keepdims=True)) >= 0.01
     return LanguageModel(languages, scores.astype(np.float32), written_in, switch_penalty)
 

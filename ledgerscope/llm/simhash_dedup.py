@@ -61,7 +61,7 @@ def _variants(max_bits: int) -> Column:
     edges = [BITS * i // segments for i in range(segments + 1)]
     out = []
     for low, high in zip(edges, edges[1:]):
-        segment = F.shiftrightunsigned("fp", low).bitwiseAND(F.lit((1 << (high - low)) - 1))
+        segment = F.shiftrightunsigned("fp", low).bitwiseAND(F.lit(_signed((1 << (high - low)) - 1)))
         out += [F.struct(F.lit(bit).cast("byte").alias("bit"),
                          segment.bitwiseAND(F.lit(_signed(~(1 << (bit - low)) & ((1 << BITS) - 1)))).alias("rest"))
                 for bit in range(low, high)]

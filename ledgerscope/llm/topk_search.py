@@ -37,7 +37,7 @@ def _scores(queries: pa.Table, candidates: pa.Table, dim: int) -> np.ndarray:
 def _histogram(key: tuple, queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     """How many scores of a block fall into each bin of each query's range, from the top down to its k-th."""
     n = len(queries)
-    scores = _scores(queries, candidates, key[0].as_py()) if n and len(candidates) else np.zeros((n, 0), np.int64)
+    scores = _scores(queries, candidates, key[0].as_py())
     low, width = queries["low"].to_numpy()[:, None], queries["width"].to_numpy()[:, None]
     inside = scores >= low
     bins = np.minimum((scores - np.where(inside, low, scores)) // width, BINS)  # the last: above the range
@@ -52,7 +52,7 @@ def _histogram(key: tuple, queries: pa.Table, candidates: pa.Table, k: int) -> p
 def _reaching(key: tuple, queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     """Candidates of a block above a query's k-th score, and the k smallest ids of those equal to it."""
     n = len(queries)
-    scores = _scores(queries, candidates, key[0].as_py()) if n and len(candidates) else np.zeros((n, 0), np.int64)
+    scores = _scores(queries, candidates, key[0].as_py())
     order = np.argsort(candidates["id"].to_numpy(), kind="stable")
     scores, ids = scores[:, order], candidates["id"].to_numpy()[order]
     low = queries["low"].to_numpy()[:, None]

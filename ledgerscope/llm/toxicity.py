@@ -163,7 +163,7 @@ def _stems_of(word: str) -> list[str]:
 
 
 def _prior(weight: float) -> float:
-    """What a clause weight means before any labelled text is seen."""
+    """What a weight means before any labelled text is seen."""
     return 1 / (1 + math.exp(3.0 - weight)) if weight else 0.02
 
 
@@ -171,7 +171,7 @@ def learn_insults(sample: DataFrame, min_evidence: float = 14.0) -> tuple[frozen
     """Insults, insulting stems and harmless words with such a stem, from ``sample_per_label`` rows.
 
     Evidence counts different preceding words, not occurrences, so copies of one
-    text add nothing. A word or stem is telling when nine tenths of its contexts lie
+    text add nothing. A context that a text labelled 0 also has speaks against. A word or stem is telling when nine tenths of its contexts lie
     in texts labelled 1 and the log-likelihood gain over chance is at least
     ``min_evidence``. A stem also needs three different words, most of them from such
     texts. The sample is bounded, and so are the lists.
@@ -180,7 +180,7 @@ def learn_insults(sample: DataFrame, min_evidence: float = 14.0) -> tuple[frozen
     pairs = F.transform(F.arrays_zip(words.alias("w"), F.concat(F.array(F.lit("")), words).alias("p")),
                         lambda x: F.struct(x["w"].alias("word"), x["p"].alias("before")))
     contexts = (sample.select("label", F.explode(pairs).alias("x")).select("label", "x.*").where("word != ''")
-                .groupBy("word", "before").agg(F.max("label").alias("label")))
+                .groupBy("word", "before").agg(F.min("label").alias("label")))
     toxic = F.sum(F.col("label").cast("long"))
     counted = persist(contexts.groupBy("word").agg(toxic.alias("toxic"), F.count("*").alias("n")))
     chance = counted.agg(F.sum("toxic") / F.sum("n")).first()[0]
