@@ -8,7 +8,8 @@ equality join finds them, and counting the differing bits verifies them.
 
 from __future__ import annotations
 
-from itertools import combinations
+import itertools
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -21,7 +22,7 @@ from .components import connected_components
 
 BITS = 64
 SEED = 42
-CROWDED = 16  # fingerprints that may share an indexed value before they are compared another way
+CROWDED = 2048  # fingerprints that may share an indexed value before they are compared another way
 _BLOCK = 50_000
 
 
@@ -56,45 +57,82 @@ def _signed(mask: int) -> int:
 
 
 def _variants(max_bits: int) -> Column:
-    """The indexed values of a fingerprint: its segments without one of their bits, each with that bit's number."""
+    """The indexed values of a fingerprint: its segments without one of their bits, marked with that bit's number."""
     segments = max_bits // 2 + 1
     edges = [BITS * i // segments for i in range(segments + 1)]
     out = []
     for low, high in zip(edges, edges[1:]):
         segment = F.shiftrightunsigned("fp", low).bitwiseAND(F.lit(_signed((1 << (high - low)) - 1)))
-        out += [F.struct(F.lit(bit).cast("byte").alias("bit"),
-                         segment.bitwiseAND(F.lit(_signed(~(1 << (bit - low)) & ((1 << BITS) - 1)))).alias("rest"))
+        out += [segment.bitwiseAND(F.lit(_signed(~(1 << (bit - low)) & ((1 << BITS) - 1)))).bitwiseXOR(F.lit(_signed(bit << 56)))
                 for bit in range(low, high)]
     return F.explode(F.array(*out)).alias("key")
 
 
-def _close(max_bits: int) -> Column:
-    return F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
-
-
-def linked_fingerprints(distinct: DataFrame, max_bits: int) -> DataFrame:
+def _forest(fps: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
+    """Edges that connect those of a few fingerprints that lie within ``max_bits`` of each other."""
+    edges, left = [], fps
+    while len(left):
+        reached, left = [left[0]], left[1:]
+        while reached and len(left):
+            node = reached.pop()
+            near = np.bitwise_count(left ^ node) <= max_bits
+            edges += [(node, other) for other in left[near]]
+            reached += list(left[near])
+            left = left[~near]
+    return edges
+
+
+def _link(batches: Iterator[pd.DataFrame], max_bits: int, crowded: int) -> Iterator[pd.DataFrame]:
+    """Edges among rows that come sorted by ``key``; the members of crowded keys with a null other end."""
+    keys, fps = np.empty(0, np.int64), np.empty(0, np.uint64)
+    crowded_key = None
+    for pdf in itertools.chain(batches, [None]):
+        if pdf is not None:
+            keys = np.concatenate((keys, pdf["key"].to_numpy()))
+            fps = np.concatenate((fps, pdf["fp"].to_numpy().view(np.uint64)))
+        if not len(keys):
+            continue
+        first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+        last = np.append(first[1:], len(keys))
+        edges, members = [], []
+        kept = len(keys)
+        for a, b in zip(first, last) if pdf is None else zip(first[:-1], last[:-1]):
+            if keys[a] == crowded_key or b - a > crowded:
+                members.append(fps[a:b])
+            elif b - a > 1:
+                edges += _forest(np.unique(fps[a:b]), max_bits)
+        if pdf is not None:  # the last key may go on in the next batch
+            kept = first[-1]
+            if keys[kept] == crowded_key or len(keys) - kept > crowded:
+                members.append(fps[kept:])
+                crowded_key, kept = keys[kept], len(keys)
+        keys, fps = keys[kept:], fps[kept:]
+        found = np.array(edges, dtype=np.uint64).reshape(-1, 2).view(np.int64)
+        yield pd.DataFrame({"a": found[:, 0], "b": pd.array(found[:, 1], dtype="Int64")}).drop_duplicates()
+        for part in members:
+            yield pd.DataFrame({"a": part.view(np.int64), "b": pd.array([None] * len(part), dtype="Int64")})
+
+
+def linked_fingerprints(distinct: DataFrame, max_bits: int, crowded: int | None = None) -> DataFrame:
     """Edges ``a``, ``b`` that connect all fingerprints (column ``fp``) within ``max_bits`` of each other.
 
-    Values shared by a few fingerprints are joined and verified pair by pair. Where
-    more than ``CROWDED`` share one, their pairs would grow with the square of the
-    group. Those fingerprints are instead grouped by every choice of ``max_bits`` bits
-    left out. What such a group holds differs in those bits only, so it has at most
-    ``2 ** max_bits`` members, all linked, and one edge each connects them.
+    Fingerprints that share an indexed value meet in one task, which verifies them and
+    returns no more edges than connect them. Where more than ``crowded`` share one,
+    comparing them would grow with the square of the group. Those fingerprints are instead
+    grouped by every choice of ``max_bits`` bits left out. What such a group holds differs
+    in those bits only, so it has at most ``2 ** max_bits`` members, all linked.
     """
-    keyed = distinct.select("fp", _variants(max_bits))
-    shared = persist(keyed.groupBy("key").agg(F.count("*").alias("n"), F.min("fp").alias("a"), F.max("fp").alias("b"))
-                     .where("n > 1"))
-    pairs = shared.where("n = 2").select("a", "b")
-    groups = (keyed.join(shared.where(F.col("n").between(3, CROWDED)).select("key"), "key")
-              .groupBy("key").agg(F.collect_list("fp").alias("fps")))
-    within = (groups.select("fps", F.explode("fps").alias("a")).select("a", F.explode("fps").alias("b")).where("a < b"))
-    crowd = keyed.join(shared.where(F.col("n") > CROWDED).select("key"), "key").select("fp").distinct()
-    masks = [_signed(sum(1 << b for b in bits)) for bits in combinations(range(BITS), max_bits)]
-    balls = (crowd.select("fp", F.explode(F.lit(masks)).alias("mask"))
+    ship_code(distinct.sparkSession)
+    limit = crowded or CROWDED
+    linked = persist(distinct.select("fp", _variants(max_bits)).repartition("key").sortWithinPartitions("key")
+                     .mapInPandas(lambda batches: _link(batches, max_bits, limit), "a long, b long"))
+    masks = [_signed(sum(1 << b for b in bits)) for bits in itertools.combinations(range(BITS), max_bits)]
+    balls = (linked.where("b is null").select(F.col("a").alias("fp")).distinct()
+             .select("fp", F.explode(F.lit(masks)).alias("mask"))
              .groupBy("mask", F.col("fp").bitwiseAND(F.bitwise_not("mask")).alias("rest"))
              .agg(F.collect_list("fp").alias("fps")).where(F.size("fps") > 1))
     stars = balls.select(F.array_min("fps").alias("a"), F.explode("fps").alias("b")).where("a < b")
-    return pairs.unionByName(within).unionByName(stars).where(_close(max_bits)).distinct()
+    return linked.where("b is not null").unionByName(stars).distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3,

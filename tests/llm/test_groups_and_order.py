@@ -7,7 +7,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerscope.llm import simhash_dedup
 from ledgerscope.llm.components import connected_components
 from ledgerscope.llm.sharding import shuffle_into_shards
 from ledgerscope.llm.simhash_dedup import drop_near_duplicates, fingerprint, linked_fingerprints, near_duplicate_groups
@@ -49,18 +48,17 @@ def test_components_without_edges(spark):
     assert connected_components(spark.createDataFrame([], "x long, y long")).count() == 0
 
 
-@pytest.mark.parametrize("max_bits,crowded", [(1, 16), (2, 16), (2, 2), (3, 16)])
-def test_links_connect_what_brute_force_connects(spark, monkeypatch, max_bits, crowded):
-    monkeypatch.setattr(simhash_dedup, "CROWDED", crowded)
+@pytest.mark.parametrize("max_bits,crowded", [(1, 2048), (1, 2), (2, 2048), (2, 2), (3, 2048)])
+def test_links_connect_what_brute_force_connects(spark, max_bits, crowded):
     rng = random.Random(max_bits)
     prints = set()
     for _ in range(60):
         base = rng.getrandbits(64)
         prints |= {base ^ sum(1 << b for b in rng.sample(range(64), rng.randrange(5))) for _ in range(rng.randrange(1, 8))}
     signed = [p - (1 << 64) if p >> 63 else p for p in prints]
-    near = [(a, b) for a in signed for b in signed if a < b and (a ^ b & (2**64 - 1)).bit_count() <= max_bits or
-            a < b and ((a ^ b) & (2**64 - 1)).bit_count() <= max_bits]
-    edges = [tuple(r) for r in linked_fingerprints(spark.createDataFrame([(s,) for s in signed], "fp long"), max_bits).collect()]
+    near = [(a, b) for a in signed for b in signed if a < b and ((a ^ b) & (2**64 - 1)).bit_count() <= max_bits]
+    table = spark.createDataFrame([(s,) for s in signed], "fp long")
+    edges = [(min(r), max(r)) for r in linked_fingerprints(table, max_bits, crowded).collect()]
     assert set(edges) <= set(near)
     assert roots(signed, edges) == roots(signed, near)
 
