@@ -18,15 +18,19 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
 from ..session import ship_code
 
 LONG_TEXT = 100_000
-_REMEMBERED = 400_000
+_REMEMBERED = 300_000
+_HELD = 1_000_000  # bytes of text encoded at a time
 _BREAK = "\ue000"  # a private-use character between runs that are encoded together
 _AT_ONCE = 5_000
 _SPACES = re.compile("[ \t\n\r]+")
@@ -139,16 +143,23 @@ def encoder(path: str) -> Encoder:
     return Encoder(path)
 
 
-def encoded(text: Column, tokenizer_file: str) -> Column:
-    """``struct(ids, decoded)`` of texts that fit one task; a null text is an empty one."""
+def _encode_short(texts: DataFrame, tokenizer_file: str) -> DataFrame:
+    """``id``, ``ids`` and ``decoded`` of texts that fit one task, a few at a time so that little is held."""
 
-    @F.pandas_udf("ids array<int>, decoded string")
-    def udf(column: pd.Series) -> pd.DataFrame:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = encoder(tokenizer_file)
-        ids = own.encode(column.tolist())
-        return pd.DataFrame({"ids": ids, "decoded": [own.decode(x) for x in ids]})
+        for batch in batches:
+            size = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+            cuts = [0, *(np.flatnonzero(np.diff(size // _HELD)) + 1), len(size)]
+            for begin, end in zip(cuts, cuts[1:]):
+                part = batch.slice(begin, end - begin)
+                ids = own.encode(part["text"].to_pylist())
+                yield pa.RecordBatch.from_arrays(
+                    [part["id"], pa.array(ids, pa.list_(pa.int32())), pa.array([own.decode(x) for x in ids], pa.string())],
+                    names=["id", "ids", "decoded"])
 
-    return udf(text)
+    schema = StructType([texts.schema["id"], StructField("ids", ArrayType(IntegerType())), StructField("decoded", StringType())])
+    return texts.mapInArrow(encode, schema)
 
 
 def _pieces(text: str, own: Encoder, size: int) -> Iterator[tuple[int, bool, str]]:
@@ -231,8 +242,8 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id
     ship_code(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     is_long = F.coalesce(F.length("text"), F.lit(0)) > long_text
-    short = rows.where(~is_long).select("id", encoded(F.col("text"), tokenizer_file).alias("found"))
+    short = _encode_short(rows.where(~is_long), tokenizer_file)
     long = rows.where(is_long).select("id", F.sha2("text", 256).alias("key"), "text")
     found = _encode_long(long.select("key", "text").dropDuplicates(["key"]), tokenizer_file, long_text)
-    return short.select("id", "found.ids", "found.decoded").unionByName(
+    return short.unionByName(
         long.select("id", "key").join(found, "key").select("id", "ids", "decoded"))
