@@ -79,7 +79,8 @@ def point_in_time(requests: DataFrame, log: DataFrame, ttl_days: int = config.FE
     more than one period back is always too old, so a request with nothing
     earlier in its own period takes the last version of the previous period,
     read from a per-(key, period) aggregate. Equal times count as "at or
-    before"; among versions with equal event time the greatest created_at wins.
+    before"; among versions with equal event time the greatest created_at wins, then
+    the greatest values in column order.
     """
     span = int(ttl_days) * 86400
 
@@ -91,7 +92,6 @@ def point_in_time(requests: DataFrame, log: DataFrame, ttl_days: int = config.FE
         "invoice_id",
         F.col("event_timestamp").alias("_t"),
         F.lit(0).alias("_kind"),
-        F.col("created_at").alias("_c"),
         F.lit(None).cast("long").alias("request_id"),
         F.lit(None).cast("timestamp").alias("request_ts"),
         val.alias("_v"),
@@ -100,19 +100,19 @@ def point_in_time(requests: DataFrame, log: DataFrame, ttl_days: int = config.FE
         "invoice_id",
         F.col("request_ts").alias("_t"),
         F.lit(1).alias("_kind"),
-        F.lit(None).cast("timestamp").alias("_c"),
         "request_id",
         "request_ts",
         F.lit(None).cast(versions.schema["_v"].dataType).alias("_v"),
     )
     both = versions.unionByName(reqs).withColumn("_p", period(F.col("_t")))
-    w = Window.partitionBy("invoice_id", "_p").orderBy("_t", "_kind", "_c").rowsBetween(Window.unboundedPreceding, 0)
+    w = Window.partitionBy("invoice_id", "_p").orderBy("_t", "_kind", "_v").rowsBetween(Window.unboundedPreceding, 0)
     asof = both.withColumn("_best", F.last("_v", ignorenulls=True).over(w)).filter(F.col("_kind") == 1)
     carry = log.groupBy("invoice_id", period(F.col("event_timestamp")).alias("_p")).agg(F.max(val).alias("_prev"))
     carry = carry.withColumn("_p", F.col("_p") + 1)
     asof = asof.join(carry, ["invoice_id", "_p"], "left")
     best = F.coalesce(F.col("_best"), F.col("_prev"))
-    fresh = best.event_timestamp >= F.col("request_ts") - F.expr(f"INTERVAL {int(ttl_days)} DAYS")
+    # days of 24 hours, so that no change of the clocks moves the limit
+    fresh = F.unix_micros(best.event_timestamp) >= F.unix_micros("request_ts") - F.lit(span * 1_000_000)
     chosen = F.when(fresh, best)
     out = asof.withColumn("_ch", chosen)
     return out.select(
@@ -122,3 +122,22 @@ def point_in_time(requests: DataFrame, log: DataFrame, ttl_days: int = config.FE
         F.col("_ch.event_timestamp").alias("event_timestamp"),
         *[F.col(f"_ch.{n}").alias(n) for n in names],
     )
+
+
+def stored_features_known_at(requests: DataFrame, log: DataFrame, ttl_days: int = config.FEATURE_TTL_DAYS,
+                             names: Sequence[str] = config.FEATURES) -> DataFrame:
+    """For each request, the latest feature version that was stored by then and was at most ``ttl_days`` old.
+
+    Unlike ``point_in_time``, versions written after the request don't count, even if they
+    describe an earlier time. That is no order on one time line, so requests meet the
+    versions of their invoice. An invoice has a few; exact repeats are dropped first.
+    """
+    values = F.struct("event_timestamp", "created_at", *names)
+    versions = log.select("invoice_id", values.alias("_v")).distinct()
+    event, asked = F.unix_micros("_v.event_timestamp"), F.unix_micros("request_ts")
+    known = ((event <= asked) & (F.unix_micros("_v.created_at") <= asked)
+             & (event >= asked - F.lit(int(ttl_days) * 86_400_000_000)))
+    best = requests.join(versions, "invoice_id").where(known).groupBy("request_id").agg(F.max("_v").alias("_best"))
+    return requests.join(best, "request_id", "left").select(
+        "request_id", "invoice_id", "request_ts", F.col("_best.event_timestamp").alias("event_timestamp"),
+        *[F.col(f"_best.{n}").alias(n) for n in names])

@@ -55,12 +55,17 @@ def feature_table_sink(spark: SparkSession, folder: str, out_dir: str | None = N
     return spark.read.parquet(path).select("invoice_id", "event_timestamp", *config.FEATURES)
 
 
+def stored_snapshot(spark: SparkSession, root: str) -> DataFrame | None:
+    """The snapshot kept under ``root``, merged from its parts; None before the first run."""
+    return versioned.read_latest(spark, root, fs.latest_per_key, FEATURE_LOG)
+
+
 def materialize(spark: SparkSession, log: DataFrame, snapshot_root: str) -> DataFrame:
     """Merge ``log`` into the latest snapshot under ``snapshot_root`` as a new version."""
-    old = versioned.read_latest(spark, snapshot_root, FEATURE_LOG)
+    old = stored_snapshot(spark, snapshot_root)
     rows = log.select(*fs.LOG_COLUMNS)
     if old is not None:
-        rows = old.select(*fs.LOG_COLUMNS).unionByName(rows)
+        rows = old.unionByName(rows)
     path = versioned.write_version(fs.latest_per_key(rows), snapshot_root)
     return spark.read.schema(FEATURE_LOG).parquet(path)
 
@@ -73,8 +78,9 @@ def feature_snapshot(spark: SparkSession, folder: str, out_dir: str | None = Non
 
 def feature_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Snapshot features of each requested invoice in serving types; unknown keys give nulls."""
-    snap = fs.latest_per_key(read_table(spark, folder, "feature_log"))
-    return fs.lookup(read_table(spark, folder, "feature_requests"), snap)
+    requests = read_table(spark, folder, "feature_requests")
+    wanted = read_table(spark, folder, "feature_log").join(requests.select("invoice_id").distinct(), "invoice_id", "left_semi")
+    return fs.lookup(requests, fs.latest_per_key(wanted))
 
 
 def feature_parity(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,21 +104,22 @@ def refresh_snapshot(spark: SparkSession, log: DataFrame, state_dir: str,
     created_at read, after its snapshot version is complete; a run with no new
     rows writes nothing.
     """
+    first = round(first_mark.timestamp() * 1e6)  # marks are microseconds since 1970 UTC, whatever the time zones
     names = [n for n in versioned.list_names(spark, f"{state_dir}/marks") if n.endswith(".json")]
     mark = versioned.read_json(spark, f"{state_dir}/marks/{names[-1]}") if names else None
     if mark is None:
-        rows = log.filter(F.col("created_at") <= F.lit(first_mark))
+        rows = log.filter(F.col("created_at") <= F.timestamp_micros(F.lit(first)))
     else:
-        rows = log.filter(F.col("created_at") > F.lit(mark["created_at"]).cast("timestamp"))
+        rows = log.filter(F.col("created_at") > F.timestamp_micros(F.lit(mark["created_at"])))
     rows = rows.persist()
-    stats = rows.agg(F.count(F.lit(1)).alias("n"), F.max("created_at").alias("hi")).first()
+    stats = rows.agg(F.count(F.lit(1)).alias("n"), F.unix_micros(F.max("created_at")).alias("hi")).first()
     if stats["n"] == 0 and mark is not None:
         rows.unpersist()
         return 0
-    materialize(spark, rows, f"{state_dir}/snapshot")
-    hi = stats["hi"] or first_mark
+    versioned.upsert(rows.select(*fs.LOG_COLUMNS), f"{state_dir}/snapshot", fs.latest_per_key, FEATURE_LOG)
+    hi = first if stats["hi"] is None else stats["hi"]
     versioned.write_json(spark, f"{state_dir}/marks/{len(names) + 1:012d}.json",
-                         {"created_at": hi.isoformat(), "rows": int(stats["n"])})
+                         {"created_at": int(hi), "rows": int(stats["n"])})
     rows.unpersist()
     return int(stats["n"])
 
@@ -124,4 +131,4 @@ def feature_incremental(spark: SparkSession, folder: str, state_dir: str | None
     log = read_table(spark, folder, "feature_log")
     refresh_snapshot(spark, log, state_dir, first_mark)
     refresh_snapshot(spark, log, state_dir, first_mark)
-    return versioned.read_latest(spark, f"{state_dir}/snapshot", FEATURE_LOG)
+    return stored_snapshot(spark, f"{state_dir}/snapshot")

@@ -28,8 +28,9 @@ def failed_rule() -> F.Column:
 def ingest_stage(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Stage every delivered row as a Parquet data set and report how many were written.
 
-    Each run writes a new version of the staged set; readers take the latest,
-    so a rerun replaces the staged data rather than adding a second copy.
+    Each run with the same ``out_dir`` writes a new version of the staged set. Readers take
+    the latest, so a rerun replaces the staged data rather than adding a second copy. By
+    default the set goes to a new folder.
     """
     out_dir = out_dir or new_work_dir(spark, "ingest_stage")
     obs = Observation("staged")
@@ -72,45 +73,45 @@ def invoice_ingest(spark: SparkSession, folder: str, out_dir: str | None = None)
     return rep.withColumn("count_matches", F.col("declared_rows") == F.col("rows_read"))
 
 
-def merge_current(current: DataFrame | None, delivered: DataFrame) -> DataFrame:
-    """Upsert delivered rows into a current table: per invoice_id the latest version wins.
+def merge_versions(rows: DataFrame) -> DataFrame:
+    """Per invoice_id the latest of several versions, with its matching keys.
 
-    The merge is the same aggregation as ``latest_versions`` over the union, so
-    replaying a batch, or merging batches in any grouping, gives the same table.
+    Merging again, or in any grouping, gives the same table, so a replayed batch
+    changes nothing.
     """
-    cols = [f.name for f in INVOICES.fields]
-    parts = delivered.select(*cols)
-    if current is not None:
-        parts = current.select(*cols).unionByName(parts)
-    return add_keys(latest_versions(parts)).select(*CURRENT_COLUMNS)
+    return add_keys(latest_versions(rows)).select(*CURRENT_COLUMNS)
+
+
+def stored_invoices(spark: SparkSession, root: str) -> DataFrame | None:
+    """The current table kept under ``root``, merged from its parts; None before the first load."""
+    return versioned.read_latest(spark, root, merge_versions)
 
 
 def invoice_current(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Upsert all delivered versions into the current table under ``out_dir`` (one row per invoice_id).
 
-    The merge reads the latest stored version, if any, so running it again, or
-    after a replayed batch, writes an equal table.
+    The result is written whole. It includes what was stored there before, so running
+    it again, or after a replayed batch, writes an equal table.
     """
-    out_dir = out_dir or new_work_dir(spark, "invoice_current")
-    root = f"{out_dir}/current"
-    old = versioned.read_latest(spark, root)
-    path = versioned.write_version(merge_current(old, read_table(spark, folder, "invoices")), root)
+    root = f"{out_dir or new_work_dir(spark, 'invoice_current')}/current"
+    rows, old = merge_versions(read_table(spark, folder, "invoices")), stored_invoices(spark, root)
+    path = versioned.write_version(rows if old is None else merge_versions(old.unionByName(rows)), root)
     return spark.read.parquet(path).select(*CURRENT_COLUMNS)
 
 
 def _batch_order(invoices: DataFrame) -> DataFrame:
-    """Delivered batches with their arrival time (latest ingested_at of their rows)."""
-    return invoices.groupBy("batch_id").agg(F.max("ingested_at").alias("arrived"))
+    """Delivered batches with their arrival (latest ingested_at of their rows) in microseconds since 1970 UTC."""
+    return invoices.groupBy("batch_id").agg(F.unix_micros(F.max("ingested_at")).alias("arrived"))
 
 
 def load_increment(spark: SparkSession, folder: str, state_dir: str, max_batches: int | None = None,
-                   batches_per_commit: int = 8) -> int:
+                   batches_per_commit: int = 1) -> int:
     """Apply batches past the stored high-water mark in arrival order; return how many.
 
-    Batches are taken in order of (arrival, batch_id). Every commit merges up to
-    ``batches_per_commit`` batches into a new version of the current table; once
-    that version is complete, a mark is recorded for each of its batches, in
-    order, in ``state_dir/marks``. A stop at any point loses nothing: the next
+    Batches are taken in order of (arrival, batch_id). Every commit adds the rows of
+    ``batches_per_commit`` batches to the current table as a change; once that is
+    complete, a mark is recorded for each of its batches, in order, in
+    ``state_dir/marks``. A stop at any point loses nothing: the next
     run resumes after the last recorded mark, and a batch merged again (when a
     stop fell between a version and its marks) changes nothing.
     """
@@ -119,10 +120,8 @@ def load_increment(spark: SparkSession, folder: str, state_dir: str, max_batches
     mark = versioned.read_json(spark, f"{state_dir}/marks/{marks[-1]}") if marks else None
     order = _batch_order(invoices)
     if mark is not None:
-        after = (F.col("arrived") > F.lit(mark["arrived"]).cast("timestamp")) | (
-            (F.col("arrived") == F.lit(mark["arrived"]).cast("timestamp")) & (F.col("batch_id") > F.lit(mark["batch_id"]))
-        )
-        order = order.filter(after)
+        later, tied = F.col("arrived") > mark["arrived"], F.col("arrived") == mark["arrived"]
+        order = order.filter(later | (tied & (F.col("batch_id") > mark["batch_id"])))
     pending = [(r["batch_id"], r["arrived"]) for r in order.orderBy("arrived", "batch_id").collect()]
     if max_batches is not None:
         pending = pending[:max_batches]
@@ -130,13 +129,12 @@ def load_increment(spark: SparkSession, folder: str, state_dir: str, max_batches
     for start in range(0, len(pending), batches_per_commit):
         chunk = pending[start:start + batches_per_commit]
         ids = [b for b, _ in chunk]
-        cur = versioned.read_latest(spark, f"{state_dir}/current")
-        merged = merge_current(cur, invoices.filter(F.col("batch_id").isin(ids)))
-        path = versioned.write_version(merged, f"{state_dir}/current")
+        rows = merge_versions(invoices.filter(F.col("batch_id").isin(ids)))
+        path = versioned.upsert(rows, f"{state_dir}/current", merge_versions)
         for batch_id, arrived in chunk:
             seq += 1
             versioned.write_json(spark, f"{state_dir}/marks/{seq:012d}.json",
-                                 {"batch_id": int(batch_id), "arrived": arrived.isoformat(), "version": path})
+                                 {"batch_id": int(batch_id), "arrived": int(arrived), "version": path})
     return len(pending)
 
 
@@ -150,16 +148,19 @@ def invoice_incremental_load(spark: SparkSession, folder: str, state_dir: str |
     n_batches = read_table(spark, folder, "invoices").select("batch_id").distinct().count()
     load_increment(spark, folder, state_dir, max_batches=max(1, n_batches // 2))
     load_increment(spark, folder, state_dir)
-    return versioned.read_latest(spark, f"{state_dir}/current").select(*CURRENT_COLUMNS)
+    return stored_invoices(spark, f"{state_dir}/current")
 
 
 def table_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Row count, distinct ids, distinct raw vendor strings, distinct vendor keys, null amounts."""
-    inv = read_table(spark, folder, "invoices").withColumn("_vk", vendor_key("vendor"))
-    return inv.agg(
+    inv = read_table(spark, folder, "invoices")
+    # one distinct count per aggregation: several in one would multiply every row
+    rows = inv.agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct("invoice_id").alias("n_invoice_ids"),
-        F.count_distinct("vendor").alias("n_vendors_raw"),
-        F.count_distinct("_vk").alias("n_vendor_keys"),
         F.count_if(F.col("amount_czk").isNull()).alias("n_null_amount"),
     )
+    names = inv.select("vendor").distinct().withColumn("_vk", vendor_key("vendor"))
+    spellings = names.groupBy("_vk").agg(F.count("vendor").alias("n"))
+    vendors = spellings.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n_vendors_raw"), F.count("_vk").alias("n_vendor_keys"))
+    return rows.join(F.broadcast(vendors)).select("n_rows", "n_invoice_ids", "n_vendors_raw", "n_vendor_keys", "n_null_amount")

@@ -126,7 +126,17 @@ FOREST_NODES = T.StructType(
     [T.StructField("model_version", T.StringType())] + TREE_NODES.fields
 )
 
+# Lines of supplier CSV files as they arrived; line 1 of a file is its header.
+CSV_LINES = T.StructType(
+    [
+        T.StructField("file_id", T.LongType()),
+        T.StructField("line_no", T.IntegerType()),
+        T.StructField("line", T.StringType()),
+    ]
+)
+
 TABLES = {
+    "csv_lines": CSV_LINES,
     "invoices": INVOICES,
     "load_batches": LOAD_BATCHES,
     "holidays": HOLIDAYS,

@@ -1,16 +1,25 @@
-"""Versioned table folders: every write is a new ``v=<number>`` folder, never an edit.
+"""Versioned tables: every write adds a folder, and nothing written is ever edited.
 
-A version is complete once Spark has written its ``_SUCCESS`` marker; readers
-take the highest complete version. Earlier versions stay as they are, so a
-failed or repeated run never damages what a reader sees.
+A version counts once its marker file exists, which is written after the data. So a
+half-written version is never read, on object stores as well, where moving a folder is a
+copy. A version holds the whole table or only what changed. Readers merge the changes
+since the last whole one, so a small commit costs what it brings. After ``COMPACT_AFTER``
+changes the next commit writes the whole table again.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+COMPACT_AFTER = 20
+_MARKERS = "_complete"
+
+Merge = Callable[[DataFrame], DataFrame]
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -18,68 +27,71 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def versions(spark: SparkSession, root: str) -> list[int]:
-    """Complete version numbers under ``root``, ascending."""
-    p, fs = _fs(spark, root)
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("v="):
-            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append(int(name[2:]))
-    return sorted(out)
+def _markers(spark: SparkSession, root: str) -> dict[int, str]:
+    """Marker name of each complete version; of two writers of one version the first name counts."""
+    found: dict[int, str] = {}
+    for name in list_names(spark, f"{root.rstrip('/')}/{_MARKERS}"):
+        found.setdefault(int(name.split("-")[0]), name)
+    return found
 
 
-def version_path(root: str, version: int) -> str:
-    return f"{root.rstrip('/')}/v={version:012d}"
+def versions(spark: SparkSession, root: str) -> list[int]:
+    """Complete version numbers under ``root``, ascending."""
+    return sorted(_markers(spark, root))
 
 
-def latest_path(spark: SparkSession, root: str) -> str | None:
-    vs = versions(spark, root)
-    return version_path(root, vs[-1]) if vs else None
+def live_paths(spark: SparkSession, root: str, before: int | None = None) -> list[str]:
+    """Folders that make up the table: the last whole version (below ``before``) and the changes after it."""
+    paths: list[str] = []
+    for version, name in sorted(_markers(spark, root).items()):
+        if before is None or version < before:
+            if "-whole-" in name:
+                paths = []
+            paths.append(f"{root.rstrip('/')}/{name}")
+    return paths
 
 
-def write_version(df: DataFrame, root: str, version: int | None = None) -> str:
+def write_version(df: DataFrame, root: str, version: int | None = None, whole: bool = True, writer: str = "") -> str:
     """Write ``df`` as the next version (or the given one) and return its folder.
 
-    The data is written to a fresh attempt folder and renamed into place when
-    complete, so a crashed attempt never looks like a version. Writing a
-    version that already exists complete does nothing (a replayed step).
+    A version that is complete already stays as it is (a replayed step). If another
+    ``writer`` wrote it, the numbering has started anew and this raises instead of
+    dropping the data.
     """
-    import uuid
-
-    spark = df.sparkSession
-    if version is None:
-        vs = versions(spark, root)
-        version = (vs[-1] + 1) if vs else 1
-    path = version_path(root, version)
-    target, fs = _fs(spark, path)
-    if fs.exists(target) and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target, "_SUCCESS")):
-        return path
-    attempt = f"{root.rstrip('/')}/_attempt-{version:012d}-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(attempt)
-    src, _ = _fs(spark, attempt)
-    if fs.exists(target):
-        raise FileExistsError(f"{path} exists but is incomplete; leave it for inspection")
-    if not fs.rename(src, target):
-        raise RuntimeError(f"could not move {attempt} to {path}")
-    return path
-
-
-def latest_before(spark: SparkSession, root: str, version: int) -> str | None:
-    """The highest complete version below ``version``."""
-    vs = [v for v in versions(spark, root) if v < version]
-    return version_path(root, vs[-1]) if vs else None
-
-
-def read_latest(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
-    path = latest_path(spark, root)
-    if path is None:
+    spark, root = df.sparkSession, root.rstrip("/")
+    done = _markers(spark, root)
+    version = max(done, default=0) + 1 if version is None else version
+    if version in done:
+        before = (read_json(spark, f"{root}/{_MARKERS}/{done[version]}") or {}).get("writer", "")
+        if before != writer:
+            raise RuntimeError(f"version {version} of {root} was written by {before or 'another job'}, not by {writer or 'this one'}")
+        return f"{root}/{done[version]}"
+    name = f"{version:012d}-{'whole' if whole else 'change'}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(f"{root}/{name}")
+    write_json(spark, f"{root}/{_MARKERS}/{name}", {"writer": writer})
+    return f"{root}/{name}"
+
+
+def _read(spark: SparkSession, paths: list[str], schema) -> DataFrame:
+    return (spark.read.schema(schema) if schema is not None else spark.read).parquet(*paths)
+
+
+def read_latest(spark: SparkSession, root: str, merge: Merge | None = None, schema=None) -> DataFrame | None:
+    """The table as it stands; ``merge`` reduces its rows to one per key. None without any version."""
+    paths = live_paths(spark, root)
+    if not paths:
         return None
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(path)
+    rows = _read(spark, paths, schema)
+    return merge(rows) if merge else rows
+
+
+def upsert(rows: DataFrame, root: str, merge: Merge, schema=None, version: int | None = None, writer: str = "") -> str:
+    """Add ``rows`` to a keyed table as a change, or as part of the whole table when it is time to compact."""
+    paths = live_paths(rows.sparkSession, root, version)
+    whole = not paths or len(paths) > COMPACT_AFTER
+    if whole and paths:
+        rows = _read(rows.sparkSession, paths, schema).unionByName(rows)
+    return write_version(merge(rows), root, version, whole, writer)
 
 
 def write_json(spark: SparkSession, path: str, payload: dict) -> None:

@@ -17,6 +17,7 @@ from ..plans.common import Workspace
 from ..session import new_work_dir
 from ..sources import versioned
 from ..sources.tables import stream_table
+from .feature_stream import stream_id
 
 STATE_COLUMNS = ("invoice_id", "ingested_at", "batch_id", "issued_on", "anomaly_score", "is_flagged", "reason")
 
@@ -28,24 +29,24 @@ def score_rows(rows: DataFrame, lookups: Lookups, holidays: DataFrame, forest: F
     return add_reasons(add_flag(score(feats, forest, packed))).select(*STATE_COLUMNS)
 
 
+def latest_scores(rows: DataFrame) -> DataFrame:
+    """Per invoice the result of its latest version."""
+    rest = [c for c in STATE_COLUMNS if c not in ("invoice_id", "ingested_at", "batch_id")]
+    best = rows.groupBy("invoice_id").agg(F.max(F.struct("ingested_at", "batch_id", *rest)).alias("_v"))
+    return best.select("invoice_id", "_v.*").select(*STATE_COLUMNS)
+
+
 def upsert_scores(spark: SparkSession, root: str, lookups: Lookups, holidays: DataFrame, forest: Forest, packed: dict):
     """A ``foreachBatch`` function merging scored rows into the result table by invoice_id.
 
     Per key the version with the latest (ingested_at, batch_id) wins, so late
     rows are applied like any other and a correction replaces the earlier
-    result. Micro-batch ``e`` writes result version ``e + 1``; replays change nothing.
+    result. Micro-batch ``e`` adds its results as version ``e + 1``; replays change nothing.
     """
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
-        version = epoch_id + 1
         new = score_rows(batch, lookups, holidays, forest, packed)
-        prev = versioned.latest_before(spark, root, version)
-        rows = new
-        if prev is not None:
-            rows = spark.read.parquet(prev).select(*STATE_COLUMNS).unionByName(new)
-        rest = [c for c in STATE_COLUMNS if c not in ("invoice_id", "ingested_at", "batch_id")]
-        best = rows.groupBy("invoice_id").agg(F.max(F.struct("ingested_at", "batch_id", *rest)).alias("_v"))
-        versioned.write_version(best.select("invoice_id", "_v.*"), root, version)
+        versioned.upsert(new, root, latest_scores, version=epoch_id + 1, writer=stream_id(spark))
 
     return upsert
 
@@ -73,5 +74,5 @@ def invoice_stream_scoring(spark: SparkSession, folder: str, state_dir: str | No
         .start()
     )
     query.awaitTermination()
-    res = versioned.read_latest(spark, root)
+    res = versioned.read_latest(spark, root, latest_scores)
     return res.filter(F.col("issued_on") >= F.lit(split)).select("invoice_id", "anomaly_score", "is_flagged", "reason")

@@ -28,7 +28,7 @@ def test_incremental_load_resumes_to_the_full_merge(spark, scratch):
     assert done == 3
     rest = ingest.load_increment(spark, folder, state)
     assert rest > 0 and ingest.load_increment(spark, folder, state) == 0
-    got = versioned.read_latest(spark, f"{state}/current").orderBy("invoice_id").collect()
+    got = ingest.stored_invoices(spark, f"{state}/current").orderBy("invoice_id").collect()
     full = Workspace(spark, folder).current.orderBy("invoice_id").collect()
     assert got == full
 
@@ -37,7 +37,7 @@ def test_replaying_a_batch_changes_nothing(spark):
     folder = scale_folder("sf0.001")
     ws = Workspace(spark, folder)
     one = ws.invoices.filter(F.col("batch_id") == ws.invoices.agg(F.min("batch_id")).first()[0])
-    merged = ingest.merge_current(ws.current, one).orderBy("invoice_id").collect()
+    merged = ingest.merge_versions(ws.current.drop("vendor_key", "category_key").unionByName(one)).orderBy("invoice_id").collect()
     assert merged == ws.current.orderBy("invoice_id").collect()
 
 
@@ -59,11 +59,14 @@ def test_reply_statuses(spark):
         (7, "g", t, 429, None, 5),
         (8, "g", t + dt.timedelta(minutes=1), 200, ok, 5),
         (9, "h", t, 200, json.dumps({"choices": [{"message": {"content": 5}}]}), 5),
+        (10, "i", t, 200, ok + " trailing", 5),
+        (11, "j", t, 200, ok + "," + ok, 5),
+        (12, "k", t, 200, f" {ok}\n", 5),
     ]
     got = {r.invoice_id: r for r in ex.enrich(replies(spark, rows)).collect()}
     assert {k: v.status for k, v in got.items()} == {
         "a": "unreachable", "b": "http_error", "c": "malformed", "d": "malformed", "e": "empty", "f": "ok",
-        "g": "ok", "h": "malformed"}
+        "g": "ok", "h": "malformed", "i": "malformed", "j": "malformed", "k": "ok"}
     assert got["f"].text == "Částka je vysoká." and got["g"].n_attempts == 2 and got["a"].text is None
 
 

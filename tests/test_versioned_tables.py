@@ -1,0 +1,42 @@
+"""Versioned tables: markers, change sets, compaction and replays."""
+
+import pytest
+from pyspark.sql import functions as F
+
+from ledgerscope.sources import versioned
+
+
+def newest(rows):
+    return rows.groupBy("k").agg(F.max("v").alias("v"))
+
+
+def table(spark, *rows):
+    return spark.createDataFrame(rows, "k int, v int")
+
+
+def test_a_version_without_its_marker_is_never_read(spark, scratch):
+    root = f"{scratch}/t"
+    versioned.write_version(table(spark, (1, 1)), root)
+    table(spark, (1, 9)).write.parquet(f"{root}/{2:012d}-whole-stopped")
+    assert versioned.versions(spark, root) == [1]
+    assert [tuple(r) for r in versioned.read_latest(spark, root).collect()] == [(1, 1)]
+
+
+def test_commits_hold_only_their_change_until_it_is_time_to_compact(spark, scratch, monkeypatch):
+    monkeypatch.setattr(versioned, "COMPACT_AFTER", 3)
+    root = f"{scratch}/t"
+    for i in range(6):
+        path = versioned.upsert(table(spark, (i, i), (0, i)), root, newest)
+        whole = i in (0, 4)
+        assert spark.read.parquet(path).count() == (i + 1 if whole else 2)
+        assert len(versioned.live_paths(spark, root)) == (1 if whole else i % 4 + 1)
+    got = {r["k"]: r["v"] for r in versioned.read_latest(spark, root, newest).collect()}
+    assert got == {0: 5, 1: 1, 2: 2, 3: 3, 4: 4, 5: 5}
+
+
+def test_replays_change_nothing_and_another_writer_fails(spark, scratch):
+    root = f"{scratch}/t"
+    first = versioned.upsert(table(spark, (1, 1)), root, newest, version=1, writer="a")
+    assert versioned.upsert(table(spark, (1, 2)), root, newest, version=1, writer="a") == first
+    with pytest.raises(RuntimeError):
+        versioned.upsert(table(spark, (1, 2)), root, newest, version=1, writer="b")
