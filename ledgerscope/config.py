@@ -41,8 +41,5 @@ ZSCORE_LIMIT = 3.0
 TOP_K = 25
 PRECISION_KS = (50, 100, 200, 500)
 
-# Lookups with at most this many rows are broadcast; larger ones are shuffled.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 # Point-in-time feature lookups ignore versions older than this.
 FEATURE_TTL_DAYS = 365

@@ -282,43 +282,44 @@ def _unit_hash(*cols) -> F.Column:
     return F.pmod(F.xxhash64(*cols), F.lit(1 << 53)).cast("double") / float(1 << 53)
 
 
+def _candidate_trees(key: str, seed: int, n_trees: int, p: float) -> F.Column:
+    """The trees that a row is a candidate for, each with probability ``p``.
+
+    One hash gives the first of them directly (the waiting time until a first
+    success), so most rows of a large table drop out after one test. Only the trees
+    after the first are tested one by one.
+    """
+    if p >= 1.0:
+        return F.sequence(F.lit(0), F.lit(n_trees - 1))
+    u = F.greatest(_unit_hash(F.lit(seed), F.lit(-1), F.col(key)), F.lit(2.0 ** -53))
+    first = F.floor(F.log(u) / math.log1p(-p)).cast("int")
+    later = F.when(first + 1 < n_trees, F.sequence(first + 1, F.lit(n_trees - 1))).otherwise(F.array().cast("array<int>"))
+    tested = F.filter(later, lambda t: _unit_hash(F.lit(seed), t, F.col(key)) < F.lit(p))
+    return F.when(first < n_trees, F.concat(F.array(first), tested)).otherwise(F.array().cast("array<int>"))
+
+
 def sample_trees(rows: DataFrame, n_trees: int, max_samples: int, seed: int, key: str = "invoice_id",
                  n_rows: int | None = None) -> DataFrame:
-    """Per tree, the ``min(max_samples, n)`` rows with the lowest hash of (seed, tree, key).
+    """Per tree, a random ``min(max_samples, n)`` of all rows, chosen by hashes of (seed, tree, key).
 
-    A pool of about ``2 * n_trees * psi`` rows is kept first by a hash filter
-    (one pass, no shuffle); only the pool is fanned out to tree ids, through a
-    filter that leaves about ``4 * psi`` candidates per tree; a window per tree
-    keeps the lowest ``psi``. If any tree ends short, the pool is fanned out to
-    every tree, which is exact. Output: ``tree_id`` plus the input columns.
+    Every row can reach every tree, whatever the table's size. A row is a candidate
+    for each tree with a probability that leaves about four times as many candidates
+    as a tree needs, and a window per tree keeps those with the lowest hash. If a tree
+    ends short, the probability is doubled. Output: ``tree_id`` plus the input columns.
     """
     n = rows.count() if n_rows is None else n_rows
     psi = min(max_samples, n)
-    pool = rows
-    target = 2 * n_trees * psi
-    if n > target:
-        pool = rows.filter(_unit_hash(F.lit(seed), F.lit(-1), F.col(key)) < F.lit(target / n))
-    pool = pool.persist()
-    pool_n = pool.count()
-    p = min(1.0, 4.0 * psi / max(pool_n, 1))
-
-    def pick(prob: float) -> DataFrame:
-        trees = F.sequence(F.lit(0), F.lit(n_trees - 1))
-        if prob < 1.0:
-            trees = F.filter(trees, lambda t: _unit_hash(F.lit(seed), t, F.col(key)) < F.lit(prob))
-        fanned = pool.withColumn("tree_id", F.explode(trees))
+    p = min(1.0, 4.0 * psi / max(n, 1))
+    lowest = Window.partitionBy("tree_id").orderBy("_h", key)
+    while True:
+        fanned = rows.withColumn("tree_id", F.explode(_candidate_trees(key, seed, n_trees, p)))
         fanned = fanned.withColumn("_h", F.xxhash64(F.lit(seed), F.col("tree_id"), F.col(key)))
-        w = Window.partitionBy("tree_id").orderBy("_h", key)
-        return fanned.withColumn("_rk", F.row_number().over(w)).filter(F.col("_rk") <= psi).drop("_rk", "_h")
-
-    picked = pick(p).persist()
-    counts = dict(picked.groupBy("tree_id").count().collect())
-    if len(counts) < n_trees or min(counts.values()) < psi:
+        picked = fanned.withColumn("_rk", F.row_number().over(lowest)).filter(F.col("_rk") <= psi).drop("_rk", "_h").persist()
+        counts = dict(picked.groupBy("tree_id").count().collect())
+        if p >= 1.0 or (len(counts) == n_trees and min(counts.values()) == psi):
+            return picked
         picked.unpersist()
-        picked = pick(1.0).persist()
-        picked.count()
-    pool.unpersist()
-    return picked
+        p = min(1.0, 2 * p)
 
 
 def grow_tree(X: np.ndarray, rng: np.random.Generator, max_depth: int) -> list[tuple]:

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import flags
-from ..session import join_lookup
 from .order_stats import positions_within_group
 
 QUANTILES = {"amount_p10": 0.1, "amount_median": 0.5, "amount_p90": 0.9}
@@ -158,7 +157,7 @@ def history_excluding(history: DataFrame, queries: DataFrame) -> DataFrame:
 
     q = _indicators(queries).select("invoice_id", "vendor_key", "category_key", "issued_on", "amount_czk", "_mp", "_wk", "_rs")
     q = q.join(own, q["invoice_id"] == own["_qid"], "left").drop("_qid")
-    q = join_lookup(q, vendor, "vendor_key")
+    q = q.join(vendor, "vendor_key", "left")
 
     n = F.col("_n") - 1
     m = F.col("_m") - F.when(F.col("amount_czk").isNotNull(), 1).otherwise(0)

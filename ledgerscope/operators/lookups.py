@@ -1,7 +1,8 @@
 """Lookups fitted on training rows and frozen for scoring.
 
-Each fit is one aggregation; each lookup is applied with a left join whose
-broadcast is decided by a row-count check (see ``session.join_lookup``).
+Each fit is one aggregation; each lookup is applied with a left join. How the vendor
+table is joined is left to Spark, which knows its size once it is cached. The calendar
+and the categories are short lists, checked against a row limit before they are broadcast.
 """
 
 from __future__ import annotations
@@ -11,7 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import join_lookup, persist
+from ..session import persist
+
+
+SHORT_LIST_ROWS = 10_000
 
 
 def fit_vendor_frequency(train: DataFrame) -> DataFrame:
@@ -42,6 +46,11 @@ def fit_category_index(train: DataFrame) -> DataFrame:
     return cats.withColumn("idx", (F.row_number().over(Window.orderBy("category")) - 1).cast("int"))
 
 
+def short_list(lookup: DataFrame, limit: int = SHORT_LIST_ROWS) -> DataFrame:
+    """The lookup marked for broadcasting, unless it turns out longer than such a list can be."""
+    return F.broadcast(lookup) if lookup.limit(limit + 1).count() <= limit else lookup
+
+
 @dataclass
 class Lookups:
     """The three frozen lookups a feature build needs."""
@@ -80,7 +89,7 @@ class Lookups:
 def apply_vendor_frequency(df: DataFrame, vendor_frequency: DataFrame) -> DataFrame:
     """Add ``vendor_frequency``: the training count of the vendor, 0 when unseen."""
     vf = vendor_frequency.select(F.col("vendor_key").alias("_vf_key"), F.col("n").alias("_vf_n"))
-    joined = join_lookup(df, vf, df["vendor_key"] == vf["_vf_key"])
+    joined = df.join(vf, df["vendor_key"] == vf["_vf_key"], "left")
     return joined.withColumn("vendor_frequency", F.coalesce(F.col("_vf_n"), F.lit(0)).cast("long")).drop(
         "_vf_key", "_vf_n"
     )
@@ -94,7 +103,7 @@ def apply_category(df: DataFrame, lookups: Lookups) -> DataFrame:
     unseen categories.
     """
     cat = lookups.category_table()
-    joined = join_lookup(df, cat, df["category_key"] == cat["_cat_key"])
+    joined = df.join(short_list(cat), df["category_key"] == cat["_cat_key"], "left")
     s = F.when(F.col("_cat_std").isNull() | (F.col("_cat_std") == 0), F.lit(1.0)).otherwise(F.col("_cat_std"))
     z = F.when(F.col("_cat_mean").isNotNull(), (F.col("amount_czk") - F.col("_cat_mean")) / s)
     return (
@@ -108,5 +117,5 @@ def apply_holidays(df: DataFrame, holidays: DataFrame, day: str = "issued_on") -
     """Add ``is_holiday``: 1 when the day is in the calendar (listed once or more)."""
     days = holidays.select(F.col("day").alias("_hol_day")).filter(F.col("_hol_day").isNotNull()).distinct()
     days = days.withColumn("_hol", F.lit(1))
-    joined = join_lookup(df, days, df[day] == days["_hol_day"])
+    joined = df.join(short_list(days), df[day] == days["_hol_day"], "left")
     return joined.withColumn("is_holiday", F.coalesce(F.col("_hol"), F.lit(0))).drop("_hol_day", "_hol")

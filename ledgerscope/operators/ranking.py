@@ -7,7 +7,7 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import checkpoint
+from ..session import checkpoint, persist
 
 _LOW33 = (1 << 33) - 1
 
@@ -22,8 +22,10 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "rank") -> D
     inside the partition.
     """
     order = list(order)
-    spread = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    held = persist(df)  # range partitioning reads its input twice: once to find the ranges
+    spread = held.repartitionByRange(*order).sortWithinPartitions(*order)
     spread = checkpoint(spread.withColumn("_mid", F.monotonically_increasing_id()))
+    held.unpersist()
     pid = F.shiftright(F.col("_mid"), 33)
     sizes = dict(spread.groupBy(pid.alias("p")).count().collect())
     offsets, total = [], 0

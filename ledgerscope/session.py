@@ -1,4 +1,4 @@
-"""Session-level helpers: the shared work folder and size-checked broadcast joins."""
+"""Session-level helpers: the shared work folder, caching and code for Python workers."""
 
 from __future__ import annotations
 
@@ -6,9 +6,6 @@ import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from . import config
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -53,32 +50,6 @@ def persist(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def small_enough(df: DataFrame, limit: int = config.BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``limit`` rows (counted without collecting)."""
-    return df.limit(limit + 1).count() <= limit
-
-
-def join_lookup(
-    df: DataFrame,
-    lookup: DataFrame,
-    on,
-    how: str = "left",
-    limit: int = config.BROADCAST_ROW_LIMIT,
-) -> DataFrame:
-    """Join ``df`` to a lookup table, broadcasting it only when its size is checked.
-
-    Lookups fitted on training data (vendor counts, category statistics) are
-    usually tiny, but the vendor table grows with one-off vendors. Above
-    ``limit`` rows the join falls back to a shuffle join, where adaptive
-    execution splits a hot key of ``df`` across tasks. The lookup is cached
-    first, so counting it and joining it compute it once.
-    """
-    lookup = persist(lookup)
-    if small_enough(lookup, limit):
-        lookup = F.broadcast(lookup)
-    return df.join(lookup, on=on, how=how)
-
-
 def ship_code(spark: SparkSession) -> None:
     """Make this package importable by the Python workers of every executor.
 

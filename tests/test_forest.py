@@ -5,8 +5,9 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from ledgerscope.operators.forest import Forest, average_path_length, fit_forest, mean_path_length, pack_forest, score
+from ledgerscope.operators.forest import Forest, average_path_length, fit_forest, mean_path_length, pack_forest, sample_trees, score
 from ledgerscope.operators.scaling import fit_scaler
 from ledgerscope.operators.forest import scaled_columns
 from ledgerscope.sources.schemas import TREE_NODES
@@ -124,3 +125,20 @@ def test_damaged_split_nodes_end_the_path(spark):
     c4 = average_path_length(4)
     assert got["x"] == pytest.approx(2 ** (-(1 + average_path_length(1)) / c4))
     assert got["y"] == pytest.approx(2 ** (-(1 + average_path_length(3)) / c4))
+
+
+def test_rows_from_all_of_a_large_table_reach_the_trees(spark):
+    rows = spark.range(60_000).select(F.col("id").alias("invoice_id"))
+    picked = sample_trees(rows, n_trees=50, max_samples=64, seed=7).toPandas()
+    assert (picked.groupby("tree_id")["invoice_id"].nunique() == 64).all() and picked["tree_id"].nunique() == 50
+    # 3200 draws from 60000 rows: nearly all different, spread evenly, and every tree has its own
+    assert picked["invoice_id"].nunique() > 3000
+    tenths = (picked["invoice_id"] // 6000).value_counts()
+    assert len(tenths) == 10 and tenths.min() > 240 and tenths.max() < 400
+    assert sample_trees(rows.limit(5), n_trees=3, max_samples=64, seed=7).count() == 15
+
+
+def test_a_scaler_of_very_large_sums(spark):
+    df = spark.range(1000).select((F.col("id") * 4.6e9).alias("many"), (F.col("id") / 1000).alias("few"))
+    mean, std = fit_scaler(df, ["many", "few"])  # the sum of squares of the first is over 1e26
+    assert mean == pytest.approx([4.6e9 * 499.5, 0.4995]) and std == pytest.approx([4.6e9 * 288.675, 0.288675], rel=1e-5)

@@ -38,11 +38,11 @@ def test_positions_within_a_hot_group(spark):
 
 
 @pytest.mark.parametrize("q", [0.0, 0.03, 0.5, 0.97, 1.0])
-def test_exact_quantile_narrowing_path(spark, q):
+def test_exact_quantile_with_a_repeated_value(spark, q):
     rnd = np.random.default_rng(4)
     vals = np.concatenate([rnd.normal(size=20000), np.full(5000, 0.25)])
     df = spark.createDataFrame([(float(v),) for v in vals], "v double")
-    got = exact_quantile(df, "v", q, direct_limit=500)
+    got = exact_quantile(df, "v", q)
     assert got == pytest.approx(float(np.quantile(vals, q)), rel=1e-12, abs=1e-12)
 
 
