@@ -43,6 +43,30 @@ def reason_text(codes: Column) -> Column:
     return F.when(F.size(codes) == 0, F.lit(COMBINED_SIGNALS)).otherwise(F.array_join(codes, SEPARATOR))
 
 
+#: What reviewers read for each code.
+LABELS = {
+    HIGH_AMOUNT_NO_PO: "vysoká částka bez PO",
+    ROUND_AMOUNT: "podezřele kulatá částka",
+    NON_BUSINESS_DAY: "zaúčtováno o víkendu / svátku",
+    CATEGORY_OUTLIER: "částka mimo obvyklý rozsah kategorie",
+    NEW_VENDOR_HIGH_AMOUNT: "nový dodavatel s vysokou částkou",
+    COMBINED_SIGNALS: "kombinace signálů (viz feature attribution)",
+}
+
+
+def readable_reasons(reason: Column | str, labels: dict[str, str] | None = None) -> Column:
+    """A stored reason string with a label for each code; codes without a label stay as they are."""
+    labels = LABELS if labels is None else labels
+
+    def label(code: Column) -> Column:
+        out = code
+        for known, text in labels.items():
+            out = F.when(code == known, F.lit(text)).otherwise(out)
+        return out
+
+    return F.array_join(F.transform(split_reasons(reason), label), SEPARATOR)
+
+
 def split_reasons(reason: Column | str) -> Column:
     """A stored reason string back as a list: split on ';', trimmed, empty parts dropped."""
     r = F.col(reason) if isinstance(reason, str) else reason

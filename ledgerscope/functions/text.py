@@ -1,24 +1,44 @@
-"""Text rendering for prompts: amounts, shares, vendor history blocks and invoice blocks.
+"""Texts for reviewers and text models: a vendor's history and an invoice with its findings.
 
-Everything is a JVM-side string expression, so texts for a whole batch are
-built inside the scan stage.
+A ``Wording`` holds every phrase, with ``{slots}`` for the facts, so callers can pass their
+own. Everything is a JVM-side string expression, so the texts of a whole batch are built
+inside the scan stage.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Wording of the vendor history block (Czech, as read by the reviewers and the model).
-NEW_VENDOR = "Dodavatel {vendor}: žádná jiná faktura v historii, jde o nového dodavatele."
-HEADING = "Historie dodavatele {vendor} ({n} dalších faktur):"
-LINE_AMOUNT = "- obvyklá částka: {median} Kč (10.–90. percentil {p10}–{p90} Kč, nejvýše {max} Kč)"
-LINE_CATEGORY = "- nejčastější kategorie: {category} ({share})"
-LINE_NO_PO = "- bez objednávky (PO): {share}"
-LINE_WEEKEND = "- vystaveno o víkendu: {share}"
-LINE_ROUND = "- kulaté částky (násobky 10 000): {share}"
-LINE_LAST = "- poslední faktura: {day}"
-LINE_MULTIPLE = "- tato faktura je {multiple}× mediánu historie dodavatele"
+FIELDS = ("invoice_id", "vendor", "amount_czk", "category", "issued_on", "due_on", "po_number", "approver")
+
+
+@dataclass(frozen=True)
+class Wording:
+    """The phrases of the texts; a history has one line for each entry of ``history``."""
+
+    first_invoice: str = "{vendor} has no earlier or other invoice to compare with."
+    history_heading: str = "Compared with {n} other invoices from {vendor}:"
+    history: tuple[str, ...] = (
+        "amounts: half are under {median} CZK, one in ten under {p10}, one in ten over {p90}, none over {max}",
+        "usual category: {category}, {category_share} of them",
+        "without purchase order: {no_po_share}",
+        "issued on a Saturday or Sunday: {weekend_share}",
+        "whole ten thousands: {round_share}",
+        "latest one issued {last_seen}",
+    )
+    far_from_median: str = "this invoice is {multiple} times the middle amount"
+    instructions: str = (
+        "You write the note beside an invoice in a payment review list, in Czech. Its reader has the invoice open and "
+        "must decide whether to pay or to ask back. Name what stands out and how far it is from what is usual for this "
+        "vendor. Use only facts and figures from the message. If no rule matched, say that the invoice's overall "
+        "pattern is rare. Two sentences of plain text are enough."
+    )
+    score: str = "model score {score}; invoices above 0 are flagged"
+    rules: str = "rules that matched:"
+    no_rule: str = "rules that matched: none"
 
 
 def grouped_int(x: Column) -> Column:
@@ -31,61 +51,46 @@ def share(part: Column, total: Column) -> Column:
     return F.concat(part.cast("string"), F.lit("/"), total.cast("string"))
 
 
-def _fill(template: str, **values: Column) -> Column:
-    """Fill ``{name}`` slots of a template with column values."""
+def fill(template: str, values: dict[str, Column]) -> Column:
+    """Fill the ``{name}`` slots of a template with column values; null leaves a slot empty."""
     pieces: list[Column] = []
-    rest = template
-    while "{" in rest:
-        head, tail = rest.split("{", 1)
-        name, rest = tail.split("}", 1)
-        if head:
-            pieces.append(F.lit(head))
-        pieces.append(F.coalesce(values[name].cast("string"), F.lit("")))
-    if rest:
-        pieces.append(F.lit(rest))
-    return F.concat(*pieces)
+    for i, piece in enumerate(part for head in template.split("{") for part in head.split("}", 1)):
+        # after the text before the first slot, names and texts take turns
+        if i % 2:
+            pieces.append(F.coalesce(values[piece].cast("string"), F.lit("")))
+        elif piece:
+            pieces.append(F.lit(piece))
+    return F.concat(*pieces) if pieces else F.lit("")
+
+
+def _bullets(lines: list[Column]) -> list[Column]:
+    return [F.concat(F.lit("* "), line) for line in lines]
 
 
-def history_block(vendor: Column, h: dict[str, Column], multiple: Column | None = None) -> Column:
-    """The vendor history as text: one sentence for a new vendor, else a heading and 6-7 lines.
+def history_block(vendor: Column, h: dict[str, Column], multiple: Column | None = None,
+                  wording: Wording = Wording()) -> Column:
+    """The vendor history as text: one sentence for a new vendor, else a heading and a line for each fact.
 
     ``h`` maps the history statistics (n, is_new_vendor, amount_median, ...) to
-    columns. The seventh line appears when the invoice is at least twice, or at
-    most half, the vendor's median.
+    columns. A last line appears when the invoice is at least twice, or at most half,
+    the vendor's median.
     """
     n = h["n"]
-    lines = [
-        _fill(HEADING, vendor=vendor, n=n),
-        _fill(LINE_AMOUNT, median=grouped_int(h["amount_median"]), p10=grouped_int(h["amount_p10"]),
-              p90=grouped_int(h["amount_p90"]), max=grouped_int(h["amount_max"])),
-        _fill(LINE_CATEGORY, category=F.coalesce(h["typical_category"], F.lit("-")),
-              share=share(F.coalesce(h["typical_category_count"], F.lit(0)), n)),
-        _fill(LINE_NO_PO, share=share(h["missing_po_count"], n)),
-        _fill(LINE_WEEKEND, share=share(h["weekend_count"], n)),
-        _fill(LINE_ROUND, share=share(h["round_sum_count"], n)),
-        _fill(LINE_LAST, day=F.date_format(h["last_seen"], "yyyy-MM-dd")),
-    ]
+    facts = {
+        "vendor": vendor, "n": n,
+        "median": grouped_int(h["amount_median"]), "p10": grouped_int(h["amount_p10"]),
+        "p90": grouped_int(h["amount_p90"]), "max": grouped_int(h["amount_max"]),
+        "category": F.coalesce(h["typical_category"], F.lit("-")),
+        "category_share": share(F.coalesce(h["typical_category_count"], F.lit(0)), n),
+        "no_po_share": share(h["missing_po_count"], n), "weekend_share": share(h["weekend_count"], n),
+        "round_share": share(h["round_sum_count"], n), "last_seen": F.date_format(h["last_seen"], "yyyy-MM-dd"),
+    }
+    lines = _bullets([fill(line, facts) for line in wording.history])
     if multiple is not None:
-        extreme = (multiple >= 2) | (multiple <= 0.5)
-        lines.append(F.when(extreme, _fill(LINE_MULTIPLE, multiple=F.format_string("%.1f", F.bround(multiple, 1)))))
-    known = F.concat_ws("\n", *lines)
-    return F.when(h["is_new_vendor"], _fill(NEW_VENDOR, vendor=vendor)).otherwise(known)
-
-
-# Wording of the invoice block sent to the text model.
-INVOICE_FIELDS = ("invoice_id", "vendor", "amount_czk", "category", "issued_on", "due_on", "po_number", "approver")
-SCORE_LINE = "Anomaly score: {score} (0 = hranice upozornění, kladné hodnoty = podezřelé, záporné = běžné)"
-REASONS_TITLE = "Důvodové kódy (pravidla):"
-NO_REASON = "  - (žádný)"
-
-SYSTEM_MESSAGE = (
-    "Jsi kontrolor přijatých faktur. Vysvětli controllerovi stručně, proč tato faktura vyšla jako podezřelá. "
-    "Odpověz nejvýše třemi krátkými větami v jednom odstavci, bez odrážek a bez číslovaných výčtů. "
-    "Opírej se jen o dodané důvodové kódy, údaje faktury a historii dodavatele, pokud je k dispozici; "
-    "z historie uváděj konkrétní čísla. Nic si nedomýšlej, nedávej rady ani doporučení. "
-    "Anomaly score je vystředěné na nule: kladné hodnoty znamenají podezření, čím vyšší, tím silnější; "
-    "záporné hodnoty jsou běžné faktury."
-)
+        far = fill(wording.far_from_median, facts | {"multiple": F.format_string("%.1f", F.bround(multiple, 1))})
+        lines += [F.when((multiple >= 2) | (multiple <= 0.5), line) for line in _bullets([far])]
+    known = F.concat_ws("\n", fill(wording.history_heading, facts), *lines)
+    return F.when(h["is_new_vendor"], fill(wording.first_invoice, facts)).otherwise(known)
 
 
 def field_text(name: str, col: Column) -> Column:
@@ -97,20 +102,15 @@ def field_text(name: str, col: Column) -> Column:
     return col.cast("string")
 
 
-def invoice_block(row: dict[str, Column], score: Column, reasons: Column, history: Column | None) -> Column:
-    """The user message: present invoice fields, the score to 3 decimals, reason bullets, history."""
+def invoice_block(row: dict[str, Column], score: Column, reasons: Column, history: Column | None,
+                  wording: Wording = Wording()) -> Column:
+    """The message about one invoice: its filled fields, the score to 3 decimals, matched rules, history."""
     fields = []
-    for name in INVOICE_FIELDS:
+    for name in FIELDS:
         if name in row:
-            t = field_text(name, row[name])
-            fields.append(F.when(t.isNotNull() & (t != ""), F.concat(F.lit(f"  - {name}: "), t)))
-    bullets = F.transform(reasons, lambda c: F.concat(F.lit("  - "), c))
-    reason_text = F.when(F.size(reasons) > 0, F.array_join(bullets, "\n")).otherwise(F.lit(NO_REASON))
-    parts = [
-        F.concat(F.lit("Faktura:\n"), F.concat_ws("\n", *fields)),
-        _fill(SCORE_LINE, score=F.format_string("%.3f", score)),
-        F.concat(F.lit(REASONS_TITLE + "\n"), reason_text),
-    ]
-    if history is not None:
-        parts.append(history)
-    return F.concat_ws("\n", *parts)
+            text = field_text(name, row[name])
+            fields.append(F.when(text != "", F.concat(F.lit(f"{name} = "), text)))
+    rules = F.array_join(F.transform(reasons, lambda code: F.concat(F.lit("\n* "), code)), "")
+    parts = [*fields, fill(wording.score, {"score": F.format_string("%.3f", score)}),
+             F.when(F.size(reasons) > 0, F.concat(F.lit(wording.rules), rules)).otherwise(F.lit(wording.no_rule))]
+    return F.concat_ws("\n", *parts, *([] if history is None else [history]))

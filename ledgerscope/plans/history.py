@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import history_block
+from ..functions.text import Wording, history_block
 from ..operators.history import HISTORY_COLUMNS, history_excluding, vendor_profile as exact_profile
 from ..operators.history import vendor_profile_approx as approx_profile
+from ..session import persist
 from .common import Workspace
 
 
@@ -21,9 +22,17 @@ def vendor_profile_approx(spark: SparkSession, folder: str) -> DataFrame:
     return approx_profile(Workspace(spark, folder).training)
 
 
-def scoring_histories(ws: Workspace) -> DataFrame:
-    """Each scoring invoice's vendor history over all other current invoices."""
-    return history_excluding(ws.current, ws.scoring)
+def scoring_histories(ws: Workspace, few: DataFrame | None = None) -> DataFrame:
+    """Each scoring invoice's vendor history over all other current invoices.
+
+    ``few`` limits this to the ``invoice_id`` values it lists, up to a hundred or so;
+    then only the invoices of their vendors are read further.
+    """
+    if few is None:
+        return history_excluding(ws.current, ws.scoring)
+    asked = persist(ws.scoring.join(F.broadcast(few.select("invoice_id")), "invoice_id", "left_semi"))
+    vendors = F.broadcast(asked.select("vendor_key").distinct())
+    return history_excluding(ws.current.join(vendors, "vendor_key", "left_semi"), asked)
 
 
 def vendor_history_excluding(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,13 +43,13 @@ def vendor_history_excluding(spark: SparkSession, folder: str) -> DataFrame:
 def new_vendors(spark: SparkSession, folder: str) -> DataFrame:
     """Scoring invoices whose vendor has no other current invoice."""
     ws = Workspace(spark, folder)
-    h = scoring_histories(ws).filter(F.col("is_new_vendor")).select("invoice_id")
-    return ws.scoring.join(h, "invoice_id", "left_semi").select("invoice_id", "vendor", "vendor_key", "amount_czk")
+    once = ws.current.groupBy("vendor_key").agg(F.count("*").alias("n")).where("n = 1")
+    return ws.scoring.join(once, "vendor_key", "left_semi").select("invoice_id", "vendor", "vendor_key", "amount_czk")
 
 
-def with_multiple(ws: Workspace) -> DataFrame:
+def with_multiple(ws: Workspace, few: DataFrame | None = None) -> DataFrame:
     """Histories joined back to their invoices, with the amount as a multiple of the median."""
-    h = scoring_histories(ws)
+    h = scoring_histories(ws, few)
     rows = ws.scoring.select("invoice_id", "vendor", "amount_czk")
     out = rows.join(h, "invoice_id")
     med = F.col("amount_median")
@@ -52,11 +61,11 @@ def multiple_of_median(spark: SparkSession, folder: str) -> DataFrame:
     return with_multiple(Workspace(spark, folder)).select("invoice_id", "multiple_of_median")
 
 
-def history_texts(ws: Workspace) -> DataFrame:
-    """``invoice_id, vendor_key, history_text`` for every scoring invoice."""
-    h = with_multiple(ws)
+def history_texts(ws: Workspace, few: DataFrame | None = None, wording: Wording = Wording()) -> DataFrame:
+    """``invoice_id, vendor_key, history_text`` for every scoring invoice, or for those of ``few``."""
+    h = with_multiple(ws, few)
     cols = {c: F.col(c) for c in HISTORY_COLUMNS}
-    text = history_block(F.col("vendor"), cols, F.col("multiple_of_median"))
+    text = history_block(F.col("vendor"), cols, F.col("multiple_of_median"), wording)
     return h.select("invoice_id", "vendor_key", text.alias("history_text"))
 
 
@@ -76,6 +85,5 @@ def vendor_history_queue(spark: SparkSession, folder: str, k: int = 25) -> DataF
 
     ws = Workspace(spark, folder)
     head = top_k(scored_batch(ws), k).select("rank", "invoice_id")
-    queries = ws.scoring.join(head.select("invoice_id"), "invoice_id", "left_semi")
-    hist = history_excluding(ws.current, queries)
-    return head.join(hist, "invoice_id").select("rank", *HISTORY_COLUMNS).orderBy("rank")
+    head = persist(head)
+    return head.join(scoring_histories(ws, head), "invoice_id").select("rank", *HISTORY_COLUMNS).orderBy("rank")

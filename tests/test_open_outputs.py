@@ -5,7 +5,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from ledgerscope.functions.text import grouped_int, history_block, invoice_block
+from ledgerscope.functions.text import Wording, grouped_int, history_block, invoice_block
 from ledgerscope.operators.explore import sample_rows
 from ledgerscope.plans import explain, exploration
 from ledgerscope.plans.common import Workspace
@@ -47,8 +47,13 @@ def test_history_block_lines(spark):
     for m in (0.5, 0.51, 1.99, 2.0):
         texts[m] = df.select(history_block(F.lit("Acme"), history_cols(base), F.lit(m)).alias("t")).first().t
     assert [len(texts[m].split("\n")) for m in (0.5, 0.51, 1.99, 2.0)] == [8, 7, 7, 8]
-    assert texts[0.51].splitlines()[0].startswith("Historie dodavatele Acme (4 ")
-    assert "3/4" in texts[0.51] and "1 000 Kč" in texts[0.51]
+    heading, *lines = texts[0.51].splitlines()
+    assert "Acme" in heading and "4" in heading
+    for fact in ("1 000", "100", "2 000", "5 000", "office", "3/4", "1/4", "0/4", "2025-03-01"):
+        assert any(fact in line for line in lines)
+    own = Wording(history=("{category}: {median}",), history_heading="{vendor}", far_from_median="{multiple}x")
+    text = df.select(history_block(F.lit("Acme"), history_cols(base), F.lit(3.0), own).alias("t")).first().t
+    assert text == "Acme\n* office: 1 000\n* 3.0x"
     new = dict(base, n=0, is_new_vendor=True)
     one = df.select(history_block(F.lit("Acme"), history_cols(new), F.lit(None).cast("double")).alias("t")).first().t
     assert "\n" not in one and "Acme" in one
@@ -60,9 +65,9 @@ def test_prompt_lists_reasons_or_none_and_omits_missing_fields(spark):
     rows = df.select(invoice_block({"invoice_id": F.col("invoice_id"), "po_number": F.col("po_number"),
                                     "amount_czk": F.col("amount_czk")}, F.lit(0.12345), F.col("codes"), None).alias("u")).collect()
     first, second = rows[0].u, rows[1].u
-    assert "po_number" not in first and "  - amount_czk: 1234.50" in first
-    assert "  - round_amount\n  - category_outlier" in first and "0.123" in first
-    assert "  - (žádný)" in second and "  - po_number: PO-7" in second
+    assert "po_number" not in first and "1234.50" in first and "0.123" in first
+    assert first.index("round_amount") < first.index("category_outlier")
+    assert "PO-7" in second and "round_amount" not in second and Wording().no_rule in second
 
 
 def test_prompt_requests_are_valid_json(spark):
