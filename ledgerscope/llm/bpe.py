@@ -29,7 +29,7 @@ from tokenizers.models import BPE
 from ..session import ship_code
 
 LONG_TEXT = 100_000
-_REMEMBERED = 300_000
+_REMEMBERED = 900_000
 _HELD = 1_000_000  # bytes of text encoded at a time
 _BREAK = "\ue000"  # a private-use character between runs that are encoded together
 _AT_ONCE = 5_000
