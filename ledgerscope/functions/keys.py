@@ -15,7 +15,10 @@ def strip(col: Column) -> Column:
 
 
 def nfc(col: Column) -> Column:
-    """Unicode NFC composition, computed in the JVM by ICU (null stays null)."""
+    """Unicode NFC composition, computed in the JVM by ICU (null stays null).
+
+    ASCII text is composed already and skips the call.
+    """
     composed = F.call_function(
         "java_method",
         F.lit("com.ibm.icu.text.Normalizer"),
@@ -23,7 +26,7 @@ def nfc(col: Column) -> Column:
         F.coalesce(col, F.lit("")),
         F.lit(False),
     )
-    return F.when(col.isNotNull(), composed)
+    return F.when(col.isNull() | col.rlike(r"\A\p{ASCII}*\z"), col).otherwise(composed)
 
 
 def vendor_key(col: Column | str = "vendor") -> Column:

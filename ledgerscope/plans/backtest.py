@@ -18,12 +18,12 @@ INJECTED_COLUMNS = ("invoice_id", "vendor", "amount_czk", "issued_on", "due_on",
 
 def inject_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Current invoices with a key-chosen share turned into labelled anomalies of five kinds."""
-    return backtest.inject_anomalies(Workspace(spark, folder).current).select(*INJECTED_COLUMNS)
+    return backtest.inject_anomalies(Workspace(spark, folder).merged).select(*INJECTED_COLUMNS)
 
 
 def inject_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Current invoices plus labelled duplicate copies of key-chosen ones."""
-    return backtest.inject_duplicates(Workspace(spark, folder).current).select(*INJECTED_COLUMNS)
+    return backtest.inject_duplicates(Workspace(spark, folder).merged).select(*INJECTED_COLUMNS)
 
 
 def duplicate_detection(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,7 @@ from ..sources.tables import read_table
 class Workspace:
     """Lazily built views over a folder of invoice tables.
 
-    ``current`` is the merged current invoice table; ``training`` and
+    ``current`` is the merged current invoice table (``merged`` is the same, not cached); ``training`` and
     ``scoring`` split it at ``split``; ``lookups`` are fitted on ``training``.
     ``current_path`` names a stored current table (for example the one kept up
     to date by the incremental load); when given it is read instead of merging
@@ -44,12 +44,17 @@ class Workspace:
     def holidays(self) -> DataFrame:
         return self.table("holidays")
 
+    @property
+    def merged(self) -> DataFrame:
+        """The current table for jobs that read it once; only the columns they use are merged."""
+        if self.current_path is not None:
+            return self.spark.read.parquet(self.current_path).select(*CURRENT_COLUMNS)
+        return current_invoices(self.invoices)
+
     @cached_property
     def current(self) -> DataFrame:
-        """The merged current table, cached: most jobs read it for both training and scoring rows."""
-        if self.current_path is not None:
-            return persist(self.spark.read.parquet(self.current_path).select(*CURRENT_COLUMNS))
-        return persist(current_invoices(self.invoices))
+        """The current table, cached, for jobs that read it for both training and scoring rows."""
+        return persist(self.merged)
 
     @cached_property
     def training(self) -> DataFrame:

@@ -12,7 +12,7 @@ from .ingest import table_profile
 
 def category_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Count, total and mean amount per category, largest total first."""
-    return explore.category_summary(Workspace(spark, folder).current)
+    return explore.category_summary(Workspace(spark, folder).merged)
 
 
 def amount_histogram(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,22 +22,22 @@ def amount_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 def rule_shortlist(spark: SparkSession, folder: str) -> DataFrame:
     """Invoices hit by simple red-flag rules, with the day name."""
-    return explore.rule_shortlist(Workspace(spark, folder).current)
+    return explore.rule_shortlist(Workspace(spark, folder).merged)
 
 
 def rule_hit_rate(spark: SparkSession, folder: str) -> DataFrame:
     """How many current invoices the red-flag rules hit, and their share."""
-    return explore.rule_hit_rate(Workspace(spark, folder).current)
+    return explore.rule_hit_rate(Workspace(spark, folder).merged)
 
 
 def label_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Anomaly count and rate, and the count per anomaly type."""
-    return explore.label_distribution(Workspace(spark, folder).current)
+    return explore.label_distribution(Workspace(spark, folder).merged)
 
 
 def sample_rows(spark: SparkSession, folder: str, n: int = 5, seed: int = 0) -> DataFrame:
     """A seeded, repeatable sample of current invoices for spot checks."""
-    return explore.sample_rows(Workspace(spark, folder).current, n, seed)
+    return explore.sample_rows(Workspace(spark, folder).merged, n, seed)
 
 
 def explore_invoices(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,37 +15,37 @@ from .common import Workspace
 
 def log_amount(spark: SparkSession, folder: str) -> DataFrame:
     """ln(1 + amount) per current invoice; null for null amounts and amounts <= -1."""
-    cur = Workspace(spark, folder).current
+    cur = Workspace(spark, folder).merged
     return cur.select("invoice_id", flags.log_amount("amount_czk").alias("log_amount"))
 
 
 def is_weekend(spark: SparkSession, folder: str) -> DataFrame:
     """1 for current invoices issued on a Saturday or Sunday."""
-    cur = Workspace(spark, folder).current
+    cur = Workspace(spark, folder).merged
     return cur.select("invoice_id", flags.is_weekend("issued_on").alias("is_weekend"))
 
 
 def is_holiday(spark: SparkSession, folder: str) -> DataFrame:
     """1 for current invoices issued on a day of the holiday calendar."""
     ws = Workspace(spark, folder)
-    return apply_holidays(ws.current, ws.holidays).select("invoice_id", F.col("is_holiday").cast("int"))
+    return apply_holidays(ws.merged, ws.holidays).select("invoice_id", F.col("is_holiday").cast("int"))
 
 
 def missing_po(spark: SparkSession, folder: str) -> DataFrame:
     """1 for current invoices whose PO is null or empty (white space counts as present)."""
-    cur = Workspace(spark, folder).current
+    cur = Workspace(spark, folder).merged
     return cur.select("invoice_id", flags.missing_po("po_number").alias("missing_po"))
 
 
 def round_sum_flag(spark: SparkSession, folder: str) -> DataFrame:
     """1 for current invoices whose amount rounded to cents is a multiple of 10000 and >= 10000."""
-    cur = Workspace(spark, folder).current
+    cur = Workspace(spark, folder).merged
     return cur.select("invoice_id", flags.round_sum("amount_czk").alias("round_sum_flag"))
 
 
 def days_to_due(spark: SparkSession, folder: str) -> DataFrame:
     """Signed days from issue to due date per current invoice."""
-    cur = Workspace(spark, folder).current
+    cur = Workspace(spark, folder).merged
     return cur.select("invoice_id", flags.days_to_due("issued_on", "due_on").alias("days_to_due"))
 
 

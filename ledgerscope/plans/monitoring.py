@@ -43,7 +43,7 @@ def vendor_amount_drift(spark: SparkSession, folder: str) -> DataFrame:
     A jump is a median at least twice, or at most half, what was usual for the vendor. Every
     invoice is counted for the twelve months after its own, where the vendor has invoices then.
     """
-    invoices = persist(Workspace(spark, folder).current.where("amount_czk is not null").select(
+    invoices = persist(Workspace(spark, folder).merged.where("amount_czk is not null").select(
         "vendor_key", "invoice_id", "amount_czk", _month("issued_on").alias("month")))
     key = ["vendor_key", "month"]
     own = persist(invoices.groupBy(*key).agg(F.count("*").alias("n")))
