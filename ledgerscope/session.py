@@ -70,7 +70,7 @@ def ship_code(spark: SparkSession) -> None:
     with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _dirs, files in os.walk(pkg):
             for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
+                if name.endswith((".py", ".sql", ".txt")):
                     full = os.path.join(root, name)
                     zf.write(full, os.path.join("ledgerscope", os.path.relpath(full, pkg)))
     target = f"{new_work_dir(spark, 'code')}/ledgerscope.zip"

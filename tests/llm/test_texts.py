@@ -105,3 +105,43 @@ def test_licences_changed_a_little_are_found_and_other_texts_are_not(spark):
     df = spark.createDataFrame([(i, t, "x") for i, t in enumerate(rows)], "n int, text string, licences string")
     got = [[m["licence"] for m in r["f"]] for r in df.select("n", licences_in(F.col("text")).alias("f")).orderBy("n").collect()]
     assert got == [["MIT"], [], [], [], [], [], ["MIT"] * 3, []]
+
+
+@pytest.mark.parametrize("notice, name", [
+    ("Creative Commons Attribution 4.0 International License", "CC-BY-4.0"),
+    ("Creative Commons Attribution-NonCommercial 4.0 International License", "CC-BY-NC-4.0"),
+    ("Creative Commons Attribution-ShareAlike 4.0 International License", "CC-BY-SA-4.0"),
+    ("Creative Commons Attribution-NoDerivatives 4.0 International License", "CC-BY-ND-4.0"),
+    ("Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License", "CC-BY-NC-SA-4.0"),
+    ("Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License", "CC-BY-NC-ND-4.0"),
+    ("Creative Commons Attribution-NonCommercial 3.0 Unported License", "CC-BY-NC-3.0"),
+    ("GNU General Public License, version 2", "GPL-2.0"),
+    ("GNU General Public License, version 3", "GPL-3.0"),
+    ("GNU Lesser General Public License, version 2.1", "LGPL-2.1"),
+    ("GNU Lesser General Public License, version 3", "LGPL-3.0"),
+    ("GNU Affero General Public License, version 3", "AGPL-3.0"),
+    ("Mozilla Public License, version 2.0", "MPL-2.0"),
+])
+def test_related_licences_keep_their_own_names(notice, name):
+    (match,) = LicenceFinder().find(f"Our text is licensed under the {notice}. Enjoy reading it.")
+    assert match["licence"] == name
+
+
+@pytest.mark.parametrize("kind, version, name", [
+    ("General", "2", "GPL-2.0"), ("General", "3", "GPL-3.0"), ("Lesser General", "2.1", "LGPL-2.1"),
+    ("Lesser General", "3", "LGPL-3.0"), ("Affero General", "3", "AGPL-3.0")])
+def test_related_notices_of_programs_keep_their_own_names(kind, version, name):
+    (match,) = LicenceFinder().find(
+        f"Frobnicator is free software; you can redistribute it and/or modify it under the terms of the GNU {kind} Public "
+        f"License as published by the Free Software Foundation; either version {version} of the License, or any later version.")
+    assert match["licence"] == name
+
+
+def test_full_texts_with_changed_words_keep_their_own_names():
+    finder = LicenceFinder()
+    full = [(name, text.split()) for name, text in LICENCES if len(text) > 5000]
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "AGPL-3.0", "CC-BY-4.0", "CC-BY-NC-4.0", "CC-BY-ND-4.0"} <= {n for n, _ in full}
+    for name, words in full:
+        changed = " ".join("changed" if i % 60 == 59 else word for i, word in enumerate(words))
+        longest = max(finder.find(changed), key=lambda m: m["stop"] - m["start"])
+        assert longest["licence"] == name and longest["stop"] - longest["start"] > 0.9 * len(changed)
