@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import checkpoint, persist, ship_code
+from ..session import checkpoint, new_work_dir, persist, ship_code
 from .components import connected_components
 
 BITS = 64
@@ -135,6 +135,19 @@ def linked_fingerprints(distinct: DataFrame, max_bits: int, crowded: int | None
     return linked.where("b is not null").unionByName(stars).distinct()
 
 
+def _first_of_groups(marked: DataFrame, order: Column, max_bits: int) -> DataFrame:
+    """The smallest ``order`` (as ``first``) in the group of each fingerprint ``fp`` of ``marked``."""
+    if not 0 <= max_bits <= 3:
+        raise ValueError("max_bits must be 0, 1, 2 or 3")
+    firsts = marked.groupBy("fp").agg(F.min(order).alias("first"))
+    if not max_bits:
+        return firsts.select("fp", F.col("fp").alias("root"), "first")
+    roots = connected_components(linked_fingerprints(firsts.select("fp"), max_bits))
+    firsts = firsts.join(roots, firsts["fp"] == roots["node"], "left").select(
+        "fp", "first", F.coalesce("root", "fp").alias("root"))
+    return firsts.select("fp", "root").join(firsts.groupBy("root").agg(F.min("first").alias("first")), "root")
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3,
                           max_bits: int = 2) -> DataFrame:
     """Fingerprint and group of every document.
@@ -144,28 +157,26 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     texts without words and repeated rows share a fingerprint and so a group. Null ids
     stay in the result but name no group. Other columns are not read.
     """
-    if not 0 <= max_bits <= 3:
-        raise ValueError("max_bits must be 0, 1, 2 or 3")
     ship_code(docs.sparkSession)
     marked = checkpoint(docs.select(F.col(id_col).alias("id"), fingerprint_of(F.col(text_col), shingle).alias("fp")))
-    firsts = marked.groupBy("fp").agg(F.min("id").alias("first"))
-    if max_bits:
-        roots = connected_components(linked_fingerprints(firsts.select("fp"), max_bits))
-        firsts = firsts.join(roots, firsts["fp"] == roots["node"], "left").select(
-            "fp", "first", F.coalesce("root", "fp").alias("root"))
-        named = firsts.groupBy("root").agg(F.min("first").alias("component"))
-        firsts = firsts.join(named, "root").select("fp", "component")
-    else:
-        firsts = firsts.withColumnRenamed("first", "component")
+    firsts = _first_of_groups(marked, F.col("id"), max_bits).select("fp", F.col("first").alias("component"))
     return marked.join(firsts, "fp").select("id", "fp", "component")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3,
                          max_bits: int = 2) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, the one with the smallest id.
+    """``docs`` with one row of each near-duplicate group: one with the smallest id, or any if all ids are null.
 
-    Ids should be unique: rows that share an id stay or go together.
+    Ids may be repeated or null: every row gets a number of its own. The numbered rows are
+    written to the shared folder first, as numbering them again could give other numbers.
     """
-    groups = near_duplicate_groups(docs, id_col, text_col, shingle, max_bits)
-    kept = groups.where("id = component").select(F.col("id").alias(id_col)).distinct()
-    return docs.join(kept, id_col, "left_semi").select(*docs.columns)
+    spark = docs.sparkSession
+    ship_code(spark)
+    numbered = new_work_dir(spark, "near-duplicates")
+    docs.select(F.struct(*docs.columns).alias("doc"), fingerprint_of(F.col(text_col), shingle).alias("fp"),
+                F.monotonically_increasing_id().alias("row")).write.parquet(numbered)
+    rows = spark.read.parquet(numbered)
+    name = F.col("doc")[id_col]
+    firsts = _first_of_groups(rows, F.struct(name.isNull(), name, "row"), max_bits)
+    kept = firsts.select(F.col("first.row").alias("row")).distinct()
+    return rows.join(kept, "row", "left_semi").select("doc.*")

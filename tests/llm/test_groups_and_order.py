@@ -77,6 +77,16 @@ def test_near_duplicate_groups_of_copies_and_odd_texts(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(got.values()))
 
 
+def test_one_row_of_each_group_stays_with_repeated_and_missing_ids(spark):
+    rows = [(1, "delivered twice in full", "a")] * 2 + [(2, "delivered twice in full", "a"), (None, "delivered twice in full", "b")]
+    rows += [(None, "a text of its own without an id", "a"), (3, "one id for two texts", "a"), (3, "quite another story altogether", "a")]
+    rows += [(None, "copies that have no id", "a")] * 3
+    kept = drop_near_duplicates(documents(spark, rows)).collect()
+    assert Counter((r["doc_id"], r["text"]) for r in kept) == Counter({
+        (1, "delivered twice in full"): 1, (None, "a text of its own without an id"): 1, (3, "one id for two texts"): 1,
+        (3, "quite another story altogether"): 1, (None, "copies that have no id"): 1})
+
+
 def test_shards_hold_every_row_once_in_a_repeatable_order(spark, scratch):
     rows = [(i, "same text" if i % 3 == 0 else f"text {i} " * (i % 7), f"s{i % 4}") for i in range(500)]
     rows += [(7, rows[7][1], "s3")] * 3 + [(None, None, None)] * 2
