@@ -1,6 +1,6 @@
 """A text collection made ready for training, stage by stage.
 
-Toxic documents go, then those without a main language, then near duplicates. What is
+Toxic documents go, then those in no language, then near duplicates. What is
 left is mixed from its sources by target weights and encoded as tokens. Every stage takes
 (spark, docs, folder) and returns a DataFrame, which is written as Parquet and read again
 as the next stage's documents. All but the last return the columns they were given.
@@ -22,8 +22,6 @@ from ledgerscope.llm.toxicity import fit_toxicity_model, toxicity_of
 from ledgerscope.session import new_work_dir
 from ledgerscope.sources.tables import table_path
 
-MAIN_LANGUAGE_SHARE = 0.4
-
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose toxicity score stays below the limit, learned from the labels there are."""
@@ -33,9 +31,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with letters, of which a fair share is in one language."""
-    found = language_of(F.col("text"), fit_language_model(docs))
-    return docs.where((found["lang"] != UNKNOWN) & (found["score"] >= MAIN_LANGUAGE_SHARE))
+    """Documents in one or more languages; all with letters, where no document names its language."""
+    model = fit_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return docs.where(language_of(F.col("text"), model)["lang"] != UNKNOWN)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

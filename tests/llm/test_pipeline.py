@@ -50,3 +50,14 @@ def test_each_stage_takes_effect_and_keeps_clean_documents(spark, scratch):
 def test_collections_with_nothing_in_them(spark, scratch, rows):
     collection(spark, scratch, rows)
     assert corpus_pipeline.run(spark, scratch).count() == 0
+
+
+def test_unlabelled_and_evenly_mixed_texts_have_a_language(spark, scratch):
+    stage = dict(corpus_pipeline.STAGES)["language"]
+    schema = "doc_id long, text string, lang string"
+    unlabelled = [(1, "river stone", None), (2, "漢字", None), (3, "12 !", None), (4, None, None), (5, "", None)]
+    assert {r["doc_id"] for r in stage(spark, spark.createDataFrame(unlabelled, schema), scratch).collect()} == {1, 2}
+    words = {**WORDS, "ru": "река камень зима сад рынок утро мост свеча окно лес письмо серебро"}
+    labelled = [(i, text, lang) for i, (lang, text) in enumerate(words.items())]
+    mixed = [(10, ". ".join(words.values()), None), (11, "12 !", None)]
+    assert {r["doc_id"] for r in stage(spark, spark.createDataFrame(labelled + mixed, schema), scratch).collect()} == {0, 1, 2, 10}
