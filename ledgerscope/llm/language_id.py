@@ -23,6 +23,7 @@ from .sampling import sample_per_label
 BUCKET_BITS = 17
 CHUNK_CHARS = 1_000_000
 UNKNOWN = "und"
+UNSEEN = 1e-7  # share of a trigram that a language was never seen with
 RESULT = "lang string, score double, spans array<struct<start:int,stop:int,lang:string>>"
 
 #: First and last code point of the main letter ranges of each script.
@@ -98,34 +99,43 @@ def find_words(texts: list[str]) -> Words:
 @dataclass
 class LanguageModel:
     languages: list[str]
-    scores: np.ndarray  # [language, bucket]: log-likelihood against the mean over languages
+    buckets: list[np.ndarray]  # per language, the trigram buckets it was seen with
+    scores: list[np.ndarray]  # log-likelihood of each of them against a trigram never seen
     written_in: np.ndarray  # [language, script]: whether the language uses the script
     switch_penalty: float = 20.0
 
     def word_scores(self, words: Words) -> np.ndarray:
         """Score of every word for every language; languages of other scripts get a prohibitive one."""
-        per_word = np.stack([np.add.reduceat(row[words.buckets], words.first) for row in self.scores])
+        per_word = np.zeros((len(self.languages), len(words.first)), dtype=np.float32)
+        row = np.zeros(1 << BUCKET_BITS, dtype=np.float32)
+        for i in np.flatnonzero(self.written_in[:, np.unique(words.script)].any(axis=1)):
+            row[self.buckets[i]] = self.scores[i]
+            per_word[i] = np.add.reduceat(row[words.buckets], words.first)
+            row[self.buckets[i]] = 0
         allowed = self.written_in[:, words.script]
         per_word[:, ~allowed.any(axis=0)] = 0  # a script that no language uses is no evidence
         per_word[~allowed & allowed.any(axis=0)] = -1e4
         return per_word
 
+    def chunk_chars(self) -> int:
+        """Characters to label at a time: fewer with many languages, as each word has a score for each."""
+        return CHUNK_CHARS * 64 // max(64, len(self.languages))
+
 
 def _best_path(scores: np.ndarray, penalty: float) -> np.ndarray:
     """Viterbi over one text: the language of each word, every switch costing ``penalty``."""
     n = scores.shape[1]
-    came_from = np.empty((n, len(scores)), dtype=np.int16)
-    stay = np.arange(len(scores))
-    value = scores[:, 0].copy()
+    switched = np.empty((n, len(scores)), dtype=bool)
+    tops = np.empty(n, dtype=np.int64)
+    value = scores[:, 0].astype(np.float64)
     for t in range(1, n):
-        top = int(value.argmax())
-        switch = value[top] - penalty > value
-        came_from[t] = np.where(switch, top, stay)
-        value = np.where(switch, value[top] - penalty, value) + scores[:, t]
+        top = tops[t] = int(value.argmax())
+        switched[t] = value[top] - penalty > value
+        value = np.where(switched[t], value[top] - penalty, value) + scores[:, t]
     path = np.empty(n, dtype=np.int64)
     path[-1] = value.argmax()
     for t in range(n - 1, 0, -1):
-        path[t - 1] = came_from[t, path[t]]
+        path[t - 1] = tops[t] if switched[t, path[t]] else path[t]
     return path
 
 
@@ -143,7 +153,7 @@ def label_words(scores: np.ndarray, penalty: float) -> np.ndarray:
     lowest = np.minimum.accumulate(np.concatenate(([0.0], gain[:-1])))
     if (gain - lowest).max() <= penalty:
         return np.full(scores.shape[1], best)
-    return _best_path(scores.astype(np.float64), penalty)
+    return _best_path(scores, penalty)
 
 
 def identify(texts: list[str | None], model: LanguageModel) -> list[tuple[str, float, list[dict]]]:
@@ -185,7 +195,7 @@ def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lan
     """Learn trigram scores from about ``max_docs`` whole labelled texts per language.
 
     The texts are counted where they lie; the driver gets one number per language
-    and trigram bucket. Rows without text or language are ignored. A model without any
+    and trigram bucket it was seen with, and the model holds no others. Rows without text or language are ignored. A model without any
     labelled row finds no language in any text.
     """
     ship_code(labelled.sparkSession)
@@ -206,15 +216,16 @@ def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lan
     sample = sample_per_label(labelled, lang, text, max_docs).select(F.col("label").cast("string"), "text")
     counted = (sample.mapInPandas(count, "label string, bucket long, n long")
                .groupBy("label", "bucket").agg(F.sum("n").alias("n")).toPandas())
-    languages = sorted(counted["label"].unique())
-    total = np.zeros((len(languages), n_buckets + N_SCRIPTS))
-    total[np.searchsorted(languages, counted["label"]), counted["bucket"]] = counted["n"]
-    trigrams, scripts = total[:, :n_buckets], total[:, n_buckets:]
-    share = (trigrams / np.maximum(1, trigrams.sum(axis=1, keepdims=True)) + 1e-7)
-    scores = np.log(share)
-    scores -= scores.sum(axis=0) / max(1, len(languages))
-    written_in = scripts / np.maximum(1, scripts.sum(axis=1, keepdims=True)) >= 0.01
-    return LanguageModel(languages, scores.astype(np.float32), written_in, switch_penalty)
+    languages, buckets, scores = [], [], []
+    written_in = np.zeros((counted["label"].nunique(), N_SCRIPTS), dtype=bool)
+    for i, (name, part) in enumerate(counted.groupby("label")):
+        bucket, n = part["bucket"].to_numpy(), part["n"].to_numpy()
+        trigram = bucket < n_buckets
+        languages.append(name)
+        buckets.append(bucket[trigram].astype(np.int32))
+        scores.append(np.log1p(n[trigram] / n[trigram].sum() / UNSEEN).astype(np.float32))
+        written_in[i, bucket[~trigram] - n_buckets] = n[~trigram] / n[~trigram].sum() >= 0.01
+    return LanguageModel(languages, buckets, scores, written_in, switch_penalty)
 
 
 def language_of(text: Column, model: LanguageModel) -> Column:
@@ -222,7 +233,7 @@ def language_of(text: Column, model: LanguageModel) -> Column:
 
     @F.pandas_udf(RESULT)
     def udf(column: pd.Series) -> pd.DataFrame:
-        rows = [row for part in chunks(column.tolist()) for row in identify(part, model)]
+        rows = [row for part in chunks(column.tolist(), model.chunk_chars()) for row in identify(part, model)]
         return pd.DataFrame(rows, columns=["lang", "score", "spans"])
 
     return udf(text)

@@ -46,6 +46,15 @@ def test_languages_and_spans_of_mixed_texts(spark):
     assert got[7]["lang"] in ("de", "en", "ru")  # a script that no language was learned in
 
 
+def test_every_one_of_many_languages_is_learned(spark):
+    rng = random.Random(4)
+    words = {f"l{i:03}": " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(12)) for i in range(300)}
+    rows = [(lang, text) for i, (lang, text) in enumerate(words.items()) for _ in range(1 + (i < 280))]
+    model = fit_language_model(spark.createDataFrame(rows, "lang string, text string"))
+    df = spark.createDataFrame(list(words.items()), "lang string, text string")
+    assert df.where(language_of(F.col("text"), model)["lang"] != F.col("lang")).count() == 0
+
+
 def test_a_model_without_labels_finds_no_language(spark):
     empty = spark.createDataFrame([], "lang string, text string")
     model = fit_language_model(empty)
