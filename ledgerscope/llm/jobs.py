@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_work_dir
 from ..sources.tables import table_path
 from .bpe import encode_documents
+from .clustering import assign, cluster_totals, fit_centroids
 from .graph_search import build_index, nearest
 from .language_id import fit_language_model, language_of
 from .licence_scan import licences_in
@@ -19,11 +22,18 @@ from .simhash_dedup import near_duplicate_groups
 from .source_mixing import apply_mix, document_sizes, fit_mix
 from .topk_search import exact_top_k
 from .toxicity import fit_toxicity_model, toxicity_of
+from .vectors import fixed_point
+from .warc import page_of, page_records, payload_digest, read_archives, write_archives
+from .whitening import fit_whitening, whiten
 
 TOXIC_FROM = 0.3
 NEIGHBOURS = 5
 SHARDS = 24
 TOKENIZER = "word_bpe_49k.json"
+COMPONENTS = 16
+CLUSTERS = 8
+CLUSTER_ROUNDS = 10
+VECTOR_LENGTH = 64
 
 
 def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -112,3 +122,59 @@ def document_fluency(spark: SparkSession, folder: str) -> DataFrame:
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     """Licence texts and notices in every document, with how well and where they match."""
     return _read(spark, folder, "documents").select("doc_id", licences_in(F.col("text")).alias("licences"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 16 strongest components of every embedding, uncorrelated and of variance 1, one row for each.
+
+    ``identity_error`` tells how far their covariance is from that over the different vectors.
+    """
+    steps = fixed_point(F.col("embedding"), scale=64.0)
+    vectors = _read(spark, folder, "embeddings").select("vec_id", F.transform(steps, lambda x: x + 1_000_000).alias("x"))
+    model = fit_whitening(vectors, COMPONENTS)
+    columns = "vec_id", "component", "n", "deviation", "whitened", "explained", "identity_error"
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, "
+                                         "explained double, identity_error double")
+    explained = F.array(*(F.lit(e).cast("double") for e in model.explained))
+    rows = whiten(vectors, model).select(F.col("id").alias("vec_id"), "deviation",
+                                         F.posexplode("whitened").alias("place", "whitened"))
+    return rows.select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation",
+                       "whitened", F.get(explained, F.col("place")).alias("explained"),
+                       F.lit(model.identity_error).cast("double").alias("identity_error")).select(*columns)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to web archives, each payload once, and list what the archives hold for each page.
+
+    Length and digest of a response are taken from the payload read back, those of a revisit from its header.
+    """
+    archives = new_work_dir(spark, "archives")
+    write_archives(page_records(_read(spark, folder, "pages")), archives)
+    columns = ["record_type", "record_id", "refers_to", "payload_digest", "payload_bytes", "payload"]
+    kept = F.col("payload").isNotNull()
+    return read_archives(spark, archives, columns).select(
+        page_of(F.col("record_id")).alias("page_id"),
+        F.when(kept, F.octet_length("payload")).otherwise(F.col("payload_bytes")).cast("long").alias("payload_bytes"),
+        F.when(kept, payload_digest(F.col("payload"))).otherwise(F.substring_index("payload_digest", ":", -1)).alias("payload_digest"),
+        "record_type", page_of(F.col("refers_to")).alias("refers_to"))
+
+
+def clustered_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding after ten rounds of k-means with 8 centroids, and how tight each is."""
+    vectors = _read(spark, folder, "embeddings").select(
+        "vec_id", fixed_point(F.col("embedding"), 1024.0, VECTOR_LENGTH).alias("x")).where("x is not null")
+    draw = F.sha2(F.concat(F.lit("3:"), F.col("vec_id").cast("string")), 256)
+    start = [r["x"] for r in vectors.orderBy(draw.asc_nulls_last(), "x").limit(CLUSTERS).collect()]
+    if not start:
+        return spark.createDataFrame([], "vec_id long, cluster int, distance long, cluster_inertia long, inertia long, "
+                                         "centroid_sha256 string")
+    centroids = fit_centroids(vectors, np.array(start, np.int64), CLUSTER_ROUNDS)
+    inertia = {number: int(sums[1]) for number, sums in cluster_totals(vectors, centroids).items()}
+    clusters = F.array(*(F.struct(F.lit(inertia.get(i, 0)).cast("long").alias("inertia"),
+                                  F.lit(hashlib.sha256(",".join(map(str, c)).encode()).hexdigest()).alias("sha256"))
+                         for i, c in enumerate(centroids.tolist())))
+    own = F.get(clusters, F.col("cluster"))
+    return assign(vectors, centroids).select(
+        F.col("id").alias("vec_id"), "cluster", "distance", own["inertia"].alias("cluster_inertia"),
+        F.lit(sum(inertia.values())).cast("long").alias("inertia"), own["sha256"].alias("centroid_sha256"))

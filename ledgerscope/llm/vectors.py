@@ -30,3 +30,35 @@ def matrix(column: pa.ChunkedArray, dim: int) -> np.ndarray:
     """Vectors of one length as the rows of a matrix."""
     flat = column.combine_chunks().flatten() if column.num_chunks else pa.array([], pa.float64())
     return flat.to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, dim)
+
+
+FIXED_LIMIT = float(1 << 27)
+
+
+def fixed_point(vector: Column, scale: float, dim: int | None = None) -> Column:
+    """Every component x as the whole number floor(``scale`` * x); null for vectors that can't be used.
+
+    Those are null, empty, not of length ``dim`` if given, or hold a component that is null, not
+    finite or 2^27 steps or more away from zero, whose squared distances a long couldn't hold.
+    """
+    near = F.forall(vector, lambda x: F.abs(x.cast("double") * scale) < FIXED_LIMIT)
+    right_length = F.size(vector) == dim if dim is not None else F.lit(True)
+    steps = F.transform(vector, lambda x: F.floor(x.cast("double") * scale).cast("int"))
+    return F.when(usable(vector) & right_length & F.coalesce(near, F.lit(False)), steps)
+
+
+def int_matrix(column: pa.Array, dim: int) -> np.ndarray:
+    """Whole-number vectors of one length as the rows of a matrix."""
+    return column.flatten().to_numpy(zero_copy_only=False).astype(np.int64).reshape(-1, dim)
+
+
+def add_up(parts: DataFrame) -> dict[int, np.ndarray]:
+    """Sum of the arrays ``values`` of each ``key``, component by component.
+
+    Tasks send a few partial sums each, Spark adds them, and the driver gets one number for
+    each key and component.
+    """
+    sums = (parts.select("key", F.posexplode("values").alias("place", "value")).groupBy("key", "place")
+            .agg(F.sum("value").alias("value")).toArrow().sort_by([("key", "ascending"), ("place", "ascending")]))
+    keys, values = sums["key"].to_numpy(), sums["value"].to_numpy()
+    return {int(key): values[keys == key] for key in np.unique(keys)}
