@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 
 def usable(vector: Column) -> Column:
@@ -53,12 +55,21 @@ def int_matrix(column: pa.Array, dim: int) -> np.ndarray:
 
 
 def add_up(parts: DataFrame) -> dict[int, np.ndarray]:
-    """Sum of the arrays ``values`` of each ``key``, component by component.
+    """Sum of the equally long arrays ``values`` of each ``key``, component by component.
 
-    Tasks send a few partial sums each, Spark adds them, and the driver gets one number for
-    each key and component.
+    Tasks send a few partial sums each, which are added key by key, and the driver gets one
+    array for each key.
     """
-    sums = (parts.select("key", F.posexplode("values").alias("place", "value")).groupBy("key", "place")
-            .agg(F.sum("value").alias("value")).toArrow().sort_by([("key", "ascending"), ("place", "ascending")]))
-    keys, values = sums["key"].to_numpy(), sums["value"].to_numpy()
-    return {int(key): values[keys == key] for key in np.unique(keys)}
+
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            values = batch["values"].flatten().to_numpy().reshape(batch.num_rows, -1)
+            for key, row in zip(batch["key"].to_pylist(), values):
+                sums[key] = sums[key] + row if key in sums else row
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array(list(sums.values()), batch_type)],
+                                         names=["key", "values"])
+
+    batch_type = to_arrow_type(parts.schema["values"].dataType)
+    found = parts.repartition("key").mapInArrow(total, parts.schema).toArrow()
+    return {key: np.array(values) for key, values in zip(found["key"].to_pylist(), found["values"].to_pylist())}
