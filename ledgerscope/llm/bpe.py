@@ -29,7 +29,8 @@ from tokenizers.models import BPE
 from ..session import ship_code
 
 LONG_TEXT = 100_000
-_REMEMBERED = 900_000
+REMEMBERED_BYTES = 50 << 20  # about what a worker spends on runs it has met
+_PER_RUN = 250  # bytes of a remembered run besides its text and ids
 _HELD = 1_000_000  # bytes of text encoded at a time
 _BREAK = "\ue000"  # a private-use character between runs that are encoded together
 _AT_ONCE = 5_000
@@ -56,6 +57,8 @@ class Encoder:
         self.special = re.compile(f"({'|'.join(special)})" if special else r"(?!)")
         self.gap = np.array(self._ids(_BREAK), dtype=np.int32)
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.held = 0
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -79,12 +82,13 @@ class Encoder:
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         runs = [_SPACES.split(t) if t else [] for t in texts]
-        distinct = set().union(*runs)
-        new = [r for r in distinct if r not in self.known]
-        if len(self.known) + len(new) > _REMEMBERED:
-            self.known.clear()
-            new = list(distinct)
-        self._learn(new)
+        if self.held > REMEMBERED_BYTES // 2:  # runs that aren't met again before the next time are forgotten
+            self.known, self.older, self.held = {}, self.known, 0
+        new = set().union(*runs).difference(self.known)
+        met = {r: self.older[r] for r in new if r in self.older}
+        self.known |= met
+        self._learn([r for r in new if r not in met])
+        self.held += sum(len(r) + len(self.known[r]) + _PER_RUN for r in new)
         return [np.frombuffer(b"".join(map(self.known.__getitem__, r)), dtype=np.int32) for r in runs]
 
     def decode(self, ids: np.ndarray) -> str:
@@ -143,8 +147,8 @@ def encoder(path: str) -> Encoder:
     return Encoder(path)
 
 
-def _encode_short(texts: DataFrame, tokenizer_file: str) -> DataFrame:
-    """``id``, ``ids`` and ``decoded`` of texts that fit one task, a few at a time so that little is held."""
+def _encode_short(texts: DataFrame, tokenizer_file: str, decode: bool) -> DataFrame:
+    """``id``, ``ids`` and, if asked for, ``decoded`` of texts that fit one task, a few at a time so that little is held."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = encoder(tokenizer_file)
@@ -155,7 +159,7 @@ def _encode_short(texts: DataFrame, tokenizer_file: str) -> DataFrame:
                 part = batch.slice(begin, end - begin)
                 ids = own.encode(part["text"].to_pylist())
                 yield pa.RecordBatch.from_arrays(
-                    [part["id"], pa.array(ids, pa.list_(pa.int32())), pa.array([own.decode(x) for x in ids], pa.string())],
+                    [part["id"], pa.array(ids, pa.list_(pa.int32())), pa.array([own.decode(x) if decode else None for x in ids], pa.string())],
                     names=["id", "ids", "decoded"])
 
     schema = StructType([texts.schema["id"], StructField("ids", ArrayType(IntegerType())), StructField("decoded", StringType())])
@@ -195,7 +199,7 @@ def _join_tree(parts: list[list[int]], own: Encoder, ends_word: bool = True) ->
     return own.join(_join_tree(parts[:half], own, False), _join_tree(parts[half:], own, ends_word), ends_word)
 
 
-def _encode_long(texts: DataFrame, tokenizer_file: str, size: int) -> DataFrame:
+def _encode_long(texts: DataFrame, tokenizer_file: str, size: int, decode: bool) -> DataFrame:
     """``key`` and ``found`` of each text, its pieces encoded by different tasks."""
 
     def cut(batches):
@@ -224,7 +228,7 @@ def _encode_long(texts: DataFrame, tokenizer_file: str, size: int) -> DataFrame:
                 out.append(_join_tree(open_word, own))
                 open_word = []
         ids = np.concatenate(out).astype(np.int32)
-        return pd.DataFrame({"key": pdf["key"].iloc[:1].tolist(), "ids": [ids], "decoded": [own.decode(ids)]})
+        return pd.DataFrame({"key": pdf["key"].iloc[:1].tolist(), "ids": [ids], "decoded": [own.decode(ids) if decode else None]})
 
     pieces = texts.mapInPandas(cut, "key string, place int, word int, ends_word boolean, piece string")
     ids = pieces.repartition("key", "place").mapInPandas(encode, "key string, place int, word int, ids array<int>")
@@ -232,9 +236,10 @@ def _encode_long(texts: DataFrame, tokenizer_file: str, size: int) -> DataFrame:
 
 
 def encode_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",
-                     long_text: int = LONG_TEXT) -> DataFrame:
+                     long_text: int = LONG_TEXT, decode: bool = True) -> DataFrame:
     """``id``, ``ids`` and ``decoded`` of every document, one row for each row of ``docs``.
 
+    Without ``decode``, the ids aren't turned back into text and ``decoded`` is null.
     ``tokenizer_file`` is a tokenizers JSON file that every worker can read. Texts of more
     than ``long_text`` characters are encoded in pieces, and equal ones of them once. A
     null text counts as empty. Other columns are not read.
@@ -242,8 +247,8 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id
     ship_code(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     is_long = F.coalesce(F.length("text"), F.lit(0)) > long_text
-    short = _encode_short(rows.where(~is_long), tokenizer_file)
+    short = _encode_short(rows.where(~is_long), tokenizer_file, decode)
     long = rows.where(is_long).select("id", F.sha2("text", 256).alias("key"), "text")
-    found = _encode_long(long.select("key", "text").dropDuplicates(["key"]), tokenizer_file, long_text)
+    found = _encode_long(long.select("key", "text").dropDuplicates(["key"]), tokenizer_file, long_text, decode)
     return short.unionByName(
         long.select("id", "key").join(found, "key").select("id", "ids", "decoded"))

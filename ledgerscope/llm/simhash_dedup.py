@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import checkpoint, new_work_dir, persist, ship_code
+from ..session import checkpoint, new_work_dir, ship_code
 from .components import connected_components
 
 BITS = 64
@@ -124,8 +124,8 @@ def linked_fingerprints(distinct: DataFrame, max_bits: int, crowded: int | None
     """
     ship_code(distinct.sparkSession)
     limit = crowded or CROWDED
-    linked = persist(distinct.select("fp", _variants(max_bits)).repartition("key").sortWithinPartitions("key")
-                     .mapInPandas(lambda batches: _link(batches, max_bits, limit), "a long, b long"))
+    linked = checkpoint(distinct.select("fp", _variants(max_bits)).repartition("key").sortWithinPartitions("key")
+                        .mapInPandas(lambda batches: _link(batches, max_bits, limit), "a long, b long"))
     masks = [_signed(sum(1 << b for b in bits)) for bits in itertools.combinations(range(BITS), max_bits)]
     balls = (linked.where("b is null").select(F.col("a").alias("fp")).distinct()
              .select("fp", F.explode(F.lit(masks)).alias("mask"))

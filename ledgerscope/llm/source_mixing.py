@@ -69,6 +69,7 @@ def solve_tilts(sizes: DataFrame, targets: DataFrame, cap: int, max_steps: int =
 
     Every Newton step sums the words and their slope over all documents. A step that
     would leave the interval known to hold the solution halves that interval instead.
+    Raises an error if a source is still more than a hundredth off after ``max_steps``.
     """
     counted = persist(sizes.where("size > 0").groupBy("source", "size").agg(F.count("*").alias("n")))
     means = counted.groupBy("source").agg((F.sum(F.col("n") * F.col("size")) / F.sum("n")).alias("mean_size"),
@@ -76,7 +77,7 @@ def solve_tilts(sizes: DataFrame, targets: DataFrame, cap: int, max_steps: int =
     # at the upper end even the smallest document reaches the cap
     top = F.log(F.lit(cap + 1.0)) * F.col("mean_size") / F.col("least_size")
     state = checkpoint(_on_source(targets, means).select(
-        "source", "target", "mean_size", F.lit(-50.0).alias("low"), top.alias("high"),
+        "source", "target", "mean_size", (-50.0 * F.col("mean_size") / F.col("least_size")).alias("low"), top.alias("high"),
         F.lit(0.0).alias("tilt"), F.lit(1.0).alias("off")))
     few = _few(targets)
     for _ in range(max_steps):
@@ -92,9 +93,12 @@ def solve_tilts(sizes: DataFrame, targets: DataFrame, cap: int, max_steps: int =
             "source", "target", "mean_size", low.alias("low"), high.alias("high"),
             F.when(newton.between(low, high), newton).otherwise((low + high) / 2).alias("tilt"),
             (F.abs(error) / F.greatest(F.lit(1.0), F.col("target"))).alias("off")))
-        if (state.agg(F.max("off")).first()[0] or 0.0) <= tolerance:
+        off = state.agg(F.max("off")).first()[0] or 0.0
+        if off <= tolerance:
             break
     counted.unpersist()
+    if off > 0.01:
+        raise ArithmeticError(f"a source is {off:.1%} off its target words after {max_steps} steps")
     solved = state.select("source", "mean_size", "tilt").withColumnRenamed("source", "_source")
     return targets.join(solved, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source").fillna(
         {"mean_size": 1.0, "tilt": 0.0})

@@ -4,8 +4,9 @@ Words are first read as classes: insult, threat, target (who is spoken to),
 negation, reporting verb. Five transducers rewrite the class sequence of a clause
 and add weights. Composed into one automaton they score whole clauses: "you are an
 idiot" weighs more than "idiot", and "he said he was no idiot" weighs less. The
-words for target, threat, negation and report are short lists; the insults are
-learned from labelled texts, as whole words and as stems with many endings.
+words for target, negation and report come from lists that callers may replace. Insults are
+learned from labelled texts, as whole words and as stems with many endings, and so are
+threats: words that only speak of a toxic text shortly before someone they are made to.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from ..session import persist, ship_code
 from .sampling import sample_per_label
 
-#: English, German, French and Spanish words of each class but the insults.
+#: English, German, French and Spanish words of each class but the insults; learned threats come on top.
 CLASS_WORDS = {
     "threat": "kill hurt destroy smash töten umbringen vernichten tuer frapper détruire matar golpear destruir",
     "target": "you your he she him her they them du dich dir ihr euch sie tu te toi vous il elle tú ti usted ellos",
@@ -36,6 +37,7 @@ REACH = 4  # words over which a negation, a target or a threat still applies
 
 Step = Callable[[int, str], tuple[int, str, float]]
 SHORTEST_STEM = 3
+LONGEST_STEM = 64  # letters; longer runs of letters are no words with endings
 HEAVIEST = 16.0  # clause weights of a text count up to this sum
 _WORD = re.compile(r"[^\W\d_]+")
 _CLAUSE_END = re.compile(r"[.!?;\n]")
@@ -104,6 +106,8 @@ class ToxicityModel:
     stems: frozenset[str]
     harmless: frozenset[str] = frozenset()
     rates: dict[float, float] = field(default_factory=dict)
+    threats: frozenset[str] = frozenset()
+    class_words: Mapping[str, str] = field(default_factory=lambda: CLASS_WORDS)
 
     @cached_property
     def arcs(self) -> dict[tuple[int, str], tuple[int, float]]:
@@ -111,18 +115,19 @@ class ToxicityModel:
 
     @cached_property
     def classes(self) -> dict[str, str]:
-        known = {word: kind for kind, words in CLASS_WORDS.items() for word in words.split()}
-        return dict.fromkeys(self.harmless, "word") | known | dict.fromkeys(self.insults, "insult")
+        known = {word: kind for kind, words in self.class_words.items() for word in words.split()}
+        return (dict.fromkeys(self.harmless, "word") | dict.fromkeys(self.threats, "threat") | known
+                | dict.fromkeys(self.insults, "insult"))
 
     @cached_property
     def finder(self) -> re.Pattern[str]:
         """Finds words that can give a clause weight; texts without any need no parsing."""
-        whole = [*map(re.escape, sorted(self.insults)), *CLASS_WORDS["threat"].split()]
+        whole = map(re.escape, sorted({*self.insults, *self.threats, *self.class_words.get("threat", "").split()}))
         starts = [re.escape(s) + r"\w+" for s in sorted(self.stems)]
-        return re.compile(r"\b(?:" + "|".join(starts + whole) + r")\b")
+        return re.compile(r"\b(?:" + "|".join([*starts, *whole] or ["(?!)"]) + r")\b")
 
     def __getstate__(self) -> dict:
-        return {k: self.__dict__[k] for k in ("insults", "stems", "harmless", "rates")}
+        return {k: self.__dict__[k] for k in ("insults", "stems", "harmless", "rates", "threats", "class_words")}
 
     def class_of(self, word: str) -> str:
         found = self.classes.get(word)
@@ -139,11 +144,11 @@ class ToxicityModel:
 
     def matched_clauses(self, text: str | None) -> list[tuple[float, int, int]]:
         """Weight, start and end of every clause of a whole text that weighs anything."""
-        low, found, seen = (text or "").lower(), [], -1
+        low, found, seen = (text or "").lower(), [], 0
         for hit in self.finder.finditer(low):
             if hit.start() < seen:
                 continue
-            begin = max(low.rfind(end, 0, hit.start()) for end in ".!?;\n") + 1
+            begin = max(low.rfind(end, seen, hit.start()) for end in ".!?;\n") + 1
             end = _CLAUSE_END.search(low, hit.end())
             seen = end.start() if end else len(low)
             if weight := self.clause_weight(low[begin:seen]):
@@ -159,7 +164,7 @@ class ToxicityModel:
 
 
 def _stems_of(word: str) -> list[str]:
-    return [word[:k] for k in range(SHORTEST_STEM, len(word))]
+    return [word[:k] for k in range(SHORTEST_STEM, min(len(word), LONGEST_STEM + 1))]
 
 
 def _prior(weight: float) -> float:
@@ -167,32 +172,38 @@ def _prior(weight: float) -> float:
     return 1 / (1 + math.exp(3.0 - weight)) if weight else 0.02
 
 
-def learn_insults(sample: DataFrame, min_evidence: float = 14.0) -> tuple[frozenset[str], frozenset[str], frozenset[str]]:
-    """Insults, insulting stems and harmless words with such a stem, from ``sample_per_label`` rows.
+def learn_words(sample: DataFrame, class_words: Mapping[str, str] = CLASS_WORDS, min_evidence: float = 14.0) -> ToxicityModel:
+    """Insults, insulting stems, harmless words with such a stem and threats, from ``sample_per_label`` rows.
 
     Evidence counts different preceding words, not occurrences, so copies of one
-    text add nothing. A context that a text labelled 0 also has speaks against. A word or stem is telling when nine tenths of its contexts lie
-    in texts labelled 1 and the log-likelihood gain over chance is at least
+    text add nothing. A context that a text labelled 0 also has speaks against. A word or stem is
+    telling when nine tenths of its contexts lie in texts labelled 1 and the log-likelihood gain over chance is at least
     ``min_evidence``. A stem also needs three different words, most of them from such
-    texts. The sample is bounded, and so are the lists.
+    texts. A threat is telling where one of the next words is a target, but not everywhere.
+    The sample is bounded, and so are the lists.
     """
-    words = F.split(F.lower("text"), r"[^\p{L}]+")
-    pairs = F.transform(F.arrays_zip(words.alias("w"), F.concat(F.array(F.lit("")), words).alias("p")),
-                        lambda x: F.struct(x["w"].alias("word"), x["p"].alias("before")))
-    contexts = (sample.select("label", F.explode(pairs).alias("x")).select("label", "x.*").where("word != ''")
-                .groupBy("word", "before").agg(F.min("label").alias("label")))
-    toxic = F.sum(F.col("label").cast("long"))
-    counted = persist(contexts.groupBy("word").agg(toxic.alias("toxic"), F.count("*").alias("n")))
+    texts = sample.select("label", F.split(F.lower("text"), r"[^\p{L}]+").alias("words"))
+    targets = F.array(*map(F.lit, class_words.get("target", "").split() or [""]))
+    pairs = F.transform(F.arrays_zip(F.col("words").alias("w"), F.concat(F.array(F.lit("")), "words").alias("p")),
+                        lambda x, i: F.struct(x["w"].alias("word"), x["p"].alias("before"),
+                                              F.arrays_overlap(F.slice("words", i + 2, F.lit(REACH)), targets).alias("aimed")))
+    contexts = (texts.select("label", F.explode(pairs).alias("x")).select("label", "x.*").where("word != ''")
+                .groupBy("word", "before")
+                .agg(F.min("label").alias("label"), F.min(F.when(F.col("aimed"), F.col("label"))).alias("aimed_label")))
+    toxic, aimed = F.sum(F.col("label").cast("long")), F.col("aimed_label").cast("long")
+    counted = persist(contexts.groupBy("word").agg(toxic.alias("toxic"), F.count("*").alias("n"),
+                                                   F.count(aimed).alias("n_aimed"), F.sum(aimed).alias("toxic_aimed")))
     chance = counted.agg(F.sum("toxic") / F.sum("n")).first()[0]
     if not chance or chance == 1:
         counted.unpersist()
-        return frozenset(), frozenset(), frozenset()
+        return ToxicityModel(frozenset(), frozenset(), class_words=class_words)
     clean = F.col("n") - F.col("toxic")
     gain = (F.col("toxic") * F.log(F.col("toxic") / F.col("n") / chance)
             + F.when(clean > 0, clean * F.log(clean / F.col("n") / (1 - chance))).otherwise(0.0))
     telling = (F.col("toxic") >= 0.9 * F.col("n")) & (gain >= min_evidence)
     whole = {r["word"] for r in counted.where(telling).select("word").collect()}
-    lengths = F.sequence(F.lit(SHORTEST_STEM), F.least(F.lit(12), F.length("word") - 1))
+    threats = counted.select("word", F.col("toxic_aimed").alias("toxic"), F.col("n_aimed").alias("n")).where("n > 0").where(telling)
+    lengths = F.sequence(F.lit(SHORTEST_STEM), F.least(F.lit(LONGEST_STEM), F.length("word") - 1))
     mostly_toxic = F.when(2 * F.col("toxic") > F.col("n"), 1).otherwise(0)
     stems = (counted.where(F.length("word") > SHORTEST_STEM)
              .select("toxic", "n", mostly_toxic.alias("bad"),
@@ -209,21 +220,23 @@ def learn_insults(sample: DataFrame, min_evidence: float = 14.0) -> tuple[frozen
                 .where(F.arrays_overlap(F.transform(lengths, lambda k: F.substring("word", F.lit(1), k)),
                                         F.array(*map(F.lit, sorted(shortest)))))
                 .where(F.length("word") > SHORTEST_STEM).select("word").collect()) if shortest else []
+    threats = {r["word"] for r in threats.select("word").collect()} - whole
     counted.unpersist()
-    return (frozenset(w for w in whole if not any(p in shortest for p in _stems_of(w))), shortest,
-            frozenset(r["word"] for r in harmless))
+    insults, threats = (frozenset(w for w in found if not any(p in shortest for p in _stems_of(w))) for found in (whole, threats))
+    return ToxicityModel(insults, shortest, frozenset(r["word"] for r in harmless), threats=threats, class_words=class_words)
 
 
 def fit_toxicity_model(labelled: DataFrame, text: str = "text", label: str = "toxic",
-                       max_docs: int = 10_000) -> ToxicityModel:
-    """Learn insults and rates from about ``max_docs`` whole texts per label value (0 and 1).
+                       max_docs: int = 10_000, class_words: Mapping[str, str] = CLASS_WORDS) -> ToxicityModel:
+    """Learn insults, threats and rates from about ``max_docs`` whole texts per label value (0 and 1).
 
+    ``class_words`` gives the words of other languages for target, negation, report and known threats.
     Rows with another or no label, or without text, are ignored. Without rows of
     both labels only the built-in threat words count.
     """
     ship_code(labelled.sparkSession)
     sample = persist(sample_per_label(labelled.where(F.col(label).isin(0, 1)), label, text, max_docs))
-    model = ToxicityModel(*learn_insults(sample))
+    model = learn_words(sample, class_words)
 
     @F.pandas_udf("double")
     def weigh(column: pd.Series) -> pd.Series:

@@ -1,13 +1,24 @@
 """Language and toxicity of texts."""
 
 import random
+import time
 from itertools import product
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from ledgerscope.llm.language_id import fit_language_model, label_words, language_of
-from ledgerscope.llm.toxicity import ToxicityModel, fit_toxicity_model, toxicity_of
+from ledgerscope.llm.toxicity import (
+    SYMBOLS,
+    ToxicityModel,
+    fit_toxicity_model,
+    insult,
+    negation,
+    reported_speech,
+    target,
+    threat,
+    toxicity_of,
+)
 
 ENGLISH = "the quick brown fox jumps over lazy dogs while seven wizards brew strong potions under bright winter stars"
 GERMAN = "der schnelle braune fuchs springt über faule hunde während sieben zauberer starke tränke unter sternen brauen"
@@ -96,3 +107,52 @@ def test_insults_are_learned_from_labels_and_found_in_held_out_texts(spark):
                                      "doc_id int, text string, toxic int")
     got = held_out.select("toxic", toxicity_of(F.col("text"), model)["score"].alias("score")).collect()
     assert all((r["score"] >= 0.3) == bool(r["toxic"]) for r in got)
+
+
+def test_the_composed_automaton_equals_its_steps_in_turn():
+    rng, arcs = random.Random(2), ToxicityModel(frozenset(), frozenset()).arcs
+    for _ in range(500):
+        symbols = rng.choices(SYMBOLS, k=12)
+        state = composed = 0
+        for symbol in symbols:
+            state, weight = arcs[state, symbol]
+            composed += weight
+        in_turn = 0
+        for step in (negation, reported_speech, target, threat, insult):
+            state, out = 0, []
+            for symbol in symbols:
+                state, symbol, weight = step(state, symbol)
+                out.append(symbol)
+                in_turn += weight
+            symbols = out
+        assert composed == in_turn
+
+
+def test_very_long_texts_take_time_in_proportion():
+    model = ToxicityModel(frozenset({"idiot"}), frozenset({"dolt"}))
+    begin = time.process_time()
+    assert len(model.matched_clauses("some words and an idiot, then more. " * 280_000)) == 280_000
+    assert model.matched_clauses("dolt" + "x" * 2_000_000)
+    assert time.process_time() - begin < 60
+
+
+def test_threats_and_long_stems_are_learned_from_labels(spark):
+    # the threats, insults and their labels are made up for this test
+    rng = random.Random(3)
+    rows = []
+    for i in range(600):
+        body = [rng.choice(ENGLISH.split()) for _ in range(20)]
+        body.insert(rng.randrange(20), "frabbled you" if i % 3 == 0 else "frabbled")
+        if i % 3 == 0:
+            body.insert(rng.randrange(20), "donauschifffahrtsgrobian" + rng.choice(["e", "en", "s", "chen"]))
+        rows.append((" ".join(["you", *body]), int(i % 3 == 0)))
+    model = fit_toxicity_model(spark.createDataFrame(rows, "text string, toxic int"))
+    assert any(len(stem) > 12 for stem in model.stems)
+    assert "frabbled" in model.threats and "frabbled" not in model.insults
+    assert model.matched_clauses("I frabbled you") and not model.matched_clauses("I frabbled a stone")
+
+
+def test_callers_can_give_words_of_other_languages(spark):
+    rows = spark.createDataFrame([("a b", 0)], "text string, toxic int")
+    model = fit_toxicity_model(rows, class_words={"threat": "ubiję", "target": "cię"})
+    assert model.matched_clauses("Ubiję cię") and not model.matched_clauses("I kill you")
