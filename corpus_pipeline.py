@@ -50,7 +50,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The token ids of every document."""
-    tokens = encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+    tokens = encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), decode=False)
     return tokens.select(F.col("id").alias("doc_id"), "ids")
 
 
