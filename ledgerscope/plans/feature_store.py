@@ -3,22 +3,26 @@
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .. import config
 from ..functions.flags import midnight_utc
 from ..operators import feature_store as fs
 from ..operators.features import add_features
 from ..session import new_work_dir
-from ..sources import versioned
 from ..sources.feature_table import read_feature_table, write_feature_table
+from ..sources.model_store import utc_stamp
+from ..sources.parts import read_parts, write_parts
 from ..sources.schemas import FEATURE_LOG
 from ..sources.tables import read_table, table_path
 from .common import Workspace
 
 DEFAULT_MARK = _dt.datetime(2026, 1, 1, tzinfo=_dt.timezone.utc)
+MARKS = T.StructType([T.StructField("created_at", T.LongType()), T.StructField("rows", T.LongType())])
 
 
 def feature_table_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,25 +59,17 @@ def feature_table_sink(spark: SparkSession, folder: str, out_dir: str | None = N
     return spark.read.parquet(path).select("invoice_id", "event_timestamp", *config.FEATURES)
 
 
-def stored_snapshot(spark: SparkSession, root: str) -> DataFrame | None:
-    """The snapshot kept under ``root``, merged from its parts; None before the first run."""
-    return versioned.read_latest(spark, root, fs.latest_per_key, FEATURE_LOG)
-
-
 def materialize(spark: SparkSession, log: DataFrame, snapshot_root: str) -> DataFrame:
-    """Merge ``log`` into the latest snapshot under ``snapshot_root`` as a new version."""
-    old = stored_snapshot(spark, snapshot_root)
-    rows = log.select(*fs.LOG_COLUMNS)
-    if old is not None:
-        rows = old.unionByName(rows)
-    path = versioned.write_version(fs.latest_per_key(rows), snapshot_root)
-    return spark.read.schema(FEATURE_LOG).parquet(path)
+    """Write the latest feature version of each invoice as a new snapshot folder below ``snapshot_root``."""
+    path = f"{snapshot_root}/{utc_stamp()}-{uuid.uuid4().hex[:8]}"
+    fs.latest_per_key(log.select(*fs.LOG_COLUMNS)).write.mode("errorifexists").parquet(path)
+    return read_feature_table(spark, path)
 
 
 def feature_snapshot(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Materialise the feature log into a new keyed snapshot version (latest version per invoice)."""
+    """Materialise the feature log into a new keyed snapshot (latest version per invoice)."""
     out_dir = out_dir or new_work_dir(spark, "feature_snapshot")
-    return materialize(spark, read_table(spark, folder, "feature_log"), f"{out_dir}/snapshot")
+    return materialize(spark, read_table(spark, folder, "feature_log"), f"{out_dir}/snapshots")
 
 
 def feature_lookup(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,33 +91,35 @@ def point_in_time_join(spark: SparkSession, folder: str, ttl_days: int = config.
     return fs.point_in_time(read_table(spark, folder, "feature_requests"), read_table(spark, folder, "feature_log"), ttl_days)
 
 
+def refreshed_snapshot(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The snapshot that refreshes keep below ``state_dir``: the latest version of each invoice in all parts."""
+    return fs.latest_per_key(read_parts(spark, f"{state_dir}/features", FEATURE_LOG))
+
+
 def refresh_snapshot(spark: SparkSession, log: DataFrame, state_dir: str,
                      first_mark: _dt.datetime = DEFAULT_MARK) -> int:
     """Merge only log rows created after the stored high-water mark; return how many were read.
 
-    The first run (no mark stored) builds the snapshot from rows created at or
-    before ``first_mark``. Every run stores the new mark, the greatest
-    created_at read, after its snapshot version is complete; a run with no new
-    rows writes nothing.
+    The first run (no mark stored) takes the rows created at or before ``first_mark``. Every
+    run writes the latest versions among its rows as a part of their own, named by the mark it
+    started from, so a run that was stopped replaces its part. Then it stores the new mark, the
+    greatest created_at read. A run without new rows writes nothing.
     """
     first = round(first_mark.timestamp() * 1e6)  # marks are microseconds since 1970 UTC, whatever the time zones
-    names = [n for n in versioned.list_names(spark, f"{state_dir}/marks") if n.endswith(".json")]
-    mark = versioned.read_json(spark, f"{state_dir}/marks/{names[-1]}") if names else None
+    mark = read_parts(spark, f"{state_dir}/marks", MARKS).agg(F.max("created_at")).first()[0]
     if mark is None:
         rows = log.filter(F.col("created_at") <= F.timestamp_micros(F.lit(first)))
     else:
-        rows = log.filter(F.col("created_at") > F.timestamp_micros(F.lit(mark["created_at"])))
-    rows = rows.persist()
+        rows = log.filter(F.col("created_at") > F.timestamp_micros(F.lit(mark)))
     stats = rows.agg(F.count(F.lit(1)).alias("n"), F.unix_micros(F.max("created_at")).alias("hi")).first()
-    if stats["n"] == 0 and mark is not None:
-        rows.unpersist()
-        return 0
-    versioned.upsert(rows.select(*fs.LOG_COLUMNS), f"{state_dir}/snapshot", fs.latest_per_key, FEATURE_LOG)
-    hi = first if stats["hi"] is None else stats["hi"]
-    versioned.write_json(spark, f"{state_dir}/marks/{len(names) + 1:012d}.json",
-                         {"created_at": int(hi), "rows": int(stats["n"])})
-    rows.unpersist()
-    return int(stats["n"])
+    upto = first if stats["hi"] is None else stats["hi"]
+    if stats["n"]:
+        rows = rows.filter(F.col("created_at") <= F.timestamp_micros(F.lit(upto)))
+        part = fs.latest_per_key(rows.select(*fs.LOG_COLUMNS)).withColumn("after", F.lit(mark or 0))
+        write_parts(part, f"{state_dir}/features", ["after"])
+    if stats["n"] or mark is None:
+        spark.createDataFrame([(upto, stats["n"])], MARKS).coalesce(1).write.mode("append").parquet(f"{state_dir}/marks")
+    return stats["n"]
 
 
 def feature_incremental(spark: SparkSession, folder: str, state_dir: str | None = None,
@@ -131,4 +129,4 @@ def feature_incremental(spark: SparkSession, folder: str, state_dir: str | None
     log = read_table(spark, folder, "feature_log")
     refresh_snapshot(spark, log, state_dir, first_mark)
     refresh_snapshot(spark, log, state_dir, first_mark)
-    return stored_snapshot(spark, f"{state_dir}/snapshot")
+    return refreshed_snapshot(spark, state_dir)

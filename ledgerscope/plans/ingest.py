@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.keys import vendor_key
-from ..operators.current import CURRENT_COLUMNS, add_keys, latest_versions
+from ..operators.current import current_invoices
 from ..session import new_work_dir
-from ..sources import versioned
+from ..sources.parts import read_parts, write_parts
 from ..sources.schemas import INVOICES
 from ..sources.tables import read_table
 
+MARKS = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("arrived", T.LongType())])
+
 # Why a delivered row cannot be staged, checked in this order.
 RULE_NULL_AMOUNT = "amount_czk is null"
 RULE_NULL_DUE = "due_on is null"
@@ -26,18 +28,15 @@ def failed_rule() -> F.Column:
 
 
 def ingest_stage(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Stage every delivered row as a Parquet data set and report how many were written.
+    """Stage every delivered row as the Parquet data set ``out_dir/staged`` and report how many were written.
 
-    Each run with the same ``out_dir`` writes a new version of the staged set. Readers take
-    the latest, so a rerun replaces the staged data rather than adding a second copy. By
-    default the set goes to a new folder.
+    A rerun with the same ``out_dir`` writes the set anew. By default it goes to a new folder.
     """
     out_dir = out_dir or new_work_dir(spark, "ingest_stage")
     obs = Observation("staged")
     rows = read_table(spark, folder, "invoices").observe(obs, F.count(F.lit(1)).alias("rows"))
-    versioned.write_version(rows, f"{out_dir}/staged")
-    n = obs.get["rows"]
-    return spark.createDataFrame([(n,)], "rows_staged bigint")
+    rows.write.mode("overwrite").parquet(f"{out_dir}/staged")
+    return spark.createDataFrame([(obs.get["rows"],)], "rows_staged bigint")
 
 
 def invoice_ingest(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -73,71 +72,50 @@ def invoice_ingest(spark: SparkSession, folder: str, out_dir: str | None = None)
     return rep.withColumn("count_matches", F.col("declared_rows") == F.col("rows_read"))
 
 
-def merge_versions(rows: DataFrame) -> DataFrame:
-    """Per invoice_id the latest of several versions, with its matching keys.
-
-    Merging again, or in any grouping, gives the same table, so a replayed batch
-    changes nothing.
-    """
-    return add_keys(latest_versions(rows)).select(*CURRENT_COLUMNS)
-
-
-def stored_invoices(spark: SparkSession, root: str) -> DataFrame | None:
-    """The current table kept under ``root``, merged from its parts; None before the first load."""
-    return versioned.read_latest(spark, root, merge_versions)
-
-
 def invoice_current(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Upsert all delivered versions into the current table under ``out_dir`` (one row per invoice_id).
+    """Merge all delivered versions into the table ``out_dir/current``, one row per invoice_id.
 
-    The result is written whole. It includes what was stored there before, so running
-    it again, or after a replayed batch, writes an equal table.
+    Running it again, or after a replayed batch, writes an equal table.
     """
-    root = f"{out_dir or new_work_dir(spark, 'invoice_current')}/current"
-    rows, old = merge_versions(read_table(spark, folder, "invoices")), stored_invoices(spark, root)
-    path = versioned.write_version(rows if old is None else merge_versions(old.unionByName(rows)), root)
-    return spark.read.parquet(path).select(*CURRENT_COLUMNS)
+    path = f"{out_dir or new_work_dir(spark, 'invoice_current')}/current"
+    current_invoices(read_table(spark, folder, "invoices")).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
-def _batch_order(invoices: DataFrame) -> DataFrame:
-    """Delivered batches with their arrival (latest ingested_at of their rows) in microseconds since 1970 UTC."""
-    return invoices.groupBy("batch_id").agg(F.unix_micros(F.max("ingested_at")).alias("arrived"))
+def _pending_batches(invoices: DataFrame, marks: DataFrame) -> list[Row]:
+    """Batches that arrived after the last mark, in order. One arrives with the last of its rows."""
+    arrived = invoices.groupBy("batch_id").agg(F.unix_micros(F.max("ingested_at")).alias("arrived"))
+    last = marks.agg(F.max(F.struct("arrived", "batch_id"))).first()[0]
+    if last is not None:
+        later, tied = F.col("arrived") > last["arrived"], F.col("arrived") == last["arrived"]
+        arrived = arrived.where(later | (tied & (F.col("batch_id") > last["batch_id"])))
+    return arrived.orderBy("arrived", "batch_id").collect()
 
 
 def load_increment(spark: SparkSession, folder: str, state_dir: str, max_batches: int | None = None,
-                   batches_per_commit: int = 1) -> int:
+                   batches_per_commit: int = 100) -> int:
     """Apply batches past the stored high-water mark in arrival order; return how many.
 
-    Batches are taken in order of (arrival, batch_id). Every commit adds the rows of
-    ``batches_per_commit`` batches to the current table as a change; once that is
-    complete, a mark is recorded for each of its batches, in order, in
-    ``state_dir/marks``. A stop at any point loses nothing: the next
-    run resumes after the last recorded mark, and a batch merged again (when a
-    stop fell between a version and its marks) changes nothing.
+    Each batch is a part of the Parquet data set ``state_dir/deliveries``, and some are
+    written at a time. Once they are, ``state_dir/marks`` gets a mark for each of them. A
+    stop at any point loses nothing: the next run resumes after the last mark, and a batch
+    written again replaces its own part.
     """
     invoices = read_table(spark, folder, "invoices")
-    marks = [n for n in versioned.list_names(spark, f"{state_dir}/marks") if n.endswith(".json")]
-    mark = versioned.read_json(spark, f"{state_dir}/marks/{marks[-1]}") if marks else None
-    order = _batch_order(invoices)
-    if mark is not None:
-        later, tied = F.col("arrived") > mark["arrived"], F.col("arrived") == mark["arrived"]
-        order = order.filter(later | (tied & (F.col("batch_id") > mark["batch_id"])))
-    pending = [(r["batch_id"], r["arrived"]) for r in order.orderBy("arrived", "batch_id").collect()]
-    if max_batches is not None:
-        pending = pending[:max_batches]
-    seq = len(marks)
+    pending = _pending_batches(invoices, read_parts(spark, f"{state_dir}/marks", MARKS))[:max_batches]
     for start in range(0, len(pending), batches_per_commit):
-        chunk = pending[start:start + batches_per_commit]
-        ids = [b for b, _ in chunk]
-        rows = merge_versions(invoices.filter(F.col("batch_id").isin(ids)))
-        path = versioned.upsert(rows, f"{state_dir}/current", merge_versions)
-        for batch_id, arrived in chunk:
-            seq += 1
-            versioned.write_json(spark, f"{state_dir}/marks/{seq:012d}.json",
-                                 {"batch_id": int(batch_id), "arrived": int(arrived), "version": path})
+        marks = spark.createDataFrame([(r["batch_id"], r["arrived"]) for r in pending[start:start + batches_per_commit]], MARKS)
+        rows = invoices.join(F.broadcast(marks.select("batch_id")), "batch_id", "left_semi")
+        write_parts(rows.withColumn("batch", F.col("batch_id")), f"{state_dir}/deliveries", ["batch"])
+        marks.coalesce(1).write.mode("append").parquet(f"{state_dir}/marks")
     return len(pending)
 
 
+def loaded_invoices(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The current table of the batches loaded so far: the newest delivered row of every invoice."""
+    return current_invoices(read_parts(spark, f"{state_dir}/deliveries", INVOICES))
+
+
 def invoice_incremental_load(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
     """Keep the current table up to date from batches past the high-water mark.
 
@@ -148,7 +126,7 @@ def invoice_incremental_load(spark: SparkSession, folder: str, state_dir: str |
     n_batches = read_table(spark, folder, "invoices").select("batch_id").distinct().count()
     load_increment(spark, folder, state_dir, max_batches=max(1, n_batches // 2))
     load_increment(spark, folder, state_dir)
-    return stored_invoices(spark, f"{state_dir}/current")
+    return loaded_invoices(spark, state_dir)
 
 
 def table_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .. import config
 from ..operators.current import add_keys, latest_versions
@@ -15,11 +16,15 @@ from ..operators.lookups import Lookups
 from ..operators.review import add_flag, add_reasons
 from ..plans.common import Workspace
 from ..session import new_work_dir
-from ..sources import versioned
+from ..sources.parts import read_parts
 from ..sources.tables import stream_table
-from .feature_stream import stream_id
+from .feature_stream import write_micro_batch
 
-STATE_COLUMNS = ("invoice_id", "ingested_at", "batch_id", "issued_on", "anomaly_score", "is_flagged", "reason")
+STATE = T.StructType([T.StructField("invoice_id", T.StringType()), T.StructField("ingested_at", T.TimestampType()),
+                      T.StructField("batch_id", T.LongType()), T.StructField("issued_on", T.DateType()),
+                      T.StructField("anomaly_score", T.DoubleType()), T.StructField("is_flagged", T.IntegerType()),
+                      T.StructField("reason", T.StringType())])
+STATE_COLUMNS = STATE.names
 
 
 def score_rows(rows: DataFrame, lookups: Lookups, holidays: DataFrame, forest: Forest, packed: dict) -> DataFrame:
@@ -36,28 +41,15 @@ def latest_scores(rows: DataFrame) -> DataFrame:
     return best.select("invoice_id", "_v.*").select(*STATE_COLUMNS)
 
 
-def upsert_scores(spark: SparkSession, root: str, lookups: Lookups, holidays: DataFrame, forest: Forest, packed: dict):
-    """A ``foreachBatch`` function merging scored rows into the result table by invoice_id.
-
-    Per key the version with the latest (ingested_at, batch_id) wins, so late
-    rows are applied like any other and a correction replaces the earlier
-    result. Micro-batch ``e`` adds its results as version ``e + 1``; replays change nothing.
-    """
-
-    def upsert(batch: DataFrame, epoch_id: int) -> None:
-        new = score_rows(batch, lookups, holidays, forest, packed)
-        versioned.upsert(new, root, latest_scores, version=epoch_id + 1, writer=stream_id(spark))
-
-    return upsert
-
-
 def invoice_stream_scoring(spark: SparkSession, folder: str, state_dir: str | None = None,
                            max_files: int | None = None, split: _dt.date = config.SPLIT_DATE) -> DataFrame:
     """Stream the invoices through the newest model; return scores of scoring-period invoices.
 
     Lookups are fitted once on the training rows of the current table and held
     fixed; the model is the newest stored one. Progress is checkpointed in
-    ``state_dir/checkpoint`` and results are upserted into ``state_dir/scores``.
+    ``state_dir/checkpoint``. Results are kept in ``state_dir/scores``, one part per micro-batch.
+    Per invoice the version with the latest (ingested_at, batch_id) wins, so a correction
+    replaces the earlier result.
     """
     state_dir = state_dir or new_work_dir(spark, "invoice_stream_scoring")
     ws = Workspace(spark, folder, split)
@@ -65,14 +57,18 @@ def invoice_stream_scoring(spark: SparkSession, folder: str, state_dir: str | No
     holidays = ws.holidays.persist()
     forest = ws.newest_forest()
     packed = collect_forest(forest)
-    root = f"{state_dir}/scores"
+    path = f"{state_dir}/scores"
+
+    def store(batch: DataFrame, epoch_id: int) -> None:
+        write_micro_batch(score_rows(batch, lookups, holidays, forest, packed), path, epoch_id)
+
     query = (
         stream_table(spark, folder, "invoices", max_files)
-        .writeStream.foreachBatch(upsert_scores(spark, root, lookups, holidays, forest, packed))
+        .writeStream.foreachBatch(store)
         .option("checkpointLocation", f"{state_dir}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    res = versioned.read_latest(spark, root, latest_scores)
+    res = latest_scores(read_parts(spark, path, STATE))
     return res.filter(F.col("issued_on") >= F.lit(split)).select("invoice_id", "anomaly_score", "is_flagged", "reason")

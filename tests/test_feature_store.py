@@ -1,6 +1,7 @@
 """Snapshots, point-in-time joins with a time-to-live, incremental and streamed materialisation."""
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -8,7 +9,6 @@ from ledgerscope import config
 from ledgerscope.operators import feature_store as fs
 from ledgerscope.plans import feature_store as jobs
 from ledgerscope.sources.schemas import FEATURE_LOG, FEATURE_REQUESTS
-from ledgerscope.sources import versioned
 from ledgerscope.streaming.feature_stream import run_feature_stream
 from tests.conftest import scale_folder
 from tests.frames import assert_same_rows, spark_table
@@ -50,7 +50,7 @@ def test_snapshot_keeps_newest_event_and_is_idempotent(spark, scratch):
     first = jobs.materialize(spark, log, root).orderBy("invoice_id").collect()
     again = jobs.materialize(spark, log, root).orderBy("invoice_id").collect()
     assert first == again and len(first) == 2 and first[0].log_amount == 1.0
-    assert versioned.versions(spark, root) == [1, 2]
+    assert len(os.listdir(root)) == 2  # a new folder each time
 
 
 def test_incremental_refresh_equals_full_snapshot(spark, scratch):
@@ -62,6 +62,24 @@ def test_incremental_refresh_equals_full_snapshot(spark, scratch):
     assert jobs.refresh_snapshot(spark, log, f"{scratch}/inc") == 0
 
 
+def test_a_refresh_stopped_before_its_mark_is_replaced(spark, scratch):
+    t0 = dt.datetime(2025, 1, 1, tzinfo=UTC)
+    log = log_rows(spark, [("a", t0, t0, 1), ("b", t0, t0 + dt.timedelta(days=400), 2)])
+    assert jobs.refresh_snapshot(spark, log, scratch) == 1
+    marks = f"{scratch}/marks"
+    kept = spark.read.parquet(marks).collect()
+    assert jobs.refresh_snapshot(spark, log, scratch) == 1
+    # as if the second run had stopped between its part and its mark
+    spark.createDataFrame(kept, jobs.MARKS).write.mode("overwrite").parquet(marks)
+    assert jobs.refresh_snapshot(spark, log, scratch) == 1
+    assert spark.read.parquet(f"{scratch}/features").count() == 2
+    assert jobs.refreshed_snapshot(spark, scratch).count() == 2
+
+
+def epochs(spark, state):
+    return spark.read.parquet(f"{state}/features").select("stream", "epoch").distinct().count()
+
+
 def test_stream_in_many_batches_survives_a_restart(spark, scratch):
     folder = scale_folder("sf0.001")
     log = spark.read.schema(FEATURE_LOG).parquet(f"{folder}/feature_log.parquet")
@@ -74,11 +92,11 @@ def test_stream_in_many_batches_survives_a_restart(spark, scratch):
     # the first run consumes two files in two micro-batches and stops; more files arrive; the
     # second run resumes from the checkpoint and reads only the new ones
     first = run_feature_stream(spark, src, state, max_files=1)
-    assert first is not None and len(versioned.versions(spark, f"{state}/snapshot")) == 2
+    assert first.count() > 0 and epochs(spark, state) == 2
     for b in (2, 3):
         parts.filter(F.col("_b") == b).drop("_b").coalesce(1).write.mode("append").parquet(target)
     final = run_feature_stream(spark, src, state, max_files=1)
-    assert len(versioned.versions(spark, f"{state}/snapshot")) == 4
+    assert epochs(spark, state) == 4
     assert_same_rows(spark_table(final), spark_table(fs.latest_per_key(log)), key=["invoice_id"])
 
 

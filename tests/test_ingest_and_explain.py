@@ -11,7 +11,6 @@ from ledgerscope.operators import explain as ex
 from ledgerscope.operators.backtest import detect_duplicates
 from ledgerscope.plans import ingest
 from ledgerscope.plans.common import Workspace
-from ledgerscope.sources import versioned
 from ledgerscope.sources.csv_io import read_invoice_csv, write_csv
 from ledgerscope.sources.model_store import load_bundle, save_bundle
 from ledgerscope.sources.schemas import INVOICE_FILE
@@ -28,17 +27,29 @@ def test_incremental_load_resumes_to_the_full_merge(spark, scratch):
     assert done == 3
     rest = ingest.load_increment(spark, folder, state)
     assert rest > 0 and ingest.load_increment(spark, folder, state) == 0
-    got = ingest.stored_invoices(spark, f"{state}/current").orderBy("invoice_id").collect()
+    got = ingest.loaded_invoices(spark, state).orderBy("invoice_id").collect()
     full = Workspace(spark, folder).current.orderBy("invoice_id").collect()
     assert got == full
 
 
-def test_replaying_a_batch_changes_nothing(spark):
+def test_a_batch_loaded_again_replaces_its_part(spark, scratch):
     folder = scale_folder("sf0.001")
-    ws = Workspace(spark, folder)
-    one = ws.invoices.filter(F.col("batch_id") == ws.invoices.agg(F.min("batch_id")).first()[0])
-    merged = ingest.merge_versions(ws.current.drop("vendor_key", "category_key").unionByName(one)).orderBy("invoice_id").collect()
-    assert merged == ws.current.orderBy("invoice_id").collect()
+    ingest.load_increment(spark, folder, scratch, max_batches=4)
+    loaded = spark.read.parquet(f"{scratch}/deliveries").count()
+    marks = spark.read.parquet(f"{scratch}/marks").orderBy("arrived", "batch_id").collect()
+    # as if the run had stopped before the marks of its last two batches
+    spark.createDataFrame(marks[:2], ingest.MARKS).write.mode("overwrite").parquet(f"{scratch}/marks")
+    assert ingest.load_increment(spark, folder, scratch, max_batches=2) == 2
+    assert spark.read.parquet(f"{scratch}/deliveries").count() == loaded
+
+
+def test_a_rerun_stages_the_same_data_set(spark, scratch):
+    folder = scale_folder("sf0.001")
+    want = Workspace(spark, folder).invoices
+    for _ in range(2):
+        assert ingest.ingest_stage(spark, folder, scratch).first()[0] == want.count()
+        staged = spark.read.parquet(f"{scratch}/staged")
+        assert staged.columns == want.columns and staged.exceptAll(want).count() == 0 and staged.count() == want.count()
 
 
 def replies(spark, rows):
@@ -62,11 +73,12 @@ def test_reply_statuses(spark):
         (10, "i", t, 200, ok + " trailing", 5),
         (11, "j", t, 200, ok + "," + ok, 5),
         (12, "k", t, 200, f" {ok}\n", 5),
+        (13, "l", t, 200, '{"id": 1, "id": 2, ' + ok[1:], 5),
     ]
     got = {r.invoice_id: r for r in ex.enrich(replies(spark, rows)).collect()}
     assert {k: v.status for k, v in got.items()} == {
         "a": "unreachable", "b": "http_error", "c": "malformed", "d": "malformed", "e": "empty", "f": "ok",
-        "g": "ok", "h": "malformed", "i": "malformed", "j": "malformed", "k": "ok"}
+        "g": "ok", "h": "malformed", "i": "malformed", "j": "malformed", "k": "ok", "l": "ok"}
     assert got["f"].text == "Částka je vysoká." and got["g"].n_attempts == 2 and got["a"].text is None
 
 
@@ -87,8 +99,8 @@ def test_backend_failures_keep_rows_and_calls_are_recorded_once(spark, scratch):
         return 200, json.dumps({"choices": [{"message": {"content": "Vysvětlení."}}]})
 
     new = ex.call_backend(prompts, backend)
-    path = versioned.write_version(new, f"{scratch}/replies")
-    rec = spark.read.schema(ex.REPLY_SCHEMA).parquet(path)
+    new.write.parquet(f"{scratch}/replies")
+    rec = spark.read.schema(ex.REPLY_SCHEMA).parquet(f"{scratch}/replies")
     status = {r.invoice_id: r.status for r in ex.enrich(rec).collect()}
     assert status == {"a": "unreachable", "b": "malformed", "c": "empty", "d": "ok"}
     again = ex.call_backend(prompts, backend, recorded=rec)

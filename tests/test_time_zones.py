@@ -40,7 +40,7 @@ def test_a_load_of_one_batch_per_run_skips_none(spark, scratch, machine_in_tokyo
     folder = scale_folder("sf0.001")
     while ingest.load_increment(spark, folder, f"{scratch}/load", max_batches=1):
         pass
-    got = ingest.stored_invoices(spark, f"{scratch}/load/current")
+    got = ingest.loaded_invoices(spark, f"{scratch}/load")
     want = Workspace(spark, folder).current
     assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0
 
