@@ -173,6 +173,8 @@ def pack_forest(nodes_pdf: pd.DataFrame, n_features: int | None = None) -> dict:
     right_g[g[inner]] = hi_g[inner]
     leaf_size = pdf["leaf_size"].to_numpy(dtype=float)
     leaf_size = np.where(np.isnan(leaf_size) | (leaf_size < 1), 1.0, leaf_size)
+    rows_g = np.ones(total)
+    rows_g[g] = leaf_size
     h_g[g] = pdf["depth"].to_numpy(dtype=float) + average_path_length(leaf_size)
 
     new_of = np.full(total, -1, dtype=np.int64)
@@ -209,6 +211,7 @@ def pack_forest(nodes_pdf: pd.DataFrame, n_features: int | None = None) -> dict:
         "split": split,
         "child": child,
         "hleaf": np.rint(h_g[olds] * PATH_UNITS).astype(np.int64),
+        "leaf_rows": rows_g[olds],
         "max_depth": int(pdf["depth"].max()),
     }
 

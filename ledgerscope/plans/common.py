@@ -78,13 +78,23 @@ class Workspace:
     def training_features(self, features=config.FEATURES, rounded_round_sum: bool = True) -> DataFrame:
         return add_features(self.training, self.lookups, self.holidays, features, rounded_round_sum)
 
-    def release(self) -> None:
-        """Drop the cached current table and lookups (call once the job's results are written)."""
-        if "current" in self.__dict__:
-            self.__dict__.pop("current").unpersist()
+    def with_training(self, training: DataFrame, split: _dt.date) -> Workspace:
+        """The same tables with other training rows, on which lookups are fitted anew."""
+        other = Workspace(self.spark, self.folder, split, self.current_path)
+        other.__dict__ |= {"current": self.current, "training": training}
+        return other
+
+    def release_lookups(self) -> None:
+        """Drop the cached lookups."""
         if "lookups" in self.__dict__:
             lk = self.__dict__.pop("lookups")
             for df in (lk.vendor_frequency, lk.category_stats, lk.category_index):
                 df.unpersist()
+
+    def release(self) -> None:
+        """Drop the cached current table and lookups (call once the job's results are written)."""
+        if "current" in self.__dict__:
+            self.__dict__.pop("current").unpersist()
+        self.release_lookups()
         for name in ("training", "scoring"):
             self.__dict__.pop(name, None)

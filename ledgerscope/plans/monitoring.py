@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import config
+from ..functions.flags import missing_po
+from ..operators.drift import distribution_distance
 from ..operators.feature_store import stored_features_known_at
 from ..operators.forest import forest_from_tables, score
+from ..operators.invoice_runs import split_bills
 from ..operators.order_stats import group_quantiles
 from ..operators.review import add_flag, review_queue
-from ..session import persist
+from ..operators.similar_names import similar_names
+from ..session import checkpoint, persist
 from ..sources.tables import read_table
 from .common import Workspace
 from .scoring import scored_batch
@@ -102,3 +106,26 @@ def decision_audit(spark: SparkSession, folder: str) -> DataFrame:
         scored = add_flag(score(asked.where(answerable & (F.col("model_version") == name)), forest))
         out = out.unionByName(scored.select(*columns, *nothing))
     return out
+
+
+def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per scoring month and feature, how far its values have moved from those the model was trained on."""
+    ws = Workspace(spark, folder)
+    months = ws.scoring_features().withColumn("month", _month("issued_on"))
+    return distribution_distance(ws.training_features(), months, "month", config.FEATURES)
+
+
+def vendor_aliases(spark: SparkSession, folder: str, max_edits: int = 2) -> DataFrame:
+    """Vendors whose names differ by a typing error or two, with their invoices and first days."""
+    vendors = checkpoint(Workspace(spark, folder).merged.groupBy("vendor_key").agg(
+        F.count("*").alias("n_invoices"), F.min("issued_on").alias("first_issued_on")))
+    others = vendors.select(*(F.col(c).alias(f"other_{c}") for c in vendors.columns))
+    pairs = similar_names(vendors.select("vendor_key"), max_edits).select(
+        F.col("a").alias("vendor_key"), F.col("b").alias("other_vendor_key"), "edits")
+    return pairs.join(vendors, "vendor_key").join(others, "other_vendor_key").select(
+        "vendor_key", "other_vendor_key", "edits", "n_invoices", "other_n_invoices", "first_issued_on", "other_first_issued_on")
+
+
+def split_invoices(spark: SparkSession, folder: str, limit: float = config.HIGH_AMOUNT) -> DataFrame:
+    """Invoices without a purchase order that a vendor may have split to stay under the amount that needs one."""
+    return split_bills(Workspace(spark, folder).merged.where(missing_po() == 1), limit)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from .. import config
 from ..functions.reasons import split_reasons
+from ..operators.attribution import attribute
 from ..operators.forest import Forest, forest_from_tables, score
 from ..operators.quantiles import exact_quantile
 from ..operators.review import QUEUE_COLUMNS, add_flag, add_reasons, review_queue as rank_queue, top_k
@@ -167,3 +168,9 @@ def duplicate_review(spark: SparkSession, folder: str) -> DataFrame:
     out = dups.join(queue.select("invoice_id", "rank", "anomaly_score", "reason"), "invoice_id")
     return out.select("invoice_id", "previous_invoice_id", "vendor", "amount_czk", "days_apart", "rank",
                       "anomaly_score", "reason").orderBy("rank")
+
+
+def score_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each feature adds to the anomaly score of every scoring invoice, under the newest model."""
+    ws = Workspace(spark, folder)
+    return attribute(ws.scoring_features(), ws.newest_forest())
