@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as _dt
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import config
 from ..functions.flags import missing_po
+from ..functions.reasons import CODES, COMBINED_SIGNALS, split_reasons
+from ..operators.digit_test import DIGITS, even_digits_p
 from ..operators.drift import distribution_distance
 from ..operators.feature_store import stored_features_known_at
 from ..operators.forest import forest_from_tables, score
 from ..operators.invoice_runs import split_bills
+from ..operators.lookups import Lookups, fit_category_index
+from ..operators.monthly_lookups import category_stats_by_month, vendor_counts_by_month, version_changes
 from ..operators.order_stats import group_quantiles
-from ..operators.review import add_flag, review_queue
+from ..operators.review import add_flag, add_reasons, review_queue
 from ..operators.similar_names import similar_names
-from ..session import checkpoint, persist
+from ..session import checkpoint, new_work_dir, persist, ship_code
+from ..sources.parts import write_parts
 from ..sources.tables import read_table
 from .common import Workspace
 from .scoring import scored_batch
@@ -129,3 +136,69 @@ def vendor_aliases(spark: SparkSession, folder: str, max_edits: int = 2) -> Data
 def split_invoices(spark: SparkSession, folder: str, limit: float = config.HIGH_AMOUNT) -> DataFrame:
     """Invoices without a purchase order that a vendor may have split to stay under the amount that needs one."""
     return split_bills(Workspace(spark, folder).merged.where(missing_po() == 1), limit)
+
+
+def vendor_digit_test(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vendor, whether the last digits of its whole amounts are spread as evenly as genuine ones."""
+    ship_code(spark)
+    amounts = Workspace(spark, folder).merged.where("amount_czk > 0")
+    digits = amounts.groupBy("vendor_key", (F.floor("amount_czk") % DIGITS).alias("digit")).agg(F.count("*").alias("n"))
+    counts = digits.groupBy("vendor_key").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("squares"))
+    return counts.select("vendor_key", "n", (F.lit(DIGITS) * F.col("squares") / F.col("n") - F.col("n")).alias("chi_square"),
+                         even_digits_p(F.col("n"), F.col("squares")).alias("p_value"))
+
+
+def reason_yield(spark: SparkSession, folder: str) -> DataFrame:
+    """Per reason code, how many invoices it puts forward and how many of them reviewers confirmed."""
+    rows = add_reasons(Workspace(spark, folder).scoring_features()).select("is_anomaly", split_reasons("reason").alias("codes"))
+    confirmed = F.col("is_anomaly") == 1
+    found = rows.select("is_anomaly", (F.size("codes") == 1).alias("alone"), F.explode("codes").alias("code")).groupBy("code").agg(
+        F.count("*").alias("n_invoices"), F.count("is_anomaly").alias("n_reviewed"), F.count_if(confirmed).alias("n_confirmed"),
+        F.count_if(confirmed & F.col("alone")).alias("n_confirmed_alone"))
+    codes = spark.createDataFrame([(c,) for c in (*CODES, COMBINED_SIGNALS)], "code string")
+    total = F.broadcast(rows.agg(F.count_if(confirmed).alias("total")))
+    counted = codes.join(found, "code", "left").fillna(0).join(total)
+    return counted.select("code", "n_invoices", "n_reviewed", "n_confirmed", "n_confirmed_alone",
+                          (F.col("n_confirmed") / F.nullif("n_reviewed", F.lit(0))).alias("confirmed_share"),
+                          (F.col("n_confirmed") / F.nullif("total", F.lit(0))).alias("found_share"))
+
+
+def missing_recurring(spark: SparkSession, folder: str, months: int = 6) -> DataFrame:
+    """Bills that failed to arrive: a vendor that billed a cost centre for ``months`` months in a row, then skipped one."""
+    invoices = persist(Workspace(spark, folder).merged.select("invoice_id", "vendor_key", "cost_center", "issued_on", "amount_czk"))
+    key = ["vendor_key", "cost_center"]
+    number = (F.year("issued_on") * 12 + F.month("issued_on")).alias("at")
+    by_month = invoices.where("cost_center is not null").groupBy(*key, number).agg(
+        F.count("*").alias("n"), F.max("issued_on").alias("last_issued_on"))
+    latest = invoices.agg(F.max(number)).first()[0]
+    series = Window.partitionBy(*key).orderBy("at")
+    before = series.rangeBetween(1 - months, 0)
+    gaps = by_month.select(*key, "at", "last_issued_on", F.lead("at").over(series).alias("next"), F.count("*").over(before).alias("billed"),
+                           F.sum("n").over(before).alias("n_invoices"))
+    skipped = gaps.where((F.col("billed") == months) & (F.coalesce("next", F.lit(latest)) > F.col("at") + 1) & (F.col("at") + 1 < latest))
+    found = checkpoint(skipped.select(*key, F.add_months(F.trunc("last_issued_on", "month"), 1).alias("month"), "last_issued_on", "n_invoices"))
+    own = invoices.where("amount_czk is not null").join(found.select(*key, "month"), key).where(
+        (F.col("issued_on") < F.col("month")) & (F.col("issued_on") >= F.add_months("month", -months)))
+    usual = group_quantiles(own, [*key, "month"], "amount_czk", "invoice_id", {"usual_amount": 0.5})
+    invoices.unpersist()
+    return found.join(usual, [*key, "month"], "left")
+
+
+def lookup_refresh(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Category statistics at every month end as deliveries came in, each month stored as a version for scoring.
+
+    ``out_dir`` holds the tables ``category_stats`` and ``vendor_frequency``, one part per month.
+    """
+    out_dir = out_dir or new_work_dir(spark, "lookup_refresh")
+    changes = persist(version_changes(read_table(spark, folder, "invoices")))
+    for name, rows in (("category_stats", category_stats_by_month(changes)), ("vendor_frequency", vendor_counts_by_month(changes))):
+        write_parts(rows, f"{out_dir}/{name}", ["month"])
+    changes.unpersist()
+    return spark.read.parquet(f"{out_dir}/category_stats").select("month", "category", "n", "mean", "std")
+
+
+def lookups_of_month(spark: SparkSession, out_dir: str, month: _dt.date) -> Lookups:
+    """The lookups that ``lookup_refresh`` stored for a month, as features use them."""
+    stats, vendors = (spark.read.parquet(f"{out_dir}/{name}").where(F.col("month") == F.lit(month)).drop("month")
+                      for name in ("category_stats", "vendor_frequency"))
+    return Lookups(vendors, stats.select("category", "mean", "std"), fit_category_index(stats.withColumnRenamed("category", "category_key")))

@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from ledgerscope import config
 from ledgerscope.operators.attribution import attribute, expected_lengths, path_contributions
+from ledgerscope.operators.digit_test import EXACT_UPTO, p_value, upper_tail
 from ledgerscope.operators.drift import distribution_distance
+from ledgerscope.operators.current import current_invoices
+from ledgerscope.operators.features import add_features
 from ledgerscope.operators.forest import Forest, collect_forest, mean_path_length
 from ledgerscope.operators.invoice_runs import split_bills
 from ledgerscope.operators.similar_names import shortened_forms, similar_names
@@ -165,3 +168,32 @@ def test_later_months_never_change_an_earlier_model(spark, scratch):
         assert r["n_train_flagged"] <= -(-3 * r["n_train"] // 100)
         assert r["n_eval"] == own["is_anomaly"].notna().sum() and r["n_positives"] == (own["is_anomaly"] == 1).sum()
         assert 0 < r["n_positives"] < r["n_eval"] or r["roc_auc"] == r["average_precision"] == 0.0
+
+
+def test_p_values_of_even_digits(spark):
+    assert p_value(2, 4) == pytest.approx(0.1) and p_value(1, 1) == pytest.approx(1.0)
+    counts = np.random.default_rng(0).multinomial(EXACT_UPTO, [0.1] * 10, size=200_000)
+    squares = (counts**2).sum(axis=1)
+    for s in range(380, 620, 20):
+        assert abs(p_value(EXACT_UPTO, s) - (squares >= s).mean()) < 0.005
+        # just as good where the chi-square distribution takes over
+        assert abs(upper_tail(10 * (s - 1) / EXACT_UPTO - EXACT_UPTO) - p_value(EXACT_UPTO, s)) < 0.01
+    folder = scale_folder("odd")
+    amounts = Workspace(spark, folder).merged.where("amount_czk > 0").select("vendor_key", "amount_czk").toPandas()
+    want = amounts.assign(digit=amounts["amount_czk"].astype("int64") % 10).groupby("vendor_key")["digit"].value_counts().unstack(fill_value=0)
+    got = {r["vendor_key"]: r for r in monitoring.vendor_digit_test(spark, folder).collect()}
+    assert set(got) == set(want.index)
+    for vendor, row in want.iterrows():
+        n = row.sum()
+        assert got[vendor]["n"] == n and got[vendor]["chi_square"] == pytest.approx(((row - n / 10) ** 2).sum() / (n / 10) + (10 - len(row)) * n / 10, abs=1e-9)
+
+
+def test_stored_lookups_of_a_month_serve_features(spark, scratch):
+    folder = scale_folder("sf0.001")
+    monitoring.lookup_refresh(spark, folder, scratch)
+    ws = Workspace(spark, folder)
+    lookups = monitoring.lookups_of_month(spark, scratch, dt.date(2026, 1, 1))
+    assert add_features(ws.scoring, lookups, ws.holidays).count() == ws.scoring.count()
+    known = current_invoices(ws.invoices.where("ingested_at < timestamp'2026-02-01 00:00:00'"))
+    want = {tuple(r) for r in known.groupBy("vendor_key").count().collect()}
+    assert {(r["vendor_key"], r["n"]) for r in lookups.vendor_frequency.collect()} == want
