@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import config
+from .order_stats import last_of_earlier_days
 
 FEATURE_TYPES_SERVED = {
     "log_amount": "float",
@@ -74,19 +75,15 @@ def point_in_time(requests: DataFrame, log: DataFrame, ttl_days: int = config.FE
     """For each request, the latest version at or before its time and at most ``ttl_days`` old.
 
     An as-of join without pairing requests with versions: requests and
-    versions are put in one table, ordered by time within (key, period of
-    ``ttl_days``), and each request takes the last version before it. A version
-    more than one period back is always too old, so a request with nothing
-    earlier in its own period takes the last version of the previous period,
-    read from a per-(key, period) aggregate. Equal times count as "at or
+    versions are put in one table, ordered by time within each key and day, and
+    each request takes the last version before it. A request with nothing earlier
+    on its own day takes the last version of an earlier day. So a key with many
+    requests spreads over many tasks. Equal times count as "at or
     before"; among versions with equal event time the greatest created_at wins, then
     the greatest values in column order.
     """
     span = int(ttl_days) * 86400
 
-    def period(ts: F.Column) -> F.Column:
-        return F.floor(F.unix_seconds(ts) / span).cast("long")
-
     val = F.struct("event_timestamp", "created_at", *names)
     versions = log.select(
         "invoice_id",
@@ -104,12 +101,10 @@ def point_in_time(requests: DataFrame, log: DataFrame, ttl_days: int = config.FE
         "request_ts",
         F.lit(None).cast(versions.schema["_v"].dataType).alias("_v"),
     )
-    both = versions.unionByName(reqs).withColumn("_p", period(F.col("_t")))
+    both = versions.unionByName(reqs).withColumn("_p", F.floor(F.unix_seconds("_t") / 86400).cast("long"))
     w = Window.partitionBy("invoice_id", "_p").orderBy("_t", "_kind", "_v").rowsBetween(Window.unboundedPreceding, 0)
     asof = both.withColumn("_best", F.last("_v", ignorenulls=True).over(w)).filter(F.col("_kind") == 1)
-    carry = log.groupBy("invoice_id", period(F.col("event_timestamp")).alias("_p")).agg(F.max(val).alias("_prev"))
-    carry = carry.withColumn("_p", F.col("_p") + 1)
-    asof = asof.join(carry, ["invoice_id", "_p"], "left")
+    asof = asof.join(last_of_earlier_days(both, ["invoice_id"], "_p", F.col("_v")), ["invoice_id", "_p"])
     best = F.coalesce(F.col("_best"), F.col("_prev"))
     # days of 24 hours, so that no change of the clocks moves the limit
     fresh = F.unix_micros(best.event_timestamp) >= F.unix_micros("request_ts") - F.lit(span * 1_000_000)

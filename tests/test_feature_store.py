@@ -42,6 +42,24 @@ def test_point_in_time_ttl_boundaries(spark):
     assert got[5].log_amount is None
 
 
+def test_requests_of_one_invoice_spread_over_many_tasks(spark):
+    t0 = dt.datetime(2025, 1, 1, tzinfo=UTC)
+    log = log_rows(spark, [("hot", t0 + dt.timedelta(days=3 * i, hours=5), t0, i) for i in range(100)])
+    reqs = spark.range(30_000).select(F.col("id").alias("request_id"), F.lit("hot").alias("invoice_id"),
+                                      F.timestamp_seconds(F.lit(int(t0.timestamp())) + F.col("id") * 864).alias("request_ts"))
+    partitions = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(partitions, "false")
+    try:
+        got = fs.point_in_time(reqs, log).withColumn("task", F.spark_partition_id())
+        share = got.groupBy("task").count().agg(F.max("count")).first()[0] / 30_000
+        assert share < 0.3  # of 8 tasks
+    finally:
+        spark.conf.unset(partitions)
+    for r in got.where("request_id % 997 = 0").collect():
+        age = r["request_id"] * 864 / 86400 - 5 / 24
+        assert r["log_amount"] == (min(99, age // 3) if age >= 0 else None)
+
+
 def test_snapshot_keeps_newest_event_and_is_idempotent(spark, scratch):
     t0 = dt.datetime(2025, 1, 1, tzinfo=UTC)
     later = t0 + dt.timedelta(days=10)
