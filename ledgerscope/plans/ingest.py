@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.keys import vendor_key
+from ..operators.batch_sizes import check_batch_sizes
 from ..operators.current import current_invoices
-from ..session import new_work_dir
+from ..session import checkpoint, new_work_dir
 from ..sources.parts import read_parts, write_parts
 from ..sources.schemas import INVOICES
 from ..sources.tables import read_table
@@ -129,6 +130,21 @@ def invoice_incremental_load(spark: SparkSession, folder: str, state_dir: str |
     return loaded_invoices(spark, state_dir)
 
 
+def batch_size_check(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Hold back delivery batches that seem to have arrived cut off, and stage the others.
+
+    ``out_dir/rows`` gets the rows of every batch, with those of held batches in the part
+    ``status=held``, apart from ``status=staged``.
+    """
+    out_dir = out_dir or new_work_dir(spark, "batch_size_check")
+    invoices = read_table(spark, folder, "invoices")
+    checked = checkpoint(check_batch_sizes(read_table(spark, folder, "load_batches"), read_table(spark, folder, "batch_senders"), invoices))
+    status = F.when(F.col("hold_reason").isNull(), "staged").otherwise("held")
+    rows = invoices.join(checked.select("batch_id", status.alias("status")), "batch_id")
+    write_parts(rows.select(*INVOICES.names, "status"), f"{out_dir}/rows", ["status"])
+    return checked
+
+
 def table_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Row count, distinct ids, distinct raw vendor strings, distinct vendor keys, null amounts."""
     inv = read_table(spark, folder, "invoices")

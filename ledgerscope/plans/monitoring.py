@@ -19,6 +19,7 @@ from ..operators.lookups import Lookups, fit_category_index
 from ..operators.monthly_lookups import category_stats_by_month, vendor_counts_by_month, version_changes
 from ..operators.order_stats import group_quantiles
 from ..operators.review import add_flag, add_reasons, review_queue
+from ..operators.rings import suspicion
 from ..operators.similar_names import similar_names
 from ..session import checkpoint, new_work_dir, persist, ship_code
 from ..sources.parts import write_parts
@@ -202,3 +203,8 @@ def lookups_of_month(spark: SparkSession, out_dir: str, month: _dt.date) -> Look
     stats, vendors = (spark.read.parquet(f"{out_dir}/{name}").where(F.col("month") == F.lit(month)).drop("month")
                       for name in ("category_stats", "vendor_frequency"))
     return Lookups(vendors, stats.select("category", "mean", "std"), fit_category_index(stats.withColumnRenamed("category", "category_key")))
+
+
+def approver_rings(spark: SparkSession, folder: str) -> DataFrame:
+    """How closely shared approvals tie each approver and vendor to confirmed anomalies, beyond their size."""
+    return suspicion(Workspace(spark, folder).merged)

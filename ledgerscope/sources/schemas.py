@@ -56,6 +56,8 @@ LOAD_BATCHES = T.StructType(
     ]
 )
 
+BATCH_SENDERS = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("sender", T.StringType())])
+
 HOLIDAYS = T.StructType(
     [
         T.StructField("day", T.DateType()),
@@ -139,6 +141,7 @@ TABLES = {
     "csv_lines": CSV_LINES,
     "invoices": INVOICES,
     "load_batches": LOAD_BATCHES,
+    "batch_senders": BATCH_SENDERS,
     "holidays": HOLIDAYS,
     "feature_log": FEATURE_LOG,
     "feature_requests": FEATURE_REQUESTS,

@@ -18,6 +18,7 @@ from ledgerscope.operators.current import current_invoices
 from ledgerscope.operators.features import add_features
 from ledgerscope.operators.forest import Forest, collect_forest, mean_path_length
 from ledgerscope.operators.invoice_runs import split_bills
+from ledgerscope.operators.rings import suspicion
 from ledgerscope.operators.similar_names import shortened_forms, similar_names
 from ledgerscope.plans import monitoring, scoring, training
 from ledgerscope.plans.common import Workspace
@@ -197,3 +198,25 @@ def test_stored_lookups_of_a_month_serve_features(spark, scratch):
     known = current_invoices(ws.invoices.where("ingested_at < timestamp'2026-02-01 00:00:00'"))
     want = {tuple(r) for r in known.groupBy("vendor_key").count().collect()}
     assert {(r["vendor_key"], r["n"]) for r in lookups.vendor_frequency.collect()} == want
+
+
+def test_suspicion_solves_its_equations(spark):
+    rng = random.Random(5)
+    rows = [(f"a{rng.randint(0, 5)}", f"v{rng.randint(0, 30)}", int(rng.random() < 0.1)) for _ in range(300)]
+    rows += [("alone", "apart", 0), ("a1", "a1", None)]
+    got = {(r["node_kind"], r["node"]): r for r in suspicion(spark.createDataFrame(rows, "approver string, vendor_key string, is_anomaly int")).collect()}
+    nodes = sorted(got)
+    at = {n: i for i, n in enumerate(nodes)}
+    shared, confirmed = np.zeros((len(nodes), len(nodes))), np.zeros(len(nodes))
+    for approver, vendor, label in rows:
+        i, j = at["approver", approver], at["vendor", vendor]
+        shared[i, j] += 1
+        shared[j, i] += 1
+        confirmed[[i, j]] += label == 1
+    size = shared.sum(axis=0)
+    want = np.linalg.solve(np.eye(len(nodes)) - 0.85 * shared / size, 0.15 * confirmed / confirmed.sum())
+    assert np.allclose([got[n]["suspicion"] for n in nodes], want, rtol=1e-6, atol=0)
+    assert np.allclose([got[n]["lift"] for n in nodes], want / size * size.sum(), rtol=1e-6, atol=0)
+    assert got["vendor", "apart"]["suspicion"] == 0 and [got[n]["n_confirmed"] for n in nodes] == confirmed.tolist()
+    clean = suspicion(spark.createDataFrame([("a", "v", 0)], "approver string, vendor_key string, is_anomaly int")).collect()
+    assert [(r["suspicion"], r["lift"]) for r in clean] == [(None, None)] * 2
