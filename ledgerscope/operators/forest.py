@@ -17,6 +17,7 @@ from typing import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -248,10 +249,11 @@ def collect_forest(forest: Forest) -> dict:
     return pack_forest(nodes, len(forest.feature_names))
 
 
-def score(df: DataFrame, forest: Forest, packed: dict | None = None) -> DataFrame:
+def score(df: DataFrame, forest: Forest, packed: dict | Broadcast | None = None) -> DataFrame:
     """Add ``raw_score`` and ``anomaly_score`` (raw minus the stored cut-off).
 
-    ``df`` must carry the model's feature columns. Scaling stays in JVM
+    ``packed`` is the forest as arrays, where the caller has them; if they are broadcast
+    already, several uses share one copy. ``df`` must carry the model's feature columns. Scaling stays in JVM
     expressions; only the scaled feature values cross to Python, in Arrow
     batches.
     """
@@ -259,7 +261,7 @@ def score(df: DataFrame, forest: Forest, packed: dict | None = None) -> DataFram
     spark = df.sparkSession
     ship_code(spark)
     packed = packed if packed is not None else collect_forest(forest)
-    bc = spark.sparkContext.broadcast(packed)
+    bc = packed if isinstance(packed, Broadcast) else spark.sparkContext.broadcast(packed)
     cn = float(average_path_length(forest.max_samples))
     k = len(forest.feature_names)
 
@@ -378,22 +380,6 @@ def fit_trees(samples: DataFrame, feature_cols: Sequence[str], max_samples: int,
     return samples.select("tree_id", key, *cols).groupBy("tree_id").applyInPandas(grow, schema=TREE_NODES)
 
 
-def _node_records(pdf: pd.DataFrame) -> list[tuple]:
-    """Plain Python rows of a node table (ints as int, missing values as None)."""
-    out = []
-    for rec in pdf[[f.name for f in TREE_NODES.fields]].itertuples(index=False, name=None):
-        row = []
-        for f, v in zip(TREE_NODES.fields, rec):
-            if v is None or (isinstance(v, float) and math.isnan(v)) or v is pd.NA:
-                row.append(None)
-            elif isinstance(f.dataType, T.IntegerType):
-                row.append(int(v))
-            else:
-                row.append(float(v))
-        out.append(tuple(row))
-    return out
-
-
 def fit_forest(scaled: DataFrame, feature_names: Sequence[str], mean: Sequence[float], std: Sequence[float],
                n_trees: int = config.N_TREES, max_samples: int = config.MAX_SAMPLES,
                contamination: float = config.CONTAMINATION, seed: int = config.SEED,
@@ -410,9 +396,8 @@ def fit_forest(scaled: DataFrame, feature_names: Sequence[str], mean: Sequence[f
         raise ValueError("no training rows")
     psi = min(max_samples, n)
     samples = sample_trees(scaled.select(key, *cols), n_trees, max_samples, seed, key, n_rows=n)
-    nodes_pdf = fit_trees(samples, cols, psi, seed, key).toPandas()
+    trees = fit_trees(samples, cols, psi, seed, key).toArrow()
     samples.unpersist()
-    nodes = spark.createDataFrame(_node_records(nodes_pdf), schema=TREE_NODES)
     forest = Forest(
         version=version,
         feature_names=list(feature_names),
@@ -422,7 +407,7 @@ def fit_forest(scaled: DataFrame, feature_names: Sequence[str], mean: Sequence[f
         max_samples=psi,
         contamination=contamination,
         score_offset=None,
-        nodes=nodes,
+        nodes=spark.createDataFrame(trees, schema=TREE_NODES),
     )
-    forest.extra["packed"] = pack_forest(nodes_pdf)
+    forest.extra["packed"] = spark.sparkContext.broadcast(pack_forest(trees.to_pandas()))
     return forest
