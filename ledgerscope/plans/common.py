@@ -53,8 +53,8 @@ class Workspace:
 
     @cached_property
     def current(self) -> DataFrame:
-        """The current table, cached, for jobs that read it for both training and scoring rows."""
-        return persist(self.merged)
+        """The current table for jobs that read it several times: cached, unless it is read from a stored one."""
+        return persist(self.merged) if self.current_path is None else self.merged
 
     @cached_property
     def training(self) -> DataFrame:
