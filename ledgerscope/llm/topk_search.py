@@ -17,7 +17,8 @@ from pyspark.sql.window import Window
 from ..session import checkpoint, ship_code
 from .vectors import block_count, matrix, spread, usable
 
-BLOCK_ROWS = 4096
+BLOCK_BYTES = 16 << 20
+TILE_SCORES = 1 << 20
 BINS = 1024
 _EXACT = float(1 << 53)
 
@@ -62,15 +63,22 @@ def _reaching(key: tuple, queries: pa.Table, candidates: pa.Table, k: int) -> pa
                      "score": pa.array(scores[row, column])})
 
 
+def _in_tiles(step, key: tuple, queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
+    """Apply ``step`` to a few queries of a block at a time, so that only about ``TILE_SCORES`` scores are held."""
+    rows = max(1, TILE_SCORES // max(1, len(candidates)))
+    return pa.concat_tables(step(key, queries.slice(begin, rows), candidates, k) for begin in range(0, max(1, len(queries)), rows))
+
+
 def exact_top_k(vectors: DataFrame, is_query, k: int, scale: float = 1.0, id_col: str = "vec_id",
-                vector_col: str = "embedding", block_rows: int = BLOCK_ROWS) -> DataFrame:
+                vector_col: str = "embedding", block_rows: int | None = None) -> DataFrame:
     """The ``k`` candidates with the highest inner product for each query, all if there are fewer.
 
     Each component ``x`` counts as ``floor(scale * x)``. ``is_query`` selects the queries
     among the rows of ``vectors``; every other row is a candidate, and so are the other
     queries. Vectors that are null, empty or have null or non-finite components take no
     part, and vectors are compared with those of their length. Ids must be whole numbers;
-    a repeated id is a candidate each time.
+    a repeated id is a candidate each time. Blocks hold ``block_rows`` vectors, by default as
+    many as fit ``BLOCK_BYTES``.
 
     Returns ``query_id``, ``rank`` (from 1), ``candidate_id`` and ``score``. Scores must fit
     a 64-bit integer.
@@ -81,7 +89,8 @@ def exact_top_k(vectors: DataFrame, is_query, k: int, scale: float = 1.0, id_col
         F.col(id_col).cast("long").alias("id"), is_query.alias("is_query"), whole.alias("v"), F.size(vector_col).alias("dim")))
     queries = candidates.where("is_query").select("id", "v", "dim").dropDuplicates(["id"])
     norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda total, x: total + x * x))
-    n, n_queries, longest = candidates.agg(F.count("*"), F.count_if("is_query"), F.max(norm)).first()
+    n, n_queries, longest, dim = candidates.agg(F.count("*"), F.count_if("is_query"), F.max(norm), F.max("dim")).first()
+    block_rows = block_rows or max(1, BLOCK_BYTES // (8 * (dim or 1)))
     n_blocks, n_query_blocks = block_count(n, block_rows), block_count(n_queries, block_rows)
     bound = int(min((longest or 0.0) ** 2 + 1, float(1 << 61)))  # no inner product is larger
     dealt = spread(candidates.select("id", "v", "dim"), "block", n_blocks, "query_block", n_query_blocks)
@@ -90,7 +99,7 @@ def exact_top_k(vectors: DataFrame, is_query, k: int, scale: float = 1.0, id_col
     def against_all(ranged: DataFrame, step, schema: str) -> DataFrame:
         asked = spread(ranged, "query_block", n_query_blocks, "block", n_blocks)
         return (asked.groupBy("dim", "query_block", "block")
-                .cogroup(blocks).applyInArrow(lambda key, q, c: step(key, q, c, k), schema))
+                .cogroup(blocks).applyInArrow(lambda key, q, c: _in_tiles(step, key, q, c, k), schema))
 
     ranged = queries.withColumns({"low": F.lit(-bound), "width": F.lit(2 * bound // BINS + 1)})
     from_top = Window.partitionBy("id").orderBy(F.desc("bin"))
