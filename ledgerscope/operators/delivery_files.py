@@ -38,7 +38,7 @@ def parse_deliveries(lines: DataFrame) -> DataFrame:
             .withColumn("fields", split_fields(F.col("line"))))
     fits = F.coalesce(F.size("fields") == F.size("names"), F.lit(False)) & F.col("names").isNotNull() & F.col("fields").isNotNull()
     place = {c: F.array_position("names", F.lit(c)).cast("int") for c in FILE_COLUMNS}
-    values = rows.select("file_id", "line", fits.alias("fits"), *(
+    values = rows.select("file_id", "line_no", "line", fits.alias("fits"), *(
         F.when(fits & (place[c] > 0), F.nullif(F.get("fields", place[c] - 1), F.lit(""))).alias(c) for c in FILE_COLUMNS))
 
     def wrong_day(name: str) -> Column:
@@ -51,5 +51,12 @@ def parse_deliveries(lines: DataFrame) -> DataFrame:
     judged = values.withColumn("reason", reason)
     good = F.col("reason").isNull()
     return judged.select(
-        F.col("file_id").alias("batch_id"), "reason", F.when(~good, F.col("line")).alias("bad_line"),
+        F.col("file_id").alias("batch_id"), "line_no", "reason", F.when(~good, F.col("line")).alias("bad_line"),
         *(F.when(good, F.col(c).try_cast(INVOICE_FILE[c].dataType)).alias(c) for c in FILE_COLUMNS))
+
+
+def newest_lines(parsed: DataFrame) -> DataFrame:
+    """One row for each invoice of the good lines: that of the greatest file, then line number."""
+    rest = [c for c in FILE_COLUMNS if c != "invoice_id"]
+    best = F.max(F.struct("batch_id", "line_no", *rest)).alias("_v")
+    return parsed.where("reason is null").groupBy("invoice_id").agg(best).select("invoice_id", "_v.batch_id", *(f"_v.{c}" for c in rest))
