@@ -122,23 +122,37 @@ class LanguageModel:
         return CHUNK_CHARS * 64 // max(64, len(self.languages))
 
 
-def _best_path(scores: np.ndarray, penalty: float) -> np.ndarray:
-    """Viterbi over one text: the language of each word, every switch costing ``penalty``."""
+def _forward(scores: np.ndarray, penalty: float, value: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Viterbi over some words after paths worth ``value``.
+
+    Per word the best language before it and which languages are reached by a switch from that
+    one; then the worth of the best path to each language.
+    """
     n = scores.shape[1]
     switched = np.empty((n, len(scores)), dtype=bool)
     tops = np.empty(n, dtype=np.int64)
-    value = scores[:, 0].astype(np.float64)
-    for t in range(1, n):
+    for t in range(n):
         top = tops[t] = int(value.argmax())
         switched[t] = value[top] - penalty > value
         value = np.where(switched[t], value[top] - penalty, value) + scores[:, t]
-    path = np.empty(n, dtype=np.int64)
-    path[-1] = value.argmax()
-    for t in range(n - 1, 0, -1):
+    return tops, switched, value
+
+
+def _trace_back(tops: np.ndarray, switched: np.ndarray, last: int) -> np.ndarray:
+    """The language of each word on the path that ends in ``last``."""
+    path = np.empty(len(tops), dtype=np.int64)
+    path[-1] = last
+    for t in range(len(tops) - 1, 0, -1):
         path[t - 1] = tops[t] if switched[t, path[t]] else path[t]
     return path
 
 
+def _best_path(scores: np.ndarray, penalty: float) -> np.ndarray:
+    """Viterbi over one text: the language of each word, every switch costing ``penalty``."""
+    tops, switched, value = _forward(scores, penalty, np.zeros(len(scores)))
+    return _trace_back(tops, switched, int(value.argmax()))
+
+
 def label_words(scores: np.ndarray, penalty: float) -> np.ndarray:
     """The best labelling of one text's words.
 
@@ -178,6 +192,79 @@ def identify(texts: list[str | None], model: LanguageModel) -> list[tuple[str, f
     return out
 
 
+def cut_text(text: str, size: int):
+    """Start and stop of consecutive pieces of at most ``size`` characters.
+
+    They end behind a character that is no letter, so that words stay whole; only a run of letters
+    longer than half a piece is cut.
+    """
+    begin = 0
+    while len(text) - begin > size:
+        stop = begin + size
+        while stop > begin + size // 2 and text[stop - 1].isalpha():
+            stop -= 1
+        if stop == begin + size // 2:
+            stop = begin + size
+        yield begin, stop
+        begin = stop
+    yield begin, len(text)
+
+
+def _label_pieces(pieces, n_languages: int, penalty: float):
+    """Viterbi over (start, length, scores) of the words of consecutive pieces.
+
+    Gives start, length and language of words as soon as all paths agree on them. That is soon
+    after any clear evidence, so few words are held at a time.
+    """
+    value, held = np.zeros(n_languages), None
+    for start, length, scores in pieces:
+        tops, switched, value = _forward(scores, penalty, value)
+        new = (tops, switched, start, length)
+        held = new if held is None else [np.concatenate(both) for both in zip(held, new)]
+        agreed = np.flatnonzero(held[1].sum(axis=1) == n_languages - 1)
+        if len(agreed) and agreed[-1] > 0:
+            t = agreed[-1]
+            yield held[2][:t], held[3][:t], _trace_back(held[0][:t], held[1][:t], held[0][t])
+            held = [part[t:].copy() for part in held]
+    yield held[2], held[3], _trace_back(held[0], held[1], int(value.argmax()))
+
+
+def identify_long(text: str, model: LanguageModel, size: int) -> tuple[str, float, list[dict]]:
+    """``identify`` for one text, with no more than ``size`` characters in work at a time."""
+
+    def pieces():
+        for begin, stop in cut_text(text, size):
+            words = find_words([text[begin:stop]])
+            if len(words.first):
+                yield words.start + begin, words.length, model.word_scores(words)
+
+    n = len(model.languages)
+    sums = [scores.sum(axis=1, dtype=np.float64) for _, _, scores in pieces()] if n else []
+    if not sums:
+        return UNKNOWN, 0.0, []
+    best, gain, lowest, most = int(np.sum(sums, axis=0).argmax()), 0.0, 0.0, 0.0
+    for _, _, scores in pieces() if n > 1 else ():  # as in label_words: what leaving the best language could gain
+        gains = gain + np.cumsum(np.delete(scores, best, axis=0).max(axis=0) - scores[best], dtype=np.float64)
+        low = np.minimum.accumulate(np.concatenate(([min(lowest, gain)], gains[:-1])))
+        gain, lowest, most = gains[-1], low[-1], max(most, (gains - low).max())
+    if most <= model.switch_penalty:
+        labelled = ((start, length, np.full(len(start), best)) for start, length, _ in pieces())
+    else:
+        labelled = _label_pieces(pieces(), n, model.switch_penalty)
+    letters, spans = np.zeros(n), []
+    for start, length, path in labelled:
+        letters += np.bincount(path, weights=length, minlength=n)
+        cuts = np.flatnonzero(np.diff(path)) + 1
+        for i, j in zip([0, *cuts], [*cuts, len(path)]):
+            lang, stop = model.languages[path[i]], int(start[j - 1] + length[j - 1])
+            if spans and spans[-1]["lang"] == lang:
+                spans[-1]["stop"] = stop
+            else:
+                spans.append({"start": int(start[i]), "stop": stop, "lang": lang})
+    top = int(letters.argmax())
+    return model.languages[top], float(letters[top] / letters.sum()), spans
+
+
 def chunks(texts: list, size: int = CHUNK_CHARS):
     """Consecutive slices of a batch that hold about ``size`` characters, so working memory stays bounded."""
     begin = held = 0
@@ -195,8 +282,8 @@ def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lan
     """Learn trigram scores from about ``max_docs`` whole labelled texts per language.
 
     The texts are counted where they lie; the driver gets one number per language
-    and trigram bucket it was seen with, and the model holds no others. Rows without text or language are ignored. A model without any
-    labelled row finds no language in any text.
+    and trigram bucket it was seen with, and the model holds no others. Rows without text or
+    language are ignored. A model without any labelled row finds no language in any text.
     """
     ship_code(labelled.sparkSession)
     n_buckets = 1 << BUCKET_BITS
@@ -205,7 +292,7 @@ def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lan
         for pdf in batches:
             for name, part in pdf.groupby("label"):
                 total = np.zeros(n_buckets + N_SCRIPTS, dtype=np.int64)
-                for texts in chunks(part["text"].tolist()):
+                for texts in chunks([t[a:b] for t in part["text"] for a, b in cut_text(t, CHUNK_CHARS)]):
                     words = find_words(texts)
                     total[:n_buckets] += np.bincount(words.buckets, minlength=n_buckets)
                     total[n_buckets:] += np.bincount(words.script, weights=words.length,
@@ -229,11 +316,20 @@ def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lan
 
 
 def language_of(text: Column, model: LanguageModel) -> Column:
-    """``struct(lang, score, spans)`` of a text column; span positions count characters of the text."""
+    """``struct(lang, score, spans)`` of a text column; span positions count characters of the text.
+
+    Null, empty and letterless texts are ``und`` with score 0 and no spans. Very long texts are
+    labelled in pieces, with the same result.
+    """
 
     @F.pandas_udf(RESULT)
     def udf(column: pd.Series) -> pd.DataFrame:
-        rows = [row for part in chunks(column.tolist(), model.chunk_chars()) for row in identify(part, model)]
+        rows, size = [], model.chunk_chars()
+        for part in chunks(column.tolist(), size):
+            if len(part[-1] or "") > size:  # a long text ends its slice
+                rows += [*identify(part[:-1], model), identify_long(part[-1], model, size)]
+            else:
+                rows += identify(part, model)
         return pd.DataFrame(rows, columns=["lang", "score", "spans"])
 
     return udf(text)

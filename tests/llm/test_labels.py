@@ -5,9 +5,10 @@ import time
 from itertools import product
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from ledgerscope.llm.language_id import fit_language_model, label_words, language_of
+from ledgerscope.llm.language_id import cut_text, fit_language_model, identify, identify_long, label_words, language_of
 from ledgerscope.llm.toxicity import (
     SYMBOLS,
     ToxicityModel,
@@ -156,3 +157,26 @@ def test_callers_can_give_words_of_other_languages(spark):
     rows = spark.createDataFrame([("a b", 0)], "text string, toxic int")
     model = fit_toxicity_model(rows, class_words={"threat": "ubiję", "target": "cię"})
     assert model.matched_clauses("Ubiję cię") and not model.matched_clauses("I kill you")
+
+
+def test_long_texts_are_labelled_in_pieces_as_they_would_be_whole(spark):
+    samples = {"en": "the cat and the dog were walking through the garden with their friends", "ru": "кошка и собака гуляли по саду вместе с друзьями",
+               "de": "die Katze und der Hund gingen mit ihren Freunden durch den Garten"}
+    model = fit_language_model(spark.createDataFrame(list(samples.items()) * 3, "lang string, text string"))
+    rng = random.Random(5)
+    texts = [" ".join(rng.choice(samples["en"].split()) for _ in range(900)), "12 + 3; " * 500, "αβγ δεζ " * 300]
+    for longest in (1, 4, 60):  # words of one language in a row
+        words = []
+        while len(words) < 900:
+            own = samples[rng.choice(list(samples))].split()
+            words += [rng.choice(own) for _ in range(rng.randint(1, longest))]
+        texts.append(", ".join(words))
+    for text, whole in zip(texts, identify(texts, model)):
+        for size in (40, 333, 5000):
+            lang, score, spans = identify_long(text, model, size)
+            assert (lang, spans) == (whole[0], whole[2]) and score == pytest.approx(whole[1])
+    assert len(identify(texts[-1:], model)[0][2]) > 5
+    assert list(cut_text("a" * 25, 10)) == [(0, 10), (10, 20), (20, 25)]
+    column = spark.createDataFrame([(1, None), (2, "the dog " * 200_000), (3, samples["ru"])], "n int, text string").coalesce(1)
+    got = [r["f"] for r in column.select("n", language_of(F.col("text"), model).alias("f")).orderBy("n").collect()]
+    assert [r["lang"] for r in got] == ["und", "en", "ru"] and [tuple(s) for s in got[1]["spans"]] == [(0, 1_599_999, "en")]
