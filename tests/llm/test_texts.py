@@ -2,6 +2,7 @@
 
 import math
 import os
+import time
 from collections import defaultdict
 
 import pytest
@@ -145,3 +146,18 @@ def test_full_texts_with_changed_words_keep_their_own_names():
         changed = " ".join("changed" if i % 60 == 59 else word for i, word in enumerate(words))
         longest = max(finder.find(changed), key=lambda m: m["stop"] - m["start"])
         assert longest["licence"] == name and longest["stop"] - longest["start"] > 0.9 * len(changed)
+
+
+def test_fluency_keeps_no_interim_ngrams_on_disk(spark):
+    def held() -> int:
+        blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return sum(blocks.apply(i).length() for i in range(blocks.size()) if blocks.apply(i).getName().startswith("shuffle_"))
+
+    docs = spark.range(300).select(F.col("id").alias("doc_id"), F.concat_ws(" ", F.transform(
+        F.sequence(F.lit(0), F.lit(200)), lambda x: F.pmod(F.xxhash64(x, F.col("id")), F.lit(500)).cast("string"))).alias("text"))
+    before = held()
+    score_fluency(docs)
+    until = time.monotonic() + 20  # files are deleted in the background
+    while held() - before > 100_000 and time.monotonic() < until:
+        time.sleep(0.2)
+    assert held() - before <= 100_000
