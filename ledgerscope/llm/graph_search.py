@@ -5,10 +5,15 @@ search for a new vector proposes its neighbours, and pruning keeps an edge only
 neighbour is much closer to the other end, so the edges point in different directions.
 Reverse edges are added and pruned alike. A query walks every shard's graph with a beam,
 and the best of all shards are ranked by their exact cosine.
+
+Tight clusters have few or no edges between them, so no walk from a single point reaches them
+all. Each walk therefore starts from the nearest of many entry points spread over the shard.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,15 +29,21 @@ DEGREE = 24
 BEAM = 64
 RELAX = 1.44  # squared distances: an edge is dropped if a kept neighbour is 1.2 times closer
 _BATCH = 512
+_STARTS = 16  # entry points that a walk starts from
+
+
+def _squares(vectors: np.ndarray, to: np.ndarray) -> np.ndarray:
+    """Squared distances taken from differences, as a product of unit vectors can't tell very near ones apart."""
+    apart = vectors - to[:, None]
+    return np.einsum("bmd,bmd->bm", apart, apart)
 
 
 def _distances(points: np.ndarray, at: np.ndarray, to: np.ndarray) -> np.ndarray:
-    """Squared distance of unit vectors from each row's ``to`` to its points ``at`` (-1: none)."""
-    found = 2.0 - 2.0 * np.einsum("bmd,bd->bm", points[at], to)
-    return np.where(at >= 0, found, np.inf).astype(np.float32)
+    """Squared distance from each row's ``to`` to its points ``at`` (-1: none)."""
+    return np.where(at >= 0, _squares(points[at], to), np.inf).astype(np.float32)
 
 
-def beam_search(points: np.ndarray, edges: np.ndarray, entry: int, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
+def beam_search(points: np.ndarray, edges: np.ndarray, entries: np.ndarray, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
     """Walk the graph for many queries at once.
 
     Returns the ``beam`` nearest points found for each query, nearest first, and the points
@@ -40,7 +51,8 @@ def beam_search(points: np.ndarray, edges: np.ndarray, entry: int, queries: np.n
     """
     n = len(queries)
     nodes = np.full((n, beam), -1, dtype=np.int32)
-    nodes[:, 0] = entry
+    starts = min(_STARTS, beam, len(entries))
+    nodes[:, :starts] = entries[np.argpartition(-(queries @ points[entries].T), starts - 1, axis=1)[:, :starts]]
     distance = _distances(points, nodes, queries)
     done = nodes < 0
     followed = []
@@ -75,7 +87,7 @@ def prune(points: np.ndarray, own: np.ndarray, candidates: np.ndarray, degree: i
         if not alive.any():
             break
         kept[:, i] = np.where(alive, candidates[row, nearest], -1)
-        between = 2.0 - 2.0 * np.einsum("bmd,bd->bm", vectors, vectors[row, nearest])
+        between = _squares(vectors, vectors[row, nearest])
         distance[RELAX * between <= distance] = np.inf
         distance[row, nearest] = np.inf
     return kept
@@ -98,24 +110,24 @@ def _add_reverse_edges(points: np.ndarray, edges: np.ndarray, sources: np.ndarra
                                      edges.shape[1])
 
 
-def build_graph(points: np.ndarray, degree: int, beam: int, seed: int = 0) -> tuple[np.ndarray, int]:
-    """Edges of each unit vector, and the point where searches enter.
+def build_graph(points: np.ndarray, degree: int, beam: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Edges of each unit vector, and the points where searches enter.
 
     Points come in batches that double in size, so early ones already find neighbours. A
     second round over all points mends what the first ones couldn't know.
     """
-    entry = int(np.argmax(points @ points.mean(axis=0)))
     edges = np.full((len(points), degree), -1, dtype=np.int32)
     order = np.random.default_rng(seed).permutation(len(points)).astype(np.int32)
+    entries = np.sort(order[:math.ceil(8 * math.sqrt(len(points)))])
     for _ in range(2):
         begin, size = 0, 1
         while begin < len(order):
             batch = order[begin:begin + size]
-            nodes, followed = beam_search(points, edges, entry, points[batch], beam)
+            nodes, followed = beam_search(points, edges, entries, points[batch], beam)
             edges[batch] = prune(points, batch, np.concatenate((nodes, followed, edges[batch]), axis=1), degree)
             _add_reverse_edges(points, edges, batch)
             begin, size = begin + size, min(2 * size, _BATCH)
-    return edges, entry
+    return edges, entries
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -144,8 +156,8 @@ def build_index(vectors: DataFrame, keep_copies: int, id_col: str = "vec_id", ve
     def build(key: tuple, shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("id")
         points = _unit(matrix(shard["v"], key[0].as_py())).astype(np.float32)
-        edges, entry = build_graph(points, degree, beam)
-        is_entry = np.arange(len(points)) == entry
+        edges, entries = build_graph(points, degree, beam)
+        is_entry = np.isin(np.arange(len(points)), entries)
         edges = pa.FixedSizeListArray.from_arrays(pa.array(edges.ravel()), degree).cast(pa.list_(pa.int32()))
         return shard.append_column("edges", edges).append_column("entry", pa.array(is_entry))
 
@@ -175,11 +187,11 @@ def nearest(index: DataFrame, queries: DataFrame, k: int, id_col: str = "vec_id"
             vectors, wanted = matrix(shard["v"], dim), matrix(asked["v"], dim)
             points = _unit(vectors).astype(np.float32)
             edges = shard["edges"].combine_chunks().flatten().to_numpy().reshape(len(points), -1)
-            entry = int(np.argmax(shard["entry"].to_numpy()))
+            entries = np.flatnonzero(shard["entry"].to_numpy()).astype(np.int32)
             copies = shard["copies"].to_pylist()
             for begin in range(0, len(wanted), _BATCH):
                 part = wanted[begin:begin + _BATCH]
-                nodes, _ = beam_search(points, edges, entry, _unit(part).astype(np.float32), max(beam, k + 1))
+                nodes, _ = beam_search(points, edges, entries, _unit(part).astype(np.float32), max(beam, k + 1))
                 for query, vector, found in zip(asked["id"][begin:begin + _BATCH].to_pylist(), part, nodes):
                     found = found[found >= 0]
                     near = vectors[found]

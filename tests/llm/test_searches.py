@@ -82,3 +82,14 @@ def test_equal_vectors_rank_by_id(spark):
     df = table(spark, [(i, [1.0, 2.0]) for i in range(20)])
     got = nearest(build_index(df, 4), df.where("vec_id in (0, 9)"), 3)
     assert found(got) == {(0, 1, 1), (0, 2, 2), (0, 3, 3), (9, 1, 0), (9, 2, 1), (9, 3, 2)}
+
+
+def test_graph_search_reaches_every_one_of_many_tight_clusters(spark):
+    rng = np.random.default_rng(3)
+    centres = rng.normal(size=(12, 24))
+    points = centres[np.arange(1200) % 12] + 0.001 * rng.normal(size=(1200, 24))
+    df = table(spark, [(i, v) for i, v in enumerate(points.tolist())])
+    got = nearest(build_index(df, 6), df.where("vec_id % 25 = 0"), 5).collect()
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    fifth = {q: np.sort(np.delete(unit @ unit[q], q))[-5] for q in range(0, 1200, 25)}
+    assert sum(r["score"] >= fifth[r["query_id"]] - 1e-14 for r in got) >= 0.9 * 5 * len(fifth)
