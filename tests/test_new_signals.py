@@ -2,6 +2,7 @@
 
 import datetime as dt
 import itertools
+import math
 import random
 
 import numpy as np
@@ -16,7 +17,7 @@ from ledgerscope.operators.digit_test import EXACT_UPTO, p_value, upper_tail
 from ledgerscope.operators.drift import distribution_distance
 from ledgerscope.operators.current import current_invoices
 from ledgerscope.operators.features import add_features
-from ledgerscope.operators.forest import Forest, collect_forest, mean_path_length
+from ledgerscope.operators.forest import Forest, collect_forest, mean_path_length, score
 from ledgerscope.operators.invoice_runs import split_bills
 from ledgerscope.operators.rings import suspicion
 from ledgerscope.operators.similar_names import shortened_forms, similar_names
@@ -220,3 +221,13 @@ def test_suspicion_solves_its_equations(spark):
     assert got["vendor", "apart"]["suspicion"] == 0 and [got[n]["n_confirmed"] for n in nodes] == confirmed.tolist()
     clean = suspicion(spark.createDataFrame([("a", "v", 0)], "approver string, vendor_key string, is_anomaly int")).collect()
     assert [(r["suspicion"], r["lift"]) for r in clean] == [(None, None)] * 2
+
+
+def test_monthly_retraining_scores_its_training_rows_once(spark, monkeypatch):
+    scored = []
+    monkeypatch.setattr(training, "score", lambda df, *rest: scored.append(df) or score(df, *rest))
+    ws = Workspace(spark, scale_folder("sf0.001"))
+    found = training.retrain_for_month(ws, dt.date(2026, 3, 1))
+    ws.release()
+    assert len(scored) == 2  # the training rows and those of the month
+    assert 0 < found[3] <= math.ceil(0.03 * found[1])
