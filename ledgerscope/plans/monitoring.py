@@ -49,14 +49,45 @@ def approver_review_load(spark: SparkSession, folder: str) -> DataFrame:
         "rank_p10", "rank_median", "rank_p90")
 
 
-def vendor_amount_drift(spark: SparkSession, folder: str) -> DataFrame:
+def vendor_amount_drift(spark: SparkSession, folder: str, most_invoices: int = 200_000) -> DataFrame:
     """Per vendor and month, the median amount against that of the twelve months before.
 
-    A jump is a median at least twice, or at most half, what was usual for the vendor. Every
-    invoice is counted for the twelve months after its own, where the vendor has invoices then.
+    A jump is a median at least twice, or at most half, what was usual for the vendor. The amounts
+    of a vendor are gathered by month, unless it has more than ``most_invoices``.
     """
     invoices = persist(Workspace(spark, folder).merged.where("amount_czk is not null").select(
         "vendor_key", "invoice_id", "amount_czk", _month("issued_on").alias("month")))
+    sizes = invoices.groupBy("vendor_key").agg(F.count("*").alias("size"))
+    large = checkpoint(sizes.where(F.col("size") > most_invoices).select("vendor_key"))
+    if large.isEmpty():
+        medians = _gathered_medians(invoices)
+    else:
+        medians = _gathered_medians(invoices.join(large, "vendor_key", "left_anti")).unionByName(
+            _spread_medians(invoices.join(large, "vendor_key", "left_semi")))
+    times = F.when(F.col("trailing_median") > 0, F.col("amount_median") / F.col("trailing_median"))
+    return medians.withColumn("times_trailing", times).select(
+        "vendor_key", "month", "n", "amount_median", "trailing_n", "trailing_median", "times_trailing",
+        F.coalesce((times >= 2) | (times <= 0.5), F.lit(False)).alias("is_jump"))
+
+
+def _gathered_medians(invoices: DataFrame) -> DataFrame:
+    """Medians per vendor and month, and of the twelve months before, for vendors whose amounts fit one task."""
+    number = F.year("month") * 12 + F.month("month")
+    before = Window.partitionBy("vendor_key").orderBy("at").rangeBetween(-12, -1)
+    amounts = invoices.groupBy("vendor_key", "month").agg(F.collect_list("amount_czk").alias("own")).withColumn("at", number)
+    both = amounts.withColumn("earlier", F.flatten(F.collect_list("own").over(before))).select(
+        "vendor_key", "month", F.array_sort("own").alias("own"), F.array_sort("earlier").alias("earlier"))
+
+    def median(values: str) -> F.Column:
+        n = F.size(values)
+        return 0.5 * F.get(values, F.floor((n - 1) / 2).cast("int")) + 0.5 * F.get(values, F.floor(n / 2).cast("int"))
+
+    return both.select("vendor_key", "month", F.size("own").cast("long").alias("n"), median("own").alias("amount_median"),
+                       F.size("earlier").cast("long").alias("trailing_n"), median("earlier").alias("trailing_median"))
+
+
+def _spread_medians(invoices: DataFrame) -> DataFrame:
+    """The same for vendors of any size: every invoice is counted for the twelve months after its own."""
     key = ["vendor_key", "month"]
     own = persist(invoices.groupBy(*key).agg(F.count("*").alias("n")))
     medians = group_quantiles(invoices, key, "amount_czk", "invoice_id", {"amount_median": 0.5})
@@ -65,10 +96,7 @@ def vendor_amount_drift(spark: SparkSession, folder: str) -> DataFrame:
                       .join(own.select(*key), key, "left_semi"))
     trailing = earlier.groupBy(*key).agg(F.count("*").alias("trailing_n")).join(
         group_quantiles(earlier, key, "amount_czk", "invoice_id", {"trailing_median": 0.5}), key)
-    times = F.when(F.col("trailing_median") > 0, F.col("amount_median") / F.col("trailing_median"))
-    return (own.join(medians, key).join(trailing, key, "left").withColumn("times_trailing", times)
-            .select(*key, "n", "amount_median", F.coalesce("trailing_n", F.lit(0)).alias("trailing_n"), "trailing_median",
-                    "times_trailing", F.coalesce((times >= 2) | (times <= 0.5), F.lit(False)).alias("is_jump")))
+    return own.join(medians, key).join(trailing, key, "left").fillna(0, "trailing_n")
 
 
 def model_rollout_diff(spark: SparkSession, folder: str) -> DataFrame:

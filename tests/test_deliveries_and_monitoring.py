@@ -4,6 +4,7 @@ import csv
 import datetime as dt
 import math
 from collections import defaultdict
+from statistics import median
 
 import numpy as np
 import pytest
@@ -127,3 +128,20 @@ def test_an_audit_names_the_model_in_force(spark):
         answered = known and r["event_timestamp"] is not None
         assert (r["anomaly_score"] is not None) == bool(answered)
         assert r["is_flagged"] == (int(r["anomaly_score"] > 0) if answered else None)
+
+
+@pytest.mark.parametrize("most_invoices", [200_000, 20, 0])
+def test_medians_of_twelve_months_for_vendors_of_any_size(spark, scratch, most_invoices):
+    rows = [(f"I{i}", "big" if i % 4 else "small", dt.date(2024 + i % 24 // 12, 1 + i % 12, 1 + i % 28), float(i * 37 % 101)) for i in range(60)]
+    own = spark.createDataFrame(rows, "invoice_id string, vendor string, issued_on date, amount_czk double")
+    own.withColumns({f.name: F.lit(None).cast(f.dataType) for f in INVOICES if f.name not in own.columns}).write.parquet(f"{scratch}/invoices.parquet")
+    amounts = defaultdict(list)
+    for _, vendor, day, amount in rows:
+        amounts[vendor, day.year * 12 + day.month].append(amount)
+    got = monitoring.vendor_amount_drift(spark, scratch, most_invoices=most_invoices).collect()
+    assert len(got) == len(amounts)
+    for r in got:
+        at = r["month"].year * 12 + r["month"].month
+        before = [x for m in range(at - 12, at) for x in amounts.get((r["vendor_key"], m), [])]
+        assert (r["n"], r["amount_median"]) == (len(amounts[r["vendor_key"], at]), median(amounts[r["vendor_key"], at]))
+        assert (r["trailing_n"], r["trailing_median"]) == (len(before), median(before) if before else None)
