@@ -94,16 +94,19 @@ def _pending_batches(invoices: DataFrame, marks: DataFrame) -> list[Row]:
 
 
 def load_increment(spark: SparkSession, folder: str, state_dir: str, max_batches: int | None = None,
-                   batches_per_commit: int = 100) -> int:
+                   batches_per_commit: int | None = None) -> int:
     """Apply batches past the stored high-water mark in arrival order; return how many.
 
     Each batch is a part of the Parquet data set ``state_dir/deliveries``, and some are
-    written at a time. Once they are, ``state_dir/marks`` gets a mark for each of them. A
+    written at a time: a quarter of those pending, and at least 100, unless ``batches_per_commit``
+    says otherwise, so that many batches don't mean as many reads of the deliveries. Once they
+    are written, ``state_dir/marks`` gets a mark for each of them. A
     stop at any point loses nothing: the next run resumes after the last mark, and a batch
     written again replaces its own part.
     """
     invoices = read_table(spark, folder, "invoices")
     pending = _pending_batches(invoices, read_parts(spark, f"{state_dir}/marks", MARKS))[:max_batches]
+    batches_per_commit = batches_per_commit or max(100, -(-len(pending) // 4))
     for start in range(0, len(pending), batches_per_commit):
         marks = spark.createDataFrame([(r["batch_id"], r["arrived"]) for r in pending[start:start + batches_per_commit]], MARKS)
         rows = invoices.join(F.broadcast(marks.select("batch_id")), "batch_id", "left_semi")

@@ -13,7 +13,7 @@ from ledgerscope.plans import ingest
 from ledgerscope.plans.common import Workspace
 from ledgerscope.sources.csv_io import read_invoice_csv, write_csv
 from ledgerscope.sources.model_store import load_bundle, save_bundle
-from ledgerscope.sources.schemas import INVOICE_FILE
+from ledgerscope.sources.schemas import INVOICE_FILE, INVOICES
 from ledgerscope.operators.forest import score
 from tests.conftest import scale_folder
 
@@ -147,3 +147,14 @@ def test_bundle_round_trip_scores_identically(spark, scratch):
     assert sorted(lookups.vendor_frequency.collect()) == sorted(ws.lookups.vendor_frequency.collect())
     with pytest.raises(ValueError):
         load_bundle(spark, path, expected_features=list(forest.feature_names) + ["extra"])
+
+
+def test_many_pending_batches_are_written_a_quarter_at_a_time(spark, scratch, monkeypatch):
+    moment = dt.datetime(2026, 1, 1, tzinfo=UTC)
+    rows = spark.range(900).select(F.col("id").alias("batch_id"), F.lit(moment).alias("ingested_at"))
+    columns = {f.name: F.lit(None).cast(f.dataType) for f in INVOICES if f.name not in rows.columns}
+    rows.withColumns(columns).write.parquet(f"{scratch}/invoices.parquet")
+    written = []
+    monkeypatch.setattr(ingest, "write_parts", lambda rows, path, columns: written.append(rows.count()))
+    assert ingest.load_increment(spark, scratch, f"{scratch}/load") == 900
+    assert written == [225] * 4
