@@ -65,8 +65,12 @@ def similar_names(names: DataFrame, max_edits: int = 2) -> DataFrame:
                 forms = shortened_forms(name.as_py(), max_edits)
                 yield pa.RecordBatch.from_arrays([pa.array(forms), pa.repeat(name, len(forms))], names=["form", "name"])
 
-    distinct = names.select(F.col(column).alias("name")).where("name is not null").distinct()
+    # few bytes of names make many forms, so they are dealt to all tasks whatever their size
+    tasks = 4 * names.sparkSession.sparkContext.defaultParallelism
+    distinct = names.select(F.col(column).alias("name")).where("name is not null").distinct().repartition(tasks, "name")
     forms = distinct.mapInArrow(index, "form long, name string")
-    pairs = forms.withColumnRenamed("name", "a").join(forms.withColumnRenamed("name", "b"), "form").where("a < b")
+    # the forms take hundreds of times as much room as the names, by which Spark would choose to broadcast them
+    others = forms.withColumnRenamed("name", "b").hint("merge")
+    pairs = forms.withColumnRenamed("name", "a").join(others, "form").where("a < b")
     edits = F.levenshtein("a", "b", max_edits)
     return pairs.select("a", "b").distinct().withColumn("edits", edits).where("edits >= 0")

@@ -58,6 +58,13 @@ def test_similar_names_are_all_pairs_within_the_edits(spark):
     assert similar_names(table.limit(0)).count() == 0
 
 
+def test_shortened_forms_never_pass_through_the_driver(spark):
+    names = spark.range(3).select(F.concat(F.lit("supplier "), "id").alias("name"))  # made up; small enough to broadcast
+    found = similar_names(names)
+    assert found.count() == 3
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_vendor_aliases_are_complete(spark, scale):
     folder = scale_folder(scale)
