@@ -51,17 +51,17 @@ def days_to_due(spark: SparkSession, folder: str) -> DataFrame:
 
 def fit_vendor_frequency(spark: SparkSession, folder: str) -> DataFrame:
     """Training rows per vendor_key."""
-    return Workspace(spark, folder).lookups.vendor_frequency
+    return Workspace(spark, folder).for_training().lookups.vendor_frequency
 
 
 def fit_category_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Mean and sample std of amount per training category."""
-    return Workspace(spark, folder).lookups.category_stats
+    return Workspace(spark, folder).for_training().lookups.category_stats
 
 
 def fit_category_index(spark: SparkSession, folder: str) -> DataFrame:
     """Zero-based index of the sorted distinct training categories."""
-    return Workspace(spark, folder).lookups.category_index
+    return Workspace(spark, folder).for_training().lookups.category_index
 
 
 def vendor_frequency(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,7 +84,7 @@ def category_idx(spark: SparkSession, folder: str) -> DataFrame:
 
 def features_train(spark: SparkSession, folder: str) -> DataFrame:
     """The nine features of the training rows, lookups fitted on those rows."""
-    ws = Workspace(spark, folder)
+    ws = Workspace(spark, folder).for_training()
     return ws.training_features().select("invoice_id", *config.FEATURES)
 
 
@@ -96,7 +96,7 @@ def features_score(spark: SparkSession, folder: str) -> DataFrame:
 
 def features_scheduled(spark: SparkSession, folder: str) -> DataFrame:
     """The scheduled variant: eight features, round-sum test on the unrounded amount."""
-    ws = Workspace(spark, folder)
+    ws = Workspace(spark, folder).for_training()
     feats = add_features(ws.training, ws.lookups, None, config.SCHEDULED_FEATURES, rounded_round_sum=False)
     return feats.select("invoice_id", *config.SCHEDULED_FEATURES)
 
