@@ -14,7 +14,8 @@ from tokenizers import Tokenizer
 from ledgerscope.llm.bpe import Encoder, encode_documents
 from ledgerscope.llm.licence_scan import LicenceFinder, licences_in
 from ledgerscope.llm.licence_texts import LICENCES
-from ledgerscope.llm.lm_scoring import score_fluency
+from ledgerscope.llm.lm_scoring import PARTS, _counted, _hashed_words, score_fluency
+from ledgerscope.session import ship_code
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 LIBRARY = Tokenizer.from_file(FILE)
@@ -90,6 +91,15 @@ def test_fluency_is_stupid_backoff(spark, order):
     assert score_fluency(docs.limit(0), order=order).count() == 0
 
 
+def test_fluency_of_a_text_in_several_pieces(spark):
+    # made-up texts; the first has more words than a block
+    texts = {1: "one two three four two one five " * 80_000, 2: "two three four two", 3: "five one one two six"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id int, text string")
+    got = {r["id"]: (r["n_words"], r["log_score"]) for r in score_fluency(docs).collect()}
+    want = stupid_backoff({i: t.split() for i, t in texts.items()}, 3, 0.4)
+    assert got == {i: (len(texts[i].split()), pytest.approx(value, abs=1e-9)) for i, value in want.items()}
+
+
 def test_every_licence_is_found_within_other_text():
     finder = LicenceFinder()
     for name, text in LICENCES:
@@ -148,6 +158,16 @@ def test_full_texts_with_changed_words_keep_their_own_names():
         assert longest["licence"] == name and longest["stop"] - longest["start"] > 0.9 * len(changed)
 
 
+def test_ngrams_of_a_block_are_sent_in_one_row_per_group(spark):
+    ship_code(spark)
+    texts = spark.range(0, 300, 1, 1).select(F.col("id").alias("key"), F.concat_ws(" ", F.transform(
+        F.sequence(F.lit(1), F.lit(300)), lambda x: F.pmod(F.xxhash64(x, F.col("id")), F.lit(5000)).cast("string"))).alias("text"))
+    words = _hashed_words(texts, 3)
+    sent = [row for part in range(PARTS) for row in _counted(words, 3, 10, part).select("block", "group", F.size("grams").alias("n")).collect()]
+    assert len({(row["block"], row["group"]) for row in sent}) == len(sent) == 1024
+    assert sum(row["n"] for row in sent) > 150_000
+
+
 def test_fluency_keeps_no_interim_ngrams_on_disk(spark):
     def held() -> int:
         blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
