@@ -91,6 +91,13 @@ def test_fluency_is_stupid_backoff(spark, order):
     assert score_fluency(docs.limit(0), order=order).count() == 0
 
 
+def test_fluency_counts_no_ngrams_across_texts(spark):
+    texts = {1: "a b", 2: "c d a", 3: "b c x", 4: "d a b", 5: "a b c"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id int, text string").coalesce(1)
+    want = stupid_backoff({i: t.split() for i, t in texts.items()}, 3, 0.4)
+    assert {r["id"]: r["log_score"] for r in score_fluency(docs).collect()} == {i: pytest.approx(x, abs=1e-9) for i, x in want.items()}
+
+
 def test_fluency_of_a_text_in_several_pieces(spark):
     # made-up texts; the first has more words than a block
     texts = {1: "one two three four two one five " * 80_000, 2: "two three four two", 3: "five one one two six"}
